@@ -1,0 +1,29 @@
+"""Join helpers that broadcast a side only when its size is known to be small."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a key table (a key, an id and a count) that is broadcast to every
+# executor. Above it the join stays a shuffle join, and adaptive execution splits skewed keys.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: Column | str | list[str],
+    how: str,
+    small_rows: int | None,
+    limit: int = BROADCAST_ROW_LIMIT,
+) -> DataFrame:
+    """Join ``big`` to ``small``, broadcasting ``small`` when its counted rows are within ``limit``.
+
+    ``small_rows`` must be an exact count taken by the caller (for instance of a table it has just
+    written); when it is unknown the choice is left to adaptive execution, which also broadcasts
+    at run time when the shuffled side turns out small.
+    """
+    if small_rows is not None and small_rows <= limit:
+        small = F.broadcast(small)
+    return big.join(small, on, how)
