@@ -27,11 +27,11 @@ from procurelake.sources import extract as SRC
 
 
 def _headers(spark: SparkSession, folder: str) -> DataFrame:
-    return REC.header_rows(Inputs(spark, folder).staging())
+    return REC.header_rows(Inputs(spark, folder).extract_raw())
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return REC.line_rows(Inputs(spark, folder).staging())
+    return REC.line_rows(Inputs(spark, folder).extract_raw())
 
 
 # -- records of the extract ----------------------------------------------------------------
@@ -228,7 +228,7 @@ def new_invoiced_lines(spark: SparkSession, folder: str) -> DataFrame:
 # -- migration planning (read-only) --------------------------------------------------------
 def _plan(spark: SparkSession, folder: str) -> FullPlan:
     inp = Inputs(spark, folder)
-    return FullPlan.of(inp.staging(), inp.warehouse())
+    return FullPlan.of(inp.extract_raw(), inp.warehouse())
 
 
 def distinct_suppliers(spark: SparkSession, folder: str) -> DataFrame:

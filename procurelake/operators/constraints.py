@@ -39,16 +39,19 @@ def _check(column_name: str, rule: str, broken: Column) -> Column:
     )
 
 
-def explode_violations(df: DataFrame, table: str | Column, column: str = VIOLATIONS) -> DataFrame:
-    """One row per broken rule: table_name, _seq, column_name, rule.
+def explode_violations(
+    df: DataFrame, table: str | Column, column: str = VIOLATIONS, key: str | None = None
+) -> DataFrame:
+    """One row per broken rule: table_name, _seq, column_name, rule (and ``key`` when given).
 
     ``table`` is a table name, or a Column over the exploded struct ``v`` (``v.table_name``) when
-    one candidate row checks several tables.
+    one candidate row checks several tables. ``key`` names a column carried along to identify the
+    offending record in messages.
     """
     table_col = F.lit(table) if isinstance(table, str) else table
-    return df.select("_seq", F.explode(F.col(column)).alias("v")).select(
-        table_col.alias("table_name"), "_seq", "v.column_name", "v.rule"
-    )
+    carried = [F.col(key).alias("key")] if key else []
+    out = [table_col.alias("table_name"), "_seq", "v.column_name", "v.rule"] + (["key"] if key else [])
+    return df.select("_seq", *carried, F.explode(F.col(column)).alias("v")).select(*out)
 
 
 def is_valid(column: str = VIOLATIONS) -> Column:

@@ -99,6 +99,28 @@ def supplier_upsert(groups: DataFrame, supplier: DataFrame, base: int, floor: in
     )
 
 
+def supplier_merge(updates: DataFrame, current: DataFrame, base: int) -> DataFrame:
+    """Merge the latest record per name into a supplier table that remembers where values came from.
+
+    ``updates`` has name, ``_win_seq`` and the five values; ``current`` is the supplier table with
+    ``_win_seq`` (NULL for rows no record has touched). A name takes the update's values only when
+    its record is later than the one that supplied the current values, so records arriving out of
+    order never roll a supplier back. A new name gets id ``base + _win_seq``.
+    """
+    u = updates.select(
+        F.col("name").alias("u_name"), F.col("_win_seq").alias("u_seq"), *[F.col(c).alias("u_" + c) for c in SUPPLIER_VALUES]
+    )
+    j = current.join(u, F.col("name") == F.col("u_name"), "full")
+    known = F.col("supplier_id").isNotNull()
+    newer = F.col("u_name").isNotNull() & (F.col("_win_seq").isNull() | (F.col("u_seq") > F.col("_win_seq")))
+    return j.select(
+        F.when(known, F.col("supplier_id")).otherwise((F.lit(int(base)) + F.col("u_seq")).cast("bigint")).alias("supplier_id"),
+        F.coalesce(F.col("name"), F.col("u_name")).alias("name"),
+        *[F.when(newer, F.col("u_" + c)).otherwise(F.col(c)).alias(c) for c in SUPPLIER_VALUES],
+        F.when(newer, F.col("u_seq")).otherwise(F.col("_win_seq")).alias("_win_seq"),
+    )
+
+
 # --------------------------------------------------------------------------------------------
 # Orders
 # --------------------------------------------------------------------------------------------

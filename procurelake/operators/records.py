@@ -15,19 +15,35 @@ from procurelake.schemas import HEADER_COLUMNS, LINE_COLUMNS
 
 
 def distinct_records(staging: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
-    """One row per ``_seq``, keeping the given columns (all by default)."""
+    """One row per ``_seq``, keeping the given columns (all by default).
+
+    Rows sharing ``_seq`` are identical copies, so a plain ``distinct`` over the kept columns
+    collapses them; it is a hash aggregate on the grouping keys only, with no per-column buffers.
+    """
     cols = list(columns) if columns is not None else [c for c in staging.columns if c != "_seq"]
-    return staging.select("_seq", *cols).dropDuplicates(["_seq"])
+    return staging.select("_seq", *cols).distinct()
+
+
+def _scanned(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    return df.select("_seq", *[C.empty_to_null(F.col(c)).alias(c) for c in columns])
 
 
-def header_rows(staging: DataFrame) -> DataFrame:
-    """Header records: a reference without '-', with their raw supplier and order fields."""
-    return distinct_records(staging.where(C.is_header(F.col("order_ref"))), HEADER_COLUMNS)
+def header_rows(extract: DataFrame) -> DataFrame:
+    """Header records: a present reference without '-', with their raw supplier and order fields.
+
+    ``extract`` may be the stored extract or its staging scan: the filter is written on the raw
+    reference (present, not empty, no '-') so that it reaches the Parquet scan, and empty texts
+    become NULL afterwards.
+    """
+    ref = F.col("order_ref")
+    headers = extract.where(ref.isNotNull() & (ref != F.lit("")) & ~ref.contains("-"))
+    return distinct_records(_scanned(headers, HEADER_COLUMNS), HEADER_COLUMNS)
 
 
-def line_rows(staging: DataFrame) -> DataFrame:
+def line_rows(extract: DataFrame) -> DataFrame:
     """Line records: a reference containing '-', with their raw line and invoice fields."""
-    return distinct_records(staging.where(C.is_line(F.col("order_ref"))), LINE_COLUMNS)
+    lines = extract.where(F.col("order_ref").contains("-"))
+    return distinct_records(_scanned(lines, LINE_COLUMNS), LINE_COLUMNS)
 
 
 def split_invoiced(lines: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ stage's output from storage, not by recomputing the plan that made it.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from procurelake.operators import migrate as M
 from procurelake.operators.constraints import VIOLATIONS, explode_violations, is_valid
 from procurelake.operators.records import header_rows, line_rows, typed_headers, typed_lines
-from procurelake.schemas import BUSINESS_TABLES, QUARANTINE_SCHEMA
+from procurelake.schemas import BUSINESS_TABLES, HELD_LINE_SCHEMA, QUARANTINE_SCHEMA
 from procurelake.sources.logs import append_migration_log
-from procurelake.sources.warehouse import Snapshot, WarehouseStore
+from procurelake.sources.warehouse import Snapshot, WarehouseStore, observe
 
 STAGES = ("supplier", "orders", "lines")
 STAGE_TABLES = {
@@ -37,7 +37,20 @@ FAILURE_PREFIX = {
 }
 SUCCESS_MESSAGE = "Migration Succeeded"
 
-STORE_SCHEMAS = {name: spec[0] for name, spec in BUSINESS_TABLES.items()} | {"quarantine": QUARANTINE_SCHEMA}
+STORE_SCHEMAS = {name: spec[0] for name, spec in BUSINESS_TABLES.items()} | {
+    "quarantine": QUARANTINE_SCHEMA,
+    "held": HELD_LINE_SCHEMA,
+}
+SIDE_TABLES = ("quarantine", "held")
+
+
+def _sizes() -> dict:
+    """Sizes observed while candidates are written: all rows, and rows breaking a rule."""
+    return {"rows": F.count(F.lit(1)), "invalid": F.count(F.when(F.size(VIOLATIONS) > 0, 1))}
+
+
+def _count_and_max(pk: str) -> dict:
+    return {"n": F.count(F.lit(1)), "top": F.max(pk)}
 
 
 class StopRequested(RuntimeError):
@@ -55,27 +68,30 @@ class MigrationResult:
     exception: str | None
     version: int
     failed_stage: str | None = None
-    quarantined: int = 0
     scratch: str = ""
-    frames: dict[str, str] = field(default_factory=dict)
 
 
-def open_store(spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None) -> WarehouseStore:
-    """A warehouse store at ``root``; publishes ``given`` tables in place if nothing is there yet."""
+def open_store(
+    spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None, in_place: bool = False
+) -> WarehouseStore:
+    """A warehouse store at ``root``, publishing ``given`` tables first if nothing is there yet.
+
+    With ``in_place`` the given frames must be whole-table Parquet scans; their files become the
+    first parts and nothing is copied. Otherwise each table is written as a new part.
+    """
     store = WarehouseStore(spark, root, STORE_SCHEMAS)
     if store.latest() is None:
         if given is None:
             raise ValueError(f"no warehouse under {root} and no tables to start from")
         tables = dict(given)
-        tables.setdefault("quarantine", spark.createDataFrame([], QUARANTINE_SCHEMA))
-        in_place = all(_is_plain_scan(df) for n, df in tables.items() if n != "quarantine")
         token = store.new_token()
         parts = {}
         for name in STORE_SCHEMAS:
-            df = tables[name]
-            if name == "quarantine":
+            if name in SIDE_TABLES:
                 parts[name] = []
-            elif in_place:
+                continue
+            df = tables[name]
+            if in_place:
                 parts[name] = list(df.inputFiles())
             else:
                 parts[name] = [store.write_part(name, df, token)]
@@ -83,13 +99,6 @@ def open_store(spark: SparkSession, root: str, given: dict[str, DataFrame] | Non
     return store
 
 
-def _is_plain_scan(df: DataFrame) -> bool:
-    try:
-        return len(df.inputFiles()) > 0
-    except Exception:  # frames that are not file scans have no input files
-        return False
-
-
 def _counters(tables: dict[str, DataFrame]) -> dict[str, str]:
     """Row counts and largest ids of the business tables, kept as manifest notes."""
     notes = {}
@@ -122,19 +131,40 @@ class Migration:
         self.log_path = log_path or f"{store.root}/migration_log"
 
     # -- helpers -----------------------------------------------------------------------------
-    def _materialize(self, df: DataFrame, name: str) -> DataFrame:
+    def _materialize(self, df: DataFrame, name: str, metrics: dict | None = None):
+        """Write ``df`` to the run's scratch folder and read it back, cutting the lineage.
+
+        With ``metrics`` (name to aggregate Column), also returns those aggregates, computed
+        during the same write.
+        """
         path = f"{self.scratch}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        return self.spark.read.parquet(path)
+        observed, result = observe(df, metrics)
+        observed.write.mode("errorifexists").parquet(path)
+        back = self.spark.read.parquet(path)
+        return (back, result()) if metrics else back
 
     def _first_violation(self, violations: DataFrame) -> dict | None:
+        """The violation of the earliest record, with the record's key, or None (one small job)."""
         row = violations.orderBy("_seq", "table_name", "column_name", "rule").first()
         return row.asDict() if row is not None else None
 
     # -- the run -----------------------------------------------------------------------------
-    def run(self, staging: DataFrame, until: str = "lines") -> MigrationResult:
-        """Migrate ``staging``; ``until`` names the last stage to run (later ones are skipped)."""
+    def run(
+        self,
+        staging: DataFrame,
+        until: str = "lines",
+        extra_lines: DataFrame | None = None,
+        hold_unresolved: bool = False,
+        notes: dict[str, str] | None = None,
+    ) -> MigrationResult:
+        """Migrate ``staging``; ``until`` names the last stage to run (later ones are skipped).
+
+        ``extra_lines`` are typed line records carried over from earlier runs (held lines). With
+        ``hold_unresolved``, line records whose order cannot be resolved are kept in the ``held``
+        table for a later run instead of being reported. ``notes`` are published with the run.
+        """
         last = STAGES.index(until)
+        strict = self.mode == "strict"
         snap: Snapshot = self.store.latest()
         tables = self.store.tables(snap)
         before = {t: int(snap.notes[f"rows:{t}"]) for t in BUSINESS_TABLES}
@@ -144,98 +174,113 @@ class Migration:
         outcomes = {t: "skipped" for t in BUSINESS_TABLES}
         token = self.store.new_token()
 
-        headers = self._materialize(typed_headers(header_rows(staging)), "headers")
-        lines = self._materialize(typed_lines(line_rows(staging)), "lines")
-        floor = headers.select("_seq").unionByName(lines.select("_seq")).agg(F.min("_seq")).first()[0]
-        floor = 0 if floor is None else floor
+        low = {"low": F.min("_seq")}
+        headers, h = self._materialize(typed_headers(header_rows(staging)), "headers", low)
+        lines = typed_lines(line_rows(staging))
+        if extra_lines is not None:
+            lines = lines.unionByName(extra_lines.select(*lines.columns)).distinct()
+        lines, l = self._materialize(lines, "lines", low)
+        floor = min([v for v in (h["low"], l["low"]) if v is not None], default=0)
         self.on_progress("records")
 
         quarantine: list[DataFrame] = []
         failed: str | None = None
         message, exception = SUCCESS_MESSAGE, None
 
+        def stage_violations(stage: str, violations: DataFrame, invalid: int | None = None) -> dict | None:
+            """Strict: the first violation, if any. Quarantine: keep the violations for the end."""
+            if invalid == 0:
+                return None
+            if strict:
+                return self._first_violation(violations)
+            quarantine.append(violations.select(F.lit(stage).alias("stage"), "_seq", "column_name", "rule"))
+            return None
+
         # Suppliers ------------------------------------------------------------------------
-        groups = self._materialize(M.supplier_group_checks(M.supplier_groups(headers)), "supplier_groups")
-        viol = explode_violations(groups, "supplier")
-        first = self._first_violation(viol) if self.mode == "strict" else None
+        groups, sizes = self._materialize(M.supplier_group_checks(M.supplier_groups(headers)), "supplier_groups", _sizes())
+        first = stage_violations("supplier", explode_violations(groups, "supplier", key="name"), sizes["invalid"])
         if first is not None:
-            name = groups.where(F.col("_seq") == first["_seq"]).select("name").first()[0]
-            failed, message = "supplier", FAILURE_PREFIX["supplier"] + (name or "")
+            failed, message = "supplier", FAILURE_PREFIX["supplier"] + (first["key"] or "")
             exception = _describe(first)
         else:
-            if self.mode == "quarantine":
-                quarantine.append(viol.select(F.lit("supplier").alias("stage"), "_seq", "column_name", "rule"))
-            loadable = groups.where(is_valid()) if self.mode == "quarantine" else groups
+            loadable = groups if strict else groups.where(is_valid())
             nxt = M.supplier_upsert(loadable, tables["supplier"], bases["supplier"], floor)
-            loc = self.store.write_part("supplier", nxt, token)
+            loc, m = self.store.write_part_observed("supplier", nxt, token, _count_and_max("supplier_id"))
             self.on_progress("supplier")
             supplier_next = self.store.read_parts("supplier", [loc])
             parts["supplier"] = [loc]
-            after["supplier"] = supplier_next.count()
-            bases["supplier"] = max(bases["supplier"], supplier_next.agg(F.max("supplier_id")).first()[0] or 0)
+            after["supplier"] = m["n"]
+            bases["supplier"] = max(bases["supplier"], m["top"] or 0)
             outcomes["supplier"] = "loaded"
 
         # Orders ---------------------------------------------------------------------------
         if failed is None and last >= 1:
             new = M.new_orders(M.order_firsts(headers), tables["orders"])
-            inserts = self._materialize(
+            inserts, sizes = self._materialize(
                 M.order_checks(M.order_inserts(new, supplier_next, bases["orders"], floor, after["supplier"])),
                 "order_inserts",
+                _sizes(),
+            )
+            first = stage_violations(
+                "orders", explode_violations(inserts, "orders", key="order_ref"), sizes["invalid"]
             )
-            viol = explode_violations(inserts, "orders")
-            first = self._first_violation(viol) if self.mode == "strict" else None
             if first is not None:
-                ref = inserts.where(F.col("_seq") == first["_seq"]).select("order_ref").first()[0]
-                failed, message = "orders", FAILURE_PREFIX["orders"] + (ref or "")
+                failed, message = "orders", FAILURE_PREFIX["orders"] + (first["key"] or "")
                 exception = _describe(first)
             else:
-                if self.mode == "quarantine":
-                    quarantine.append(viol.select(F.lit("orders").alias("stage"), "_seq", "column_name", "rule"))
-                loadable = inserts.where(is_valid()) if self.mode == "quarantine" else inserts
-                loc = self.store.write_part("orders", loadable, token)
+                loadable = inserts if strict else inserts.where(is_valid())
+                if sizes["rows"] > sizes["invalid"]:
+                    loc, m = self.store.write_part_observed("orders", loadable, token, _count_and_max("order_id"))
+                    parts["orders"].append(loc)
+                    after["orders"] = before["orders"] + m["n"]
+                    bases["orders"] = max(bases["orders"], m["top"] or 0)
                 self.on_progress("orders")
-                added = self.store.read_parts("orders", [loc])
-                parts["orders"].append(loc)
-                n_added = added.count()
-                after["orders"] = before["orders"] + n_added
-                if n_added:
-                    bases["orders"] = max(bases["orders"], added.agg(F.max("order_id")).first()[0])
                 outcomes["orders"] = "loaded"
                 orders_next = self.store.read_parts("orders", parts["orders"])
 
         # Lines and invoices ---------------------------------------------------------------
         if failed is None and last >= 2:
             resolved = self._materialize(M.resolve_lines(lines, orders_next, after["orders"]), "lines_resolved")
-            left_out = M.left_out_checks(M.left_out_lines(resolved))
+            left_out = M.left_out_lines(resolved)
+            if hold_unresolved:
+                unresolved = resolved.where(F.col("order_id").isNull()).select(*HELD_LINE_SCHEMA.fieldNames())
+                parts["held"] = [self.store.write_part("held", unresolved, token)]
+                left_out = left_out.where(F.col("order_id").isNotNull())
+            left_out = M.left_out_checks(left_out)
             added = M.new_lines(M.line_firsts(resolved), tables["order_line"], tables["invoice_line"], tables["invoice"])
-            inserts = self._materialize(M.line_inserts(added, bases, floor), "line_inserts")
-            viol = explode_violations(inserts, F.col("v.table_name")).unionByName(
-                explode_violations(left_out, F.col("v.table_name"))
+            inserts, sizes = self._materialize(M.line_inserts(added, bases, floor), "line_inserts", _sizes())
+            violations = explode_violations(inserts, F.col("v.table_name"), key="parent_ref").unionByName(
+                explode_violations(left_out, F.col("v.table_name"), key="parent_ref")
             )
-            first = self._first_violation(viol) if self.mode == "strict" else None
+            first = stage_violations("lines", violations)
             if first is not None:
-                ref = resolved.where(F.col("_seq") == first["_seq"]).select("parent_ref").first()[0]
-                failed, message = "lines", FAILURE_PREFIX["lines"] + (ref or "")
+                failed, message = "lines", FAILURE_PREFIX["lines"] + (first["key"] or "")
                 exception = _describe(first)
             else:
-                if self.mode == "quarantine":
-                    quarantine.append(viol.select(F.lit("lines").alias("stage"), "_seq", "column_name", "rule"))
-                loadable = inserts.where(is_valid()) if self.mode == "quarantine" else inserts
-                loadable = self._materialize(loadable.drop(VIOLATIONS), "lines_loaded")
+                loadable = inserts if strict else inserts.where(is_valid())
+                loadable, m = self._materialize(
+                    loadable.drop(VIOLATIONS),
+                    "lines_loaded",
+                    {
+                        "lines": F.count(F.lit(1)),
+                        "invoices": F.count("invoice_id"),
+                        "order_line": F.max("order_line_id"),
+                        "invoice": F.max("invoice_id"),
+                        "invoice_line": F.max("invoice_line_id"),
+                    },
+                )
+                added_rows = {"order_line": m["lines"], "invoice": m["invoices"], "invoice_line": m["invoices"]}
+                tops = {t: m[t] for t in ("order_line", "invoice", "invoice_line")}
                 for table, rows in (
                     ("order_line", M.order_line_rows(loadable)),
                     ("invoice", M.invoice_rows(loadable)),
                     ("invoice_line", M.invoice_line_rows(loadable)),
                 ):
-                    loc = self.store.write_part(table, rows, token)
+                    if added_rows[table]:
+                        parts[table].append(self.store.write_part(table, rows, token))
                     self.on_progress(table)
-                    parts[table].append(loc)
-                    part = self.store.read_parts(table, [loc])
-                    n_added = part.count()
-                    after[table] = before[table] + n_added
-                    if n_added:
-                        pk = BUSINESS_TABLES[table][1]
-                        bases[table] = max(bases[table], part.agg(F.max(pk)).first()[0])
+                    after[table] = before[table] + added_rows[table]
+                    bases[table] = max(bases[table], tops[table] or 0)
                     outcomes[table] = "loaded"
 
         if failed is not None:
@@ -244,7 +289,6 @@ class Migration:
                     outcomes[t] = "failed" if stage == failed else "skipped"
                     after[t] = before[t]
 
-        n_quarantined = 0
         if quarantine:
             q = quarantine[0]
             for extra in quarantine[1:]:
@@ -252,18 +296,15 @@ class Migration:
             loc = f"{self.store.root}/parts/quarantine/{token}"
             q.write.mode("errorifexists").parquet(loc)
             parts["quarantine"].append(loc)
-            n_quarantined = self.spark.read.parquet(loc).count()
 
-        notes = dict(snap.notes)
+        notes = dict(snap.notes) | dict(notes or {})
         for t in BUSINESS_TABLES:
             notes[f"rows:{t}"] = str(after[t])
             notes[f"max_id:{t}"] = str(bases[t])
         self.on_progress("publish")
         version = self.store.publish(parts, notes)
-        append_migration_log(self.spark, self.log_path, message, exception)
-        return MigrationResult(
-            outcomes, before, after, message, exception, version, failed, n_quarantined, self.scratch
-        )
+        append_migration_log(self.spark, self.log_path, message, exception, log_id=version)
+        return MigrationResult(outcomes, before, after, message, exception, version, failed, scratch=self.scratch)
 
 
 def _describe(v: dict) -> str:

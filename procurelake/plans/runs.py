@@ -41,7 +41,7 @@ class Workspace:
         self.spark = spark
         self.inputs = Inputs(spark, folder)
         self.root = run_folder(spark, purpose)
-        self.store = open_store(spark, f"{self.root}/warehouse", self.inputs.warehouse())
+        self.store = open_store(spark, f"{self.root}/warehouse", self.inputs.warehouse(), in_place=True)
 
     def migrate(
         self,
@@ -50,7 +50,7 @@ class Workspace:
         until: str = "lines",
         on_progress: Callable[[str], None] | None = None,
     ) -> MigrationResult:
-        staging = self.inputs.staging() if staging is None else staging
+        staging = self.inputs.extract_raw() if staging is None else staging
         scratch = f"{self.root}/scratch/{uuid.uuid4().hex}"
         return Migration(self.spark, self.store, scratch, mode, on_progress).run(staging, until)
 
@@ -96,7 +96,7 @@ def remigrate_unchanged(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint")
 
 
-def resume_after_stop(spark: SparkSession, folder: str, stop_at: str = "order_line") -> DataFrame:
+def resume_after_stop(spark: SparkSession, folder: str, stop_at: str = "supplier") -> DataFrame:
     """Stop a run after it writes ``stop_at`` (mid-stage), then run again from the start."""
     ws = Workspace(spark, folder, "resume_after_stop")
 
@@ -118,7 +118,7 @@ def incremental_batch_migration(spark: SparkSession, folder: str) -> DataFrame:
     from procurelake.sources.extract import delivery_numbers
 
     ws = Workspace(spark, folder, "incremental_batch_migration")
-    staging = ws.inputs.staging()
+    staging = ws.inputs.extract_raw()
     rows = []
     for batch in delivery_numbers(staging):
         result = ws.migrate(staging.where(F.col("batch_no") <= batch))
@@ -144,13 +144,13 @@ def warehouse_write(spark: SparkSession, folder: str) -> DataFrame:
 def migrate_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder, "migrate_suppliers")
     ws.migrate(until="supplier")
-    return FullPlan.of(ws.inputs.staging(), ws.inputs.warehouse()).supplier_next()
+    return FullPlan.of(ws.inputs.extract_raw(), ws.inputs.warehouse()).supplier_next()
 
 
 def migrate_orders(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder, "migrate_orders")
     ws.migrate(until="orders")
-    plan = FullPlan.of(ws.inputs.staging(), ws.inputs.warehouse())
+    plan = FullPlan.of(ws.inputs.extract_raw(), ws.inputs.warehouse())
     names = plan.supplier_next().select("supplier_id", F.col("name").alias("supplier_name"))
     return plan.orders_next().join(names, "supplier_id", "left").select(
         "order_id", "order_ref", "order_date", "order_total_amount", "order_description", "status", "supplier_id", "supplier_name"
@@ -160,7 +160,7 @@ def migrate_orders(spark: SparkSession, folder: str) -> DataFrame:
 def migrate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder, "migrate_order_lines")
     ws.migrate()
-    plan = FullPlan.of(ws.inputs.staging(), ws.inputs.warehouse())
+    plan = FullPlan.of(ws.inputs.extract_raw(), ws.inputs.warehouse())
     refs = plan.orders_next().select("order_id", "order_ref")
     return plan.order_line_next().join(refs, "order_id", "left").select(
         "order_line_id", "order_id", "order_ref", "order_line_number", "order_line_description", "order_line_status", "order_line_amount"
@@ -170,7 +170,7 @@ def migrate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 def migrate_invoices(spark: SparkSession, folder: str) -> DataFrame:
     ws = Workspace(spark, folder, "migrate_invoices")
     ws.migrate()
-    plan = FullPlan.of(ws.inputs.staging(), ws.inputs.warehouse())
+    plan = FullPlan.of(ws.inputs.extract_raw(), ws.inputs.warehouse())
     lines = plan.order_line_next().select("order_line_id", "order_id", "order_line_number").join(
         plan.orders_next().select("order_id", "order_ref"), "order_id", "left"
     )

@@ -172,6 +172,24 @@ VIOLATION_SCHEMA = StructType(
     ]
 )
 
+# Typed line records a streaming migration holds until their order arrives.
+HELD_LINE_SCHEMA = StructType(
+    [
+        StructField("_seq", LongType()),
+        StructField("parent_ref", StringType()),
+        StructField("order_line_number", LongType()),
+        StructField("order_line_description", StringType()),
+        StructField("order_line_status", StringType()),
+        StructField("order_line_amount", MONEY),
+        StructField("invoice_reference", StringType()),
+        StructField("invoice_date", DateType()),
+        StructField("invoice_status", StringType()),
+        StructField("invoice_hold_reason", StringType()),
+        StructField("invoice_amount", MONEY),
+        StructField("invoice_description", StringType()),
+    ]
+)
+
 # Business tables in load order, with their declared schema and primary key.
 BUSINESS_TABLES = {
     "supplier": (SUPPLIER_SCHEMA, "supplier_id"),
@@ -231,6 +249,7 @@ __all__ = [
     "BUSINESS_TABLES",
     "ERROR_LOG_SCHEMA",
     "EXTRACT_TEXT_COLUMNS",
+    "HELD_LINE_SCHEMA",
     "HEADER_COLUMNS",
     "INVOICE_LINE_SCHEMA",
     "INVOICE_SCHEMA",

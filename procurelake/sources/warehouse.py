@@ -19,7 +19,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 from pyspark.errors import AnalysisException
@@ -39,6 +41,17 @@ MANIFEST_SCHEMA = StructType(
 )
 
 
+def observe(df: DataFrame, metrics: dict[str, Column] | None) -> tuple[DataFrame, Callable[[], dict]]:
+    """Attach aggregate ``metrics`` to a frame so the next action computes them as it runs.
+
+    Returns the observed frame and a function giving the metrics once that action has run.
+    """
+    if not metrics:
+        return df, dict
+    obs = Observation(f"metrics-{uuid.uuid4().hex}")
+    return df.observe(obs, *[c.alias(k) for k, c in metrics.items()]), lambda: dict(obs.get)
+
+
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
     """Select and cast a frame to a declared schema, in its column order."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -60,10 +73,17 @@ class WarehouseStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = schemas or {name: spec[0] for name, spec in BUSINESS_TABLES.items()}
+        self._cached: Snapshot | None = None
 
     # -- reading ---------------------------------------------------------------------------
-    def latest(self) -> Snapshot | None:
-        """The latest published snapshot, or None before the first publication."""
+    def latest(self, refresh: bool = False) -> Snapshot | None:
+        """The latest published snapshot, or None before the first publication.
+
+        The store assumes it is the only writer of its root, so the snapshot it published last
+        is kept and reused; ``refresh`` reads the manifest again.
+        """
+        if self._cached is not None and not refresh:
+            return self._cached
         try:
             manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifest")
             rows = manifest.where(
@@ -83,7 +103,8 @@ class WarehouseStore:
                 parts.setdefault(name, []).append(r["location"])
             else:
                 parts.setdefault(name, [])
-        return Snapshot(rows[0]["version"], parts, notes)
+        self._cached = Snapshot(rows[0]["version"], parts, notes)
+        return self._cached
 
     def read_parts(self, table: str, locations: list[str]) -> DataFrame:
         schema = self.schemas[table]
@@ -103,13 +124,21 @@ class WarehouseStore:
 
     def write_part(self, table: str, df: DataFrame, token: str) -> str:
         """Write one part of a table to a fresh location and return that location."""
+        return self.write_part_observed(table, df, token)[0]
+
+    def write_part_observed(
+        self, table: str, df: DataFrame, token: str, metrics: dict[str, Column] | None = None
+    ) -> tuple[str, dict]:
+        """Write one part and compute ``metrics`` (aggregates) in the same pass over the rows."""
         location = f"{self.root}/parts/{table}/{token}"
-        conform(df, self.schemas[table]).write.mode("errorifexists").parquet(location)
-        return location
+        out = conform(df, self.schemas[table])
+        observed = observe(out, metrics)
+        observed[0].write.mode("errorifexists").parquet(location)
+        return location, observed[1]()
 
     def publish(self, parts: dict[str, list[str]], notes: dict[str, str] | None = None) -> int:
         """Make a new state visible in one step: a new manifest version listing every part."""
-        current = self.latest()
+        current = self.latest(refresh=True) if self._cached is None else self._cached
         version = 1 if current is None else current.version + 1
         rows = []
         for table, locations in parts.items():
@@ -126,6 +155,9 @@ class WarehouseStore:
             .write.mode("errorifexists")
             .json(f"{self.root}/manifest/version={version}")
         )
+        self._cached = Snapshot(
+            version, {t: list(v) for t, v in parts.items()}, dict(notes or {})
+        )
         return version
 
     def bootstrap(self, tables: dict[str, DataFrame], in_place: bool = False) -> Snapshot:
