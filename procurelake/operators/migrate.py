@@ -147,8 +147,12 @@ def key_matches(table: DataFrame, key: str, id_col: str, alias: str) -> DataFram
 
 
 def new_orders(firsts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Order references not yet loaded (exact text)."""
-    return firsts.join(orders.select("order_ref").distinct(), "order_ref", "left_anti")
+    """Order references not yet loaded (exact text).
+
+    An anti join needs no distinct right side, so the loaded references are only scanned and
+    shuffled (or broadcast when adaptive execution finds them small), never de-duplicated.
+    """
+    return firsts.join(orders.select("order_ref"), "order_ref", "left_anti")
 
 
 def order_inserts(
@@ -197,8 +201,13 @@ LINE_FIELDS = (
 
 
 def resolve_lines(lines: DataFrame, orders_next: DataFrame, order_rows: int | None = None) -> DataFrame:
-    """Typed line records with ``order_id`` of the one next-state order of their parent reference."""
-    keys = key_matches(orders_next, "order_ref", "order_id", "o")
+    """Typed line records with ``order_id`` of the one next-state order of their parent reference.
+
+    Only orders whose reference some line record names are counted, so the work follows the
+    size of the delivery rather than of the whole orders table.
+    """
+    wanted = lines.select(F.col("parent_ref").alias("order_ref")).where(F.col("order_ref").isNotNull()).distinct()
+    keys = key_matches(orders_next.join(wanted, "order_ref", "left_semi"), "order_ref", "order_id", "o")
     j = join_small(lines, keys, F.col("parent_ref") == F.col("o_key"), "left", order_rows)
     return j.select(*[c for c in lines.columns], F.col("o_id").alias("order_id"))
 

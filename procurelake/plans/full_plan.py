@@ -1,13 +1,16 @@
 """The whole migration planned lazily, each stage as if the earlier ones loaded in full.
 
 This is the read-only view of a migration: what each stage would add or change and which rules
-the candidates break, without writing anything. The stage-level reports (next states, added keys,
-constraint violations) are projections of it.
+the candidates break, without writing any table. The stage-level reports (next states, added keys,
+constraint violations) are projections of it. Each stage's result is written once to the shared
+checkpoint folder the first time it is needed, so later stages and reports read it back instead of
+recomputing the stages before it.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +19,7 @@ from procurelake.operators import migrate as M
 from procurelake.operators.constraints import explode_violations
 from procurelake.operators.records import header_rows, line_rows, typed_headers, typed_lines
 from procurelake.plans.inputs import max_ids, seq_floor
+from procurelake.session import materialize
 
 
 @dataclass
@@ -28,24 +32,38 @@ class FullPlan:
 
     @classmethod
     def of(cls, staging: DataFrame, tables: dict[str, DataFrame]) -> FullPlan:
-        headers = typed_headers(header_rows(staging))
-        lines = typed_lines(line_rows(staging))
+        headers = materialize(typed_headers(header_rows(staging)), "plan-headers")
+        lines = materialize(typed_lines(line_rows(staging)), "plan-lines")
         return cls(headers, lines, tables, max_ids(tables), seq_floor(headers, lines))
 
     # suppliers
     def supplier_groups(self) -> DataFrame:
-        return M.supplier_group_checks(M.supplier_groups(self.headers))
+        return self._groups
+
+    @cached_property
+    def _groups(self) -> DataFrame:
+        return materialize(M.supplier_group_checks(M.supplier_groups(self.headers)), "plan-supplier-groups")
 
     def supplier_upsert(self) -> DataFrame:
-        return M.supplier_upsert(self.supplier_groups(), self.tables["supplier"], self.bases["supplier"], self.floor)
+        return self._upsert
+
+    @cached_property
+    def _upsert(self) -> DataFrame:
+        upsert = M.supplier_upsert(self._groups, self.tables["supplier"], self.bases["supplier"], self.floor)
+        return materialize(upsert, "plan-supplier-upsert")
 
     def supplier_next(self) -> DataFrame:
         return self.supplier_upsert().select(*self.tables["supplier"].columns)
 
     # orders
     def order_inserts(self) -> DataFrame:
+        return self._order_inserts
+
+    @cached_property
+    def _order_inserts(self) -> DataFrame:
         new = M.new_orders(M.order_firsts(self.headers), self.tables["orders"])
-        return M.order_checks(M.order_inserts(new, self.supplier_next(), self.bases["orders"], self.floor))
+        inserts = M.order_checks(M.order_inserts(new, self.supplier_next(), self.bases["orders"], self.floor))
+        return materialize(inserts, "plan-order-inserts")
 
     def orders_next(self) -> DataFrame:
         cols = self.tables["orders"].columns
@@ -53,12 +71,20 @@ class FullPlan:
 
     # lines
     def resolved_lines(self) -> DataFrame:
-        return M.resolve_lines(self.lines, self.orders_next())
+        return self._resolved
+
+    @cached_property
+    def _resolved(self) -> DataFrame:
+        return materialize(M.resolve_lines(self.lines, self.orders_next()), "plan-lines-resolved")
 
     def line_inserts(self) -> DataFrame:
+        return self._line_inserts
+
+    @cached_property
+    def _line_inserts(self) -> DataFrame:
         t = self.tables
-        added = M.new_lines(M.line_firsts(self.resolved_lines()), t["order_line"], t["invoice_line"], t["invoice"])
-        return M.line_inserts(added, self.bases, self.floor)
+        added = M.new_lines(M.line_firsts(self._resolved), t["order_line"], t["invoice_line"], t["invoice"])
+        return materialize(M.line_inserts(added, self.bases, self.floor), "plan-line-inserts")
 
     def order_line_next(self) -> DataFrame:
         return self.tables["order_line"].unionByName(M.order_line_rows(self.line_inserts()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings for the jobs: adaptive execution (runtime broadcast, partition coalescing and
 # skew-join splitting), UTC session time, no web UI.
@@ -55,3 +55,14 @@ def shared_folder(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return f"{shared_folder(spark)}/procurelake/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as Parquet under a new folder of the shared folder and read it back.
+
+    This cuts the lineage in one pass over the rows (a reliable RDD checkpoint would compute
+    the rows twice) and keeps the copy where every executor can read it.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
