@@ -2,11 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import functions as F
-
-from procurelake.plans import runs
+from procurelake.plans import exports, reports, runs
+from procurelake.plans.inputs import Inputs
 from procurelake.plans.migration import StopRequested
 from procurelake.schemas import BUSINESS_TABLES
 from procurelake.sources.logs import read_error_log, read_migration_log
@@ -162,16 +159,16 @@ def test_run_all_logs_an_empty_second_highest_report(spark, tmp_path):
 
 
 def test_export_widths(spark, data_dir):
-    folder = str(data_dir / "sf0.01")
-    summary = [r["line"] for r in runs.exported(spark, "s", __import__("procurelake.plans.exports", fromlist=["x"]).export_order_invoice_summary(
-        __import__("procurelake.plans.inputs", fromlist=["x"]).Inputs(spark, folder).warehouse())).collect()]
+    tables = Inputs(spark, str(data_dir / "sf0.01")).warehouse()
+    summary = [r["line"] for r in runs.exported(spark, "summary", exports.export_order_invoice_summary(tables)).collect()]
     assert summary and all(len(x) == 12 + 15 + 30 + 20 + 15 + 20 + 20 + 20 + 20 + 8 * 3 for x in summary)
+    ordered = [r["line"] for r in exports.export_order_invoice_summary(tables).collect()]
+    months = ["JAN", "FEB", "MAR", "APR", "MAY", "JUN", "JUL", "AUG", "SEP", "OCT", "NOV", "DEC"]
+    keys = [(int(p[4:8]), months.index(p[:3])) for p in (line.split(" | ")[1] for line in ordered)]
+    assert keys == sorted(keys, reverse=True)
 
 
 def test_summary_is_newest_first(spark, data_dir):
-    from procurelake.plans import reports
-    from procurelake.plans.inputs import Inputs
-
     rows = reports.order_invoice_summary(Inputs(spark, str(data_dir / "sf0.01")).warehouse()).select("order_date").collect()
     dates = [r[0] for r in rows]
     assert dates == sorted(dates, reverse=True)
@@ -187,8 +184,6 @@ def test_supplier_info_in_period(spark, tmp_path):
     )
     ws = runs.Workspace(spark, folder, "test")
     ws.migrate()
-    from procurelake.plans import reports
-
     got = [tuple(r) for r in reports.supplier_order_info(ws.store.tables()).select(*reports.SUPPLIER_INFO_COLUMNS).collect()]
     assert got == [
         ("Acme Ltd", "Ann Example", "  555-0101", " 5555-0102", 2, "        350.00"),
