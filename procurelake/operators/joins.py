@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Largest row count of a key table (a key, an id and a count) that is broadcast to every
 # executor. Above it the join stays a shuffle join, and adaptive execution splits skewed keys.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
 def join_small(

@@ -74,11 +74,24 @@ def unparseable_dates(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def invoice_reference_conflicts(invoice: DataFrame) -> DataFrame:
-    """References whose invoice rows disagree on status or date."""
-    g = invoice.groupBy("invoice_reference").agg(
-        F.count(F.lit(1)).alias("invoices"),
-        F.array_sort(F.collect_set("invoice_status")).alias("statuses"),
-        F.size(F.collect_set("invoice_date")).cast("bigint").alias("dates"),
+    """References whose invoice rows disagree on status or date.
+
+    Rows are first reduced to one per (reference, status, date), so a reference with very many
+    invoices reaches the final grouping as a few rows; distinct dates are then counted from the
+    (reference, date) groups rather than collected.
+    """
+    per_value = invoice.groupBy("invoice_reference", "invoice_status", "invoice_date").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    per_date = per_value.groupBy("invoice_reference", "invoice_date").agg(F.sum("n").alias("n"))
+    dates = per_date.groupBy("invoice_reference").agg(
+        F.count("invoice_date").alias("dates"), F.sum("n").alias("invoices")
+    )
+    statuses = per_value.groupBy("invoice_reference").agg(
+        F.array_sort(F.collect_set("invoice_status")).alias("statuses")
+    )
+    g = dates.join(statuses, "invoice_reference").select(
+        "invoice_reference", F.col("invoices").cast("bigint"), "statuses", F.col("dates").cast("bigint")
     )
     return g.where((F.size("statuses") > 1) | (F.col("dates") > 1))
 
