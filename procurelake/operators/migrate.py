@@ -7,7 +7,8 @@ aggregation and join shuffles and never enter Python.
 
 Surrogate ids: a row added by a run gets ``base + (_seq - floor + 1)``, where ``base`` is the
 largest id already in its table, ``_seq`` is the arrival number of the record it came from (for a
-supplier, its group's latest record) and ``floor`` the smallest arrival number the run sees. Every
+supplier, the first record that carried its name) and ``floor`` the smallest arrival number the
+run sees. Every
 added row comes from a different record, so ids are unique, above every existing id, and the same
 however the data is partitioned or however often a task is retried. No sequence, shuffle or
 global sort is needed.
@@ -44,11 +45,12 @@ def supplier_groups(headers: DataFrame) -> DataFrame:
         F.struct("supp_address", "supp_contact_number", "supp_contact_name", "supp_email"), "_seq"
     )
     g = headers.groupBy("name").agg(
-        F.max("_seq").alias("_seq"), latest.alias("w"), F.count("*").alias("records")
+        F.max("_seq").alias("_seq"), F.min("_seq").alias("_first_seq"), latest.alias("w"), F.count("*").alias("records")
     )
     return g.select(
         "name",
         "_seq",
+        "_first_seq",
         "records",
         C.clean_address(F.col("w.supp_address")).alias("address"),
         C.phone_piece(F.col("w.supp_contact_number"), 0).alias("contact_number_1"),
@@ -67,10 +69,15 @@ def supplier_upsert(groups: DataFrame, supplier: DataFrame, base: int, floor: in
     """Full next state of the supplier table, with a ``change`` and the winning ``_seq``.
 
     A known name keeps its id and takes all five values, NULLs included; a new name gets a new
-    id; names no header carries are untouched. Groups with a NULL name are never loaded.
+    id from the first record that carried it (the record that introduces the name, in batch and
+    streaming runs alike); names no header carries are untouched. Groups with a NULL name are
+    never loaded.
     """
     g = groups.where(F.col("name").isNotNull()).select(
-        F.col("name").alias("g_name"), F.col("_seq"), *[F.col(c).alias("g_" + c) for c in SUPPLIER_VALUES]
+        F.col("name").alias("g_name"),
+        F.col("_seq"),
+        F.col("_first_seq"),
+        *[F.col(c).alias("g_" + c) for c in SUPPLIER_VALUES],
     )
     e = supplier.select(
         "supplier_id", F.col("name").alias("e_name"), *[F.col(c).alias("e_" + c) for c in SUPPLIER_VALUES]
@@ -88,7 +95,7 @@ def supplier_upsert(groups: DataFrame, supplier: DataFrame, base: int, floor: in
         .otherwise(F.lit("update"))
     )
     return j.select(
-        F.when(known, F.col("supplier_id")).otherwise(new_ids(F.col("_seq"), base, floor)).alias("supplier_id"),
+        F.when(known, F.col("supplier_id")).otherwise(new_ids(F.col("_first_seq"), base, floor)).alias("supplier_id"),
         F.coalesce(F.col("e_name"), F.col("g_name")).alias("name"),
         *[
             F.when(carried, F.col("g_" + c)).otherwise(F.col("e_" + c)).alias(c)
@@ -99,22 +106,26 @@ def supplier_upsert(groups: DataFrame, supplier: DataFrame, base: int, floor: in
     )
 
 
-def supplier_merge(updates: DataFrame, current: DataFrame, base: int) -> DataFrame:
+def supplier_merge(updates: DataFrame, current: DataFrame, base: int, floor: int) -> DataFrame:
     """Merge the latest record per name into a supplier table that remembers where values came from.
 
-    ``updates`` has name, ``_win_seq`` and the five values; ``current`` is the supplier table with
-    ``_win_seq`` (NULL for rows no record has touched). A name takes the update's values only when
-    its record is later than the one that supplied the current values, so records arriving out of
-    order never roll a supplier back. A new name gets id ``base + _win_seq``.
+    ``updates`` has name, ``_win_seq``, ``_first_seq`` and the five values; ``current`` is the
+    supplier table with ``_win_seq`` (NULL for rows no record has touched). A name takes the
+    update's values only when its record is later than the one that supplied the current values,
+    so records arriving out of order never roll a supplier back. A new name gets its id from its
+    first record, as in ``supplier_upsert``.
     """
     u = updates.select(
-        F.col("name").alias("u_name"), F.col("_win_seq").alias("u_seq"), *[F.col(c).alias("u_" + c) for c in SUPPLIER_VALUES]
+        F.col("name").alias("u_name"),
+        F.col("_win_seq").alias("u_seq"),
+        F.col("_first_seq").alias("u_first"),
+        *[F.col(c).alias("u_" + c) for c in SUPPLIER_VALUES],
     )
     j = current.join(u, F.col("name") == F.col("u_name"), "full")
     known = F.col("supplier_id").isNotNull()
     newer = F.col("u_name").isNotNull() & (F.col("_win_seq").isNull() | (F.col("u_seq") > F.col("_win_seq")))
     return j.select(
-        F.when(known, F.col("supplier_id")).otherwise((F.lit(int(base)) + F.col("u_seq")).cast("bigint")).alias("supplier_id"),
+        F.when(known, F.col("supplier_id")).otherwise(new_ids(F.col("u_first"), base, floor)).alias("supplier_id"),
         F.coalesce(F.col("name"), F.col("u_name")).alias("name"),
         *[F.when(newer, F.col("u_" + c)).otherwise(F.col(c)).alias(c) for c in SUPPLIER_VALUES],
         F.when(newer, F.col("u_seq")).otherwise(F.col("_win_seq")).alias("_win_seq"),

@@ -174,10 +174,11 @@ def _latest_per_name(headers: DataFrame) -> DataFrame:
     return (
         headers.where(F.col("name").isNotNull())
         .groupBy("name")
-        .agg(F.max("_seq").alias("_win_seq"), latest.alias("w"))
+        .agg(F.max("_seq").alias("_win_seq"), F.min("_seq").alias("_first_seq"), latest.alias("w"))
         .select(
             "name",
             "_win_seq",
+            "_first_seq",
             C.clean_address(F.col("w.supp_address")).alias("address"),
             C.phone_piece(F.col("w.supp_contact_number"), 0).alias("contact_number_1"),
             C.phone_piece(F.col("w.supp_contact_number"), 1).alias("contact_number_2"),
@@ -200,13 +201,17 @@ def stream_supplier_upsert(spark: SparkSession, folder: str) -> DataFrame:
     given = inputs.table("supplier").withColumn("_win_seq", F.lit(None).cast("bigint"))
     store.publish({"supplier": [store.write_part("supplier", given, store.new_token())]}, {"epoch": "-1"})
     base = given.agg(F.max("supplier_id")).first()[0] or 0
+    # The numbering origin of the arrival numbers, as a batch run sees it: the smallest arrival
+    # number of a header or line record landed so far.
+    landed = read_staging_store(spark, staging)
+    floor = landed.where(F.col("order_ref") != "").agg(F.min("_seq")).first()[0] or 0
 
     def merge(updates: DataFrame, epoch: int) -> None:
         snap = store.latest()
         if epoch <= int(snap.notes.get("epoch", "-1")):
             return
         current = store.tables(snap)["supplier"]
-        merged = M.supplier_merge(updates, current, base)
+        merged = M.supplier_merge(updates, current, base, floor)
         loc = store.write_part("supplier", merged, store.new_token())
         store.publish({"supplier": [loc]}, {"epoch": str(epoch)})
 

@@ -223,6 +223,6 @@ def test_stream_restart_equals_uninterrupted_stream(spark, tmp_path):
 
 def test_stream_supplier_upsert_equals_batch_upsert(spark, tmp_path):
     folder = three_deliveries(spark, tmp_path / "in")
-    streamed = extract_stream.stream_supplier_upsert(spark, folder).drop("supplier_id").collect()
-    batch = runs.migrate_suppliers(spark, folder).drop("supplier_id").collect()
+    streamed = extract_stream.stream_supplier_upsert(spark, folder).collect()
+    batch = runs.migrate_suppliers(spark, folder).collect()
     assert sorted(map(tuple, streamed), key=str) == sorted(map(tuple, batch), key=str)
