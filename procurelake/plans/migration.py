@@ -12,6 +12,7 @@ stage's output from storage, not by recomputing the plan that made it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -174,12 +175,14 @@ class Migration:
         outcomes = {t: "skipped" for t in BUSINESS_TABLES}
         token = self.store.new_token()
 
-        low = {"low": F.min("_seq")}
-        headers, h = self._materialize(typed_headers(header_rows(staging)), "headers", low)
         lines = typed_lines(line_rows(staging))
         if extra_lines is not None:
             lines = lines.unionByName(extra_lines.select(*lines.columns)).distinct()
-        lines, l = self._materialize(lines, "lines", low)
+        # Headers and lines are independent: write both at once so their jobs share the executors.
+        (headers, h), (lines, l) = _together(
+            lambda: self._materialize(typed_headers(header_rows(staging)), "headers", {"low": F.min("_seq")}),
+            lambda: self._materialize(lines, "lines", {"low": F.min("_seq")}),
+        )
         floor = min([v for v in (h["low"], l["low"]) if v is not None], default=0)
         self.on_progress("records")
 
@@ -271,13 +274,19 @@ class Migration:
                 )
                 added_rows = {"order_line": m["lines"], "invoice": m["invoices"], "invoice_line": m["invoices"]}
                 tops = {t: m[t] for t in ("order_line", "invoice", "invoice_line")}
-                for table, rows in (
-                    ("order_line", M.order_line_rows(loadable)),
-                    ("invoice", M.invoice_rows(loadable)),
-                    ("invoice_line", M.invoice_line_rows(loadable)),
-                ):
-                    if added_rows[table]:
-                        parts[table].append(self.store.write_part(table, rows, token))
+                pending = [
+                    (table, rows)
+                    for table, rows in (
+                        ("order_line", M.order_line_rows(loadable)),
+                        ("invoice", M.invoice_rows(loadable)),
+                        ("invoice_line", M.invoice_line_rows(loadable)),
+                    )
+                    if added_rows[table]
+                ]
+                written = _together(*[lambda t=t, r=r: self.store.write_part(t, r, token) for t, r in pending])
+                for (table, _), loc in zip(pending, written):
+                    parts[table].append(loc)
+                for table in ("order_line", "invoice", "invoice_line"):
                     self.on_progress(table)
                     after[table] = before[table] + added_rows[table]
                     bases[table] = max(bases[table], tops[table] or 0)
@@ -307,6 +316,14 @@ class Migration:
         return MigrationResult(outcomes, before, after, message, exception, version, failed, scratch=self.scratch)
 
 
+def _together(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions from separate threads and return their results in order."""
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        return [f.result() for f in [pool.submit(a) for a in actions]]
+
+
 def _describe(v: dict) -> str:
     return f"{v['rule']} violated by {v['table_name']}.{v['column_name']} (record _seq {v['_seq']})"
 
