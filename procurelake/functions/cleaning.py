@@ -27,7 +27,8 @@ MONTH_NAMES = (
     "december",
 )
 
-# The source's twelve date masks, in the order it tries them.
+# The source's twelve date masks, in the order it tries them. Punctuation in a mask matches any
+# punctuation, and a month may be written as a name, so the readings below implement them.
 SOURCE_DATE_MASKS = (
     "YYYY-MM-DD",
     "MM/DD/YYYY",
