@@ -77,79 +77,57 @@ def repair_amount_digits(c: Column) -> Column:
     return F.translate(c, "oIS", "015")
 
 
-def _shape(c: Column, lo: int, hi: int) -> Column:
-    """True when the text is lo..hi ASCII digits."""
-    return c.rlike(rf"^[0-9]{{{lo},{hi}}}$")
-
-
-def _months_to_numbers(text: Column) -> Column:
-    """Replace every '-'-separated part that is an English month name or abbreviation (any case)
-    by '#' and its number, so later readings see digits and know the part was a month name."""
+def _months_to_numbers_sql(text: str) -> str:
     out = text
     for number, name in enumerate(MONTH_NAMES, start=1):
-        out = F.regexp_replace(out, rf"(?i)(^|-)({name}|{name[:3]})(?=-|$)", rf"$1#{number}")
+        out = f"regexp_replace({out}, '(?i)(^|-)({name}|{name[:3]})(?=-|$)', '$1#{number}')"
     return out
 
 
-def _month_number(name: Column) -> Column:
-    """Number of an English month name or abbreviation, any case; NULL otherwise."""
-    low = F.lower(name)
-    names = F.array(*[F.lit(m) for m in MONTH_NAMES], *[F.lit(m[:3]) for m in MONTH_NAMES])
-    pos = F.array_position(names, low)
-    return F.when(pos > 12, pos - 12).when(pos > 0, pos)
-
-
-def _parse(year: Column, month: Column, day: Column, ok: Column) -> Column:
-    """The date year-month-day when ``ok`` holds and the parts form a calendar date, else NULL."""
-    text = F.concat_ws("-", year, month, day)
-    return F.when(ok & ~year.rlike("^0+$"), F.try_to_date(text, "yyyy-M-d"))
-
-
-def _month_part(p: Column) -> tuple[Column, Column]:
-    """(is a month, month number text): one or two digits up to 12, or a '#'-marked month name."""
-    digits = F.translate(p, "#", "")
-    return p.rlike(r"^#?[0-9]{1,2}$") & (digits.try_cast("int") <= 12), digits
-
-
-def _reading(kind: str, parts: Column, text: Column) -> Column:
-    p0, p1, p2 = (F.get(parts, i) for i in range(3))
-    if kind in ("ymd", "mdy", "dmy", "mdy2", "dmy2"):
-        year_part = p0 if kind == "ymd" else p2
-        month_part = p0 if kind in ("mdy", "mdy2") else p1
-        day_part = {"ymd": p2, "mdy": p1, "mdy2": p1, "dmy": p0, "dmy2": p0}[kind]
-        month_ok, month = _month_part(month_part)
-        if kind.endswith("2"):
-            year_ok, year = _shape(year_part, 2, 2), F.concat(F.lit("20"), year_part)
-        else:
-            year_ok, year = _shape(year_part, 4, 4), year_part
-        return _parse(year, month, day_part, year_ok & month_ok & _shape(day_part, 1, 2))
-    eight = _shape(text, 8, 8) & ~text.rlike("^0000[0-9]{4}$|^[0-9]{4}0000$")
-    if kind == "yyyymmdd":
-        return F.when(eight, F.try_to_date(text, "yyyyMMdd"))
-    if kind == "mmddyyyy":
-        return F.when(eight, F.try_to_date(text, "MMddyyyy"))
-    if kind == "ddmmyyyy":
-        return F.when(eight, F.try_to_date(text, "ddMMyyyy"))
-    if kind == "ddmonyyyy":
-        pattern = r"^([0-9]{1,2})(\p{L}+)([0-9]{4})$"
-        month = _month_number(F.regexp_extract(text, pattern, 2))
-        return _parse(
-            F.regexp_extract(text, pattern, 3), month.cast("string"), F.regexp_extract(text, pattern, 1),
-            text.rlike(pattern) & month.isNotNull(),
-        )
-    raise ValueError(f"unknown date reading {kind!r}")
+def _date_sql(parts: str, text: str, separated: tuple[str, ...], compact: tuple[str, ...]) -> str:
+    """The readings of ``_date_of`` as one SQL expression over a parts array and its text."""
 
+    def shape(x: str, lo: int, hi: int) -> str:
+        return f"({x} RLIKE '^[0-9]{{{lo},{hi}}}$')"
+
+    def parse(year: str, month: str, day: str, ok: str) -> str:
+        return (
+            f"CASE WHEN {ok} AND NOT ({year} RLIKE '^0+$') "
+            f"THEN try_to_date(concat_ws('-', {year}, {month}, {day}), 'yyyy-M-d') END"
+        )
 
-def _date_of(parts: Column, text: Column, separated: tuple[str, ...], compact: tuple[str, ...]) -> Column:
-    n = F.size(parts)
-    three = [_reading(k, parts, text) for k in separated]
-    one = [_reading(k, parts, text) for k in compact]
+    p = [f"get({parts}, {i})" for i in range(3)]
+    order = {"ymd": (0, 1, 2, 4), "mdy": (2, 0, 1, 4), "dmy": (2, 1, 0, 4), "mdy2": (2, 0, 1, 2), "dmy2": (2, 1, 0, 2)}
+    three = []
+    for kind in separated:
+        y, m, d, width = order[kind]
+        digits = f"translate({p[m]}, '#', '')"
+        month_ok = f"({p[m]} RLIKE '^#?[0-9]{{1,2}}$' AND try_cast({digits} AS INT) <= 12)"
+        year = p[y] if width == 4 else f"concat('20', {p[y]})"
+        three.append(parse(year, digits, p[d], f"({shape(p[y], width, width)} AND {month_ok} AND {shape(p[d], 1, 2)})"))
+    eight = f"({shape(text, 8, 8)} AND NOT ({text} RLIKE '^0000[0-9]{{4}}$|^[0-9]{{4}}0000$'))"
+    named = "'^([0-9]{1,2})([A-Za-z]+)([0-9]{4})$'"
+    names = ", ".join(f"'{m}'" for m in MONTH_NAMES) + ", " + ", ".join(f"'{m[:3]}'" for m in MONTH_NAMES)
+    pos = f"array_position(array({names}), lower(regexp_extract({text}, {named}, 2)))"
+    month = f"CASE WHEN {pos} > 12 THEN {pos} - 12 WHEN {pos} > 0 THEN {pos} END"
+    compact_sql = {
+        "yyyymmdd": f"CASE WHEN {eight} THEN try_to_date({text}, 'yyyyMMdd') END",
+        "mmddyyyy": f"CASE WHEN {eight} THEN try_to_date({text}, 'MMddyyyy') END",
+        "ddmmyyyy": f"CASE WHEN {eight} THEN try_to_date({text}, 'ddMMyyyy') END",
+        "ddmonyyyy": parse(
+            f"regexp_extract({text}, {named}, 3)",
+            f"CAST({month} AS STRING)",
+            f"regexp_extract({text}, {named}, 1)",
+            f"({text} RLIKE {named} AND ({month}) IS NOT NULL)",
+        ),
+    }
+    one = [compact_sql[k] for k in compact]
     tried = []
     if three:
-        tried.append(F.when(n == 3, F.coalesce(*three) if len(three) > 1 else three[0]))
+        tried.append(f"CASE WHEN size({parts}) = 3 THEN coalesce({', '.join(three)}) END")
     if one:
-        tried.append(F.when(n == 1, F.coalesce(*one) if len(one) > 1 else one[0]))
-    return F.coalesce(*tried) if len(tried) > 1 else tried[0]
+        tried.append(f"CASE WHEN size({parts}) = 1 THEN coalesce({', '.join(one)}) END")
+    return f"coalesce({', '.join(tried)})"
 
 
 def with_normalized_dates(
@@ -181,9 +159,10 @@ def with_normalized_dates(
         ],
     )
     staged = staged.select(
-        "*", *[F.split(_months_to_numbers(F.col(t)), "-").alias(p) for t, p in tmp.values()]
+        "*", *[F.expr(f"split({_months_to_numbers_sql(t)}, '-')").alias(p) for t, p in tmp.values()]
     )
-    dated = {out: _date_of(F.col(p), F.col(t), separated, compact).alias(out) for out, (t, p) in tmp.items()}
+    # The readings are built as one SQL expression: a single call to the JVM instead of thousands.
+    dated = {out: F.expr(_date_sql(p, t, separated, compact)).alias(out) for out, (t, p) in tmp.items()}
     kept = [dated.pop(c) if c in dated else F.col(c) for c in df.columns]
     return staged.select(*kept, *dated.values())
 
