@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from procurelake.llm.arrow_text import slices
 
 CHUNK_BYTES = 16 << 20
+WORDS_AT_ONCE = 200_000
 
 
 @lru_cache(maxsize=2)
@@ -167,10 +168,14 @@ def _assembler(owners: int):
             ends = np.cumsum(pc.list_value_length(lists).to_numpy(), dtype=np.int64)
             at = np.empty(len(order), np.int64)
             at[order] = np.arange(len(order))
-            ids, id_ends = _gather(lists.flatten().to_numpy(), ends, at[words])
-            bounds = np.concatenate([[0], id_ends])[np.concatenate([[0], word_ends])].astype(np.int32)
-            lists = pa.ListArray.from_arrays(bounds, ids.astype(np.int32))
-            out.append(pa.record_batch({"id": batch["id"], "token_ids": lists}))
+            ids, row, done = lists.flatten().to_numpy(), 0, 0
+            while row < len(word_ends):  # some texts at a time: the index is larger than what it finds
+                stop = max(row + 1, int(np.searchsorted(word_ends, done + WORDS_AT_ONCE, "right")))
+                found_ids, id_ends = _gather(ids, ends, at[words[done : word_ends[stop - 1]]])
+                bounds = np.concatenate([[0], id_ends])[np.concatenate([[0], word_ends[row:stop] - done])]
+                tokens = pa.ListArray.from_arrays(bounds.astype(np.int32), found_ids.astype(np.int32))
+                out.append(pa.record_batch({"id": batch["id"][row:stop], "token_ids": tokens}))
+                row, done = stop, int(word_ends[stop - 1])
         return pa.Table.from_batches(out, pa.schema({"id": pa.int64(), "token_ids": pa.list_(pa.int32())}))
 
     return work
@@ -205,14 +210,12 @@ def decode(encoded: DataFrame, definition: str, ids_col: str = "token_ids", to_c
     outside it are left out; a null or empty list gives an empty text.
     """
     target = encoded.drop(to_col).withColumn(to_col, F.lit("")).schema
+    vocabulary = {number: piece for piece, number in _tokenizer(definition).get_vocab(with_added_tokens=True).items()}
+    pieces = [vocabulary.get(number) for number in range(max(vocabulary) + 1)]
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = _tokenizer(definition).get_vocab(with_added_tokens=True)
-        pieces: list[str | None] = [None] * (max(vocabulary.values()) + 1)
-        for piece, number in vocabulary.items():
-            pieces[number] = piece
         table = pa.array(pieces, pa.string())
-        for batch in slices(batches, ids_col, 2 << 20):
+        for batch in slices(batches, ids_col, 1 << 19):
             lists = batch[ids_col].fill_null([])
             ids = lists.flatten().to_numpy()
             ids = np.where((ids >= 0) & (ids < len(table)), ids, -1)
