@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from procurelake.llm.arrow_text import slices
 
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 WORDS_AT_ONCE = 200_000
 
 
@@ -46,11 +46,12 @@ def read_definition(path: str) -> str:
     return definition
 
 
-def _packed(**columns: pa.Array) -> bytes:
+def _packed(level: int = 3, **columns: pa.Array) -> bytes:
     """Columns as one compressed Arrow stream."""
     batch = pa.record_batch(columns)
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=level))
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
         writer.write_batch(batch)
     return sink.getvalue().to_pybytes()
 
@@ -110,7 +111,7 @@ def _words(owners: int):
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for name, batch in _chunks(batches):
-        packed = _packed(id=batch["id"], text=batch["text"])
+        packed = _packed(level=9, id=batch["id"], text=batch["text"])
         yield pa.record_batch({"chunk": [name], "packed": pa.array([packed], pa.binary())})
 
 
