@@ -51,7 +51,7 @@ def chunks(docs: DataFrame, words_per_chunk: int) -> DataFrame:
             ids, starts, stops, digests = [], [], [], []
             for doc, text in zip(batch["id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
                 ends = cuts(text or b"", words_per_chunk)
-                begins = [0, *ends[:-1]]
+                begins = [0, *ends][: len(ends)]
                 ids += [doc] * len(ends)
                 starts += begins
                 stops += ends

@@ -126,10 +126,10 @@ def _pieces(distance: int, rows: int) -> int:
 
 
 def near_links(marks: DataFrame, distance: int) -> DataFrame:
-    """Links (a, b) that connect all fingerprints within ``distance`` bits, given distinct fingerprints.
+    """Links (a, b) with the same connected groups as all pairs within ``distance`` bits.
 
-    Every pair within the distance shares a key, and so a bucket; a bucket returns a spanning tree of
-    its linked fingerprints, not all their pairs. A bucket over BLOCK rows is split into parts, and
+    ``marks`` holds distinct fingerprints. Every pair within the distance shares a key, and so a bucket; a
+    bucket ties each of its linked fingerprints to the first of its group, and returns no pairs besides. A bucket over BLOCK rows is split into parts, and
     every two parts meet in a cell of their own, so that no task gets the whole bucket.
     """
     rows = marks.count()
