@@ -44,24 +44,31 @@ def cuts(data: bytes, words_per_chunk: int) -> list[int]:
 
 
 def chunks(docs: DataFrame, words_per_chunk: int) -> DataFrame:
-    """(id, start, stop, digest) of every chunk of ``docs`` (id, text), in bytes of UTF-8."""
+    """(id, start, stop, digest, again) of every chunk of ``docs`` (id, text), in bytes of UTF-8.
+
+    ``again`` marks chunks that the same text has further to the front.
+    """
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            ids, starts, stops, digests = [], [], [], []
+            ids, starts, stops, digests, again = [], [], [], [], []
             for doc, text in zip(batch["id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
                 ends = cuts(text or b"", words_per_chunk)
                 begins = [0, *ends][: len(ends)]
                 ids += [doc] * len(ends)
                 starts += begins
                 stops += ends
-                digests += [xxhash.xxh3_128_digest(text[a:b].strip()) for a, b in zip(begins, ends)]
+                own = [xxhash.xxh3_128_digest(text[a:b].strip()) for a, b in zip(begins, ends)]
+                first = {digest: place for place, digest in reversed(list(enumerate(own)))}
+                digests += own
+                again += [first[digest] < place for place, digest in enumerate(own)]
             yield pa.record_batch({
                 "id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int32()),
                 "stop": pa.array(stops, pa.int32()), "digest": pa.array(digests, pa.binary()),
+                "again": pa.array(again, pa.bool_()),
             })
 
-    return docs.mapInArrow(work, "id long, start int, stop int, digest binary")
+    return docs.mapInArrow(work, "id long, start int, stop int, digest binary, again boolean")
 
 
 def _runs(spans: list[dict], text: bytes, least_words: int) -> list[tuple[int, int]]:
@@ -88,12 +95,12 @@ def without_repeats(
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     cut = chunks(texts, words_per_chunk)
-    place = F.struct("id", "start")
-    first = cut.groupBy("digest").agg(
-        F.min(place).alias("first"), F.max(place).alias("last")
-    ).where("first <> last").select("digest", "first")
+    first = (
+        cut.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .where("copies > 1").select("digest", "first_id")
+    )
     repeated = materialize(
-        cut.join(first, "digest").where(place != F.col("first")).groupBy("id")
+        cut.join(first, "digest").where("again or id <> first_id").groupBy("id")
         .agg(F.collect_set(F.struct("start", "stop")).alias("repeated")),
         "repeated-chunks",
     )
