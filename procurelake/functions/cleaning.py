@@ -27,23 +27,6 @@ MONTH_NAMES = (
     "december",
 )
 
-# The source's twelve date masks, in the order it tries them. Punctuation in a mask matches any
-# punctuation, and a month may be written as a name, so the readings below implement them.
-SOURCE_DATE_MASKS = (
-    "YYYY-MM-DD",
-    "MM/DD/YYYY",
-    "DD-MON-YYYY",
-    "DD.MM.YYYY",
-    "YYYY/MM/DD",
-    "MM/DD/YY",
-    "DD-MON-YY",
-    "DD.MM.YY",
-    "YYYYMMDD",
-    "MMDDYYYY",
-    "DDMONYYYY",
-    "DDMMYYYY",
-)
-
 # Readings tried for separated dates, in order: field order and year width. Punctuation is
 # interchangeable in the source's masks, so the four-digit masks collapse to three field orders and
 # the two-digit ones to two.
@@ -188,7 +171,7 @@ def line_number(order_ref: Column) -> Column:
     runs = F.regexp_extract_all(order_ref, F.lit(r"[^-]+"), 0)
     last = F.btrim(F.get(runs, F.size(runs) - 1), F.lit(" "))
     return F.when(
-        ~order_ref.endswith("-") & last.rlike(r"^[0-9]+$"), last.try_cast("bigint")
+        ~order_ref.endswith("-") & last.rlike(r"^[0-9]+\z"), last.try_cast("bigint")
     )
 
 

@@ -5,6 +5,8 @@ All of them are native Spark expressions and independent of the session locale.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,7 +22,7 @@ LONG_MONTH_WIDTH = 9  # month names are padded to the length of 'September'
 def order_number(order_ref: Column) -> Column:
     """The reference without its two-letter prefix read as a bigint; NULL unless all digits."""
     rest = F.substring(order_ref, 3, 1 << 30)
-    return F.when(rest.rlike(r"^[0-9]+$"), rest.try_cast("bigint"))
+    return F.when(rest.rlike(r"^[0-9]+\z"), rest.try_cast("bigint"))
 
 
 def _month_name(d: Column) -> Column:
@@ -65,7 +67,7 @@ def format_phone(c: Column) -> Column:
     Leading zeros are dropped; nine or more digits print as 10 '#'; any other text passes
     through unchanged.
     """
-    digits = c.rlike(r"^[0-9]+$")
+    digits = c.rlike(r"^[0-9]+\z")
     n = F.regexp_replace(c, r"^0+(?=[0-9])", "")
     size = F.length(n)
     grouped = F.when(
@@ -78,6 +80,17 @@ def format_phone(c: Column) -> Column:
     )
 
 
+def _simple_case(c: Column, fold: Callable[[Column], Column]) -> Column:
+    """Map letters one by one; a letter whose mapping is longer than one character, as 'ß', is kept."""
+    one = lambda letter: F.when(F.length(fold(letter)) == 1, fold(letter)).otherwise(letter)
+    return F.when(c.rlike(r"[^\x00-\x7F]"), F.array_join(F.transform(F.split(c, ""), one), "")).otherwise(fold(c))
+
+
+def upper_case(c: Column) -> Column:
+    """Upper case by Unicode's simple mapping: 'Straße' gives 'STRAßE'."""
+    return _simple_case(c, F.upper)
+
+
 def title_case(c: Column) -> Column:
     """Capitalize each maximal run of letters and digits and lower-case the rest of the run.
 
@@ -85,7 +98,9 @@ def title_case(c: Column) -> Column:
     """
     tokens = F.split(c, r"(?<=[^\p{L}\p{N}])|(?=[^\p{L}\p{N}])")
     cased = F.transform(
-        tokens, lambda t: F.concat(F.upper(F.substring(t, 1, 1)), F.lower(F.substring(t, 2, 1 << 30)))
+        tokens, lambda t: F.concat(
+            _simple_case(F.substring(t, 1, 1), F.upper), _simple_case(F.substring(t, 2, 1 << 30), F.lower)
+        )
     )
     return F.array_join(cased, "")
 
@@ -112,6 +127,9 @@ def align_right(c: Column, width: int, missing: str | None = None) -> Column:
 
 
 def count_text(c: Column, width: int) -> Column:
-    """Digits of a count right-aligned in ``width``, or all '#' when it does not fit."""
+    """Digits of a count right-aligned in ``width``, or all '#' when it does not fit.
+
+    One place is kept for the sign, so a width of five holds counts up to 9999.
+    """
     text = c.cast("string")
-    return F.when(F.length(text) > width, F.lit("#" * width)).otherwise(F.lpad(text, width, " "))
+    return F.when(F.length(text) >= width, F.lit("#" * width)).otherwise(F.lpad(text, width, " "))

@@ -117,7 +117,7 @@ def format_phones(spark: SparkSession, folder: str) -> DataFrame:
 
 def case_names(spark: SparkSession, folder: str) -> DataFrame:
     s = Inputs(spark, folder).table("supplier")
-    return s.select("supplier_id", FM.title_case(F.col("name")).alias("name_title"), F.upper(F.col("name")).alias("name_upper"))
+    return s.select("supplier_id", FM.title_case(F.col("name")).alias("name_title"), FM.upper_case(F.col("name")).alias("name_upper"))
 
 
 def invoice_action(spark: SparkSession, folder: str) -> DataFrame:
@@ -131,8 +131,8 @@ def invoice_action(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- report building blocks ----------------------------------------------------------------
-def orders_in_period(spark: SparkSession, folder: str) -> DataFrame:
-    return R.orders_in_period(Inputs(spark, folder).table("orders")).select("order_id", "order_date")
+def orders_in_period(spark: SparkSession, folder: str, start=R.DEFAULT_PERIOD[0], end=R.DEFAULT_PERIOD[1]) -> DataFrame:
+    return R.orders_in_period(Inputs(spark, folder).table("orders"), start, end).select("order_id", "order_date")
 
 
 def sort_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -142,12 +142,12 @@ def sort_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def nth_highest_amount(spark: SparkSession, folder: str) -> DataFrame:
-    return R.nth_highest_amount(Inputs(spark, folder).table("orders"))
+def nth_highest_amount(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+    return R.nth_highest_amount(Inputs(spark, folder).table("orders"), n)
 
 
-def orders_at_amount(spark: SparkSession, folder: str) -> DataFrame:
-    return R.orders_at_amount(Inputs(spark, folder).table("orders"))
+def orders_at_amount(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+    return R.orders_at_amount(Inputs(spark, folder).table("orders"), n)
 
 
 def order_invoice_join(spark: SparkSession, folder: str) -> DataFrame:
@@ -173,15 +173,26 @@ def invoice_reference_list(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- reports -------------------------------------------------------------------------------
 def order_invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return R.order_invoice_summary(Inputs(spark, folder).warehouse()).select(*R.SUMMARY_COLUMNS)
+    return runs.reported(
+        spark, lambda: R.order_invoice_summary(Inputs(spark, folder).warehouse()).select(*R.SUMMARY_COLUMNS)
+    )
 
 
-def second_highest_order(spark: SparkSession, folder: str) -> DataFrame:
-    return R.second_highest_order(Inputs(spark, folder).warehouse()).select(*R.SECOND_HIGHEST_COLUMNS)
+def second_highest_order(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+    return runs.reported(
+        spark,
+        lambda: R.second_highest_order(Inputs(spark, folder).warehouse(), n).select(*R.SECOND_HIGHEST_COLUMNS),
+        when_empty=runs.NO_SECOND_HIGHEST,
+    )
 
 
-def supplier_order_info(spark: SparkSession, folder: str) -> DataFrame:
-    return R.supplier_order_info(Inputs(spark, folder).warehouse()).select(*R.SUPPLIER_INFO_COLUMNS)
+def supplier_order_info(
+    spark: SparkSession, folder: str, start=R.DEFAULT_PERIOD[0], end=R.DEFAULT_PERIOD[1]
+) -> DataFrame:
+    return runs.reported(
+        spark,
+        lambda: R.supplier_order_info(Inputs(spark, folder).warehouse(), start, end).select(*R.SUPPLIER_INFO_COLUMNS),
+    )
 
 
 def export_order_invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -258,7 +269,7 @@ def extract_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_extract_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return Q.duplicate_extract_rows(Inputs(spark, folder).staging())
+    return Q.duplicate_extract_rows(Inputs(spark, folder).extract_raw())
 
 
 def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:

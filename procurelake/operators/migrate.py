@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from procurelake.functions import cleaning as C
 from procurelake.operators.constraints import VIOLATIONS, rule_checks
-from procurelake.operators.joins import join_small
 
 SUPPLIER_VALUES = ("address", "contact_number_1", "contact_number_2", "contact_person", "email_address")
 LINE_KEY = ("order_id", "order_line_number", "order_line_description", "order_line_amount")
@@ -167,11 +166,11 @@ def new_orders(firsts: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def order_inserts(
-    new: DataFrame, supplier_next: DataFrame, base: int, floor: int, supplier_rows: int | None = None
+    new: DataFrame, supplier_next: DataFrame, base: int, floor: int
 ) -> DataFrame:
     """Typed new orders linked to the one supplier of the next state with their trimmed name."""
     keys = key_matches(supplier_next, "name", "supplier_id", "s")
-    j = join_small(new, keys, F.col("name") == F.col("s_key"), "left", supplier_rows)
+    j = new.join(keys, F.col("name") == F.col("s_key"), "left")
     return j.select(
         new_ids(F.col("_seq"), base, floor).alias("order_id"),
         "order_ref",
@@ -211,7 +210,7 @@ LINE_FIELDS = (
 )
 
 
-def resolve_lines(lines: DataFrame, orders_next: DataFrame, order_rows: int | None = None) -> DataFrame:
+def resolve_lines(lines: DataFrame, orders_next: DataFrame) -> DataFrame:
     """Typed line records with ``order_id`` of the one next-state order of their parent reference.
 
     Only orders whose reference some line record names are counted, so the work follows the
@@ -219,7 +218,7 @@ def resolve_lines(lines: DataFrame, orders_next: DataFrame, order_rows: int | No
     """
     wanted = lines.select(F.col("parent_ref").alias("order_ref")).where(F.col("order_ref").isNotNull()).distinct()
     keys = key_matches(orders_next.join(wanted, "order_ref", "left_semi"), "order_ref", "order_id", "o")
-    j = join_small(lines, keys, F.col("parent_ref") == F.col("o_key"), "left", order_rows)
+    j = lines.join(keys, F.col("parent_ref") == F.col("o_key"), "left")
     return j.select(*[c for c in lines.columns], F.col("o_id").alias("order_id"))
 
 

@@ -7,7 +7,7 @@ the report's order through the final projection.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.functions.formatting import align_left, align_right, count_text
@@ -75,3 +75,10 @@ def export_supplier_order_info(tables: dict[str, DataFrame], start=R.DEFAULT_PER
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write an export as text files, one line per row, in the frame's order."""
     lines.write.mode("errorifexists").text(path)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a written export, in the order of its files and of the lines in them."""
+    place = [F.col("_metadata.file_name"), F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    lines = spark.read.text(path).select(F.col("value").alias("line"), F.struct(*place).alias("place"))
+    return lines.orderBy("place").select("line")

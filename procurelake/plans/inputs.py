@@ -35,6 +35,10 @@ class Inputs:
         schema = BUSINESS_TABLES[name][0]
         return conform(self.spark.read.parquet(self.path(SOURCE_TABLE_NAMES[name])), schema)
 
+    def locations(self) -> dict[str, str]:
+        """Where each warehouse table lies."""
+        return {name: self.path(SOURCE_TABLE_NAMES[name]) for name in BUSINESS_TABLES}
+
     def warehouse(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in BUSINESS_TABLES}
 

@@ -73,12 +73,12 @@ class MigrationResult:
 
 
 def open_store(
-    spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None, in_place: bool = False
+    spark: SparkSession, root: str, given: dict[str, DataFrame] | None = None, locations: dict[str, str] | None = None
 ) -> WarehouseStore:
     """A warehouse store at ``root``, publishing ``given`` tables first if nothing is there yet.
 
-    With ``in_place`` the given frames must be whole-table Parquet scans; their files become the
-    first parts and nothing is copied. Otherwise each table is written as a new part.
+    With ``locations``, where the given tables lie as Parquet, those tables become the first parts and
+    nothing is copied. Otherwise each table is written as a new part.
     """
     store = WarehouseStore(spark, root, STORE_SCHEMAS)
     if store.latest() is None:
@@ -92,8 +92,8 @@ def open_store(
                 parts[name] = []
                 continue
             df = tables[name]
-            if in_place:
-                parts[name] = list(df.inputFiles())
+            if locations:
+                parts[name] = [locations[name]]
             else:
                 parts[name] = [store.write_part(name, df, token)]
         store.publish(parts, _counters(tables))
@@ -220,7 +220,7 @@ class Migration:
         if failed is None and last >= 1:
             new = M.new_orders(M.order_firsts(headers), tables["orders"])
             inserts, sizes = self._materialize(
-                M.order_checks(M.order_inserts(new, supplier_next, bases["orders"], floor, after["supplier"])),
+                M.order_checks(M.order_inserts(new, supplier_next, bases["orders"], floor)),
                 "order_inserts",
                 _sizes(),
             )
@@ -243,7 +243,7 @@ class Migration:
 
         # Lines and invoices ---------------------------------------------------------------
         if failed is None and last >= 2:
-            resolved = self._materialize(M.resolve_lines(lines, orders_next, after["orders"]), "lines_resolved")
+            resolved = self._materialize(M.resolve_lines(lines, orders_next), "lines_resolved")
             left_out = M.left_out_lines(resolved)
             if hold_unresolved:
                 unresolved = resolved.where(F.col("order_id").isNull()).select(*HELD_LINE_SCHEMA.fieldNames())

@@ -152,7 +152,7 @@ def second_highest_order(tables: dict[str, DataFrame], n: int = 2) -> DataFrame:
         "order_id",
         FM.order_number(F.col("order_ref")).alias("order_number"),
         FM.long_date(F.col("order_date")).alias("order_date"),
-        F.upper(F.col("supplier_name")).alias("supplier_name"),
+        FM.upper_case(F.col("supplier_name")).alias("supplier_name"),
         FM.format_amount(F.col("order_total_amount")).alias("order_total_amount"),
         "order_status",
         F.when(F.size("refs") > 0, F.array_join("refs", "|")).alias("invoice_references"),

@@ -24,7 +24,7 @@ from procurelake.plans.migration import (
     outcome_frame,
 )
 from procurelake.schemas import BUSINESS_TABLES
-from procurelake.session import run_folder
+from procurelake.session import run_folder, shared_folder
 from procurelake.sources.logs import append_error_log, read_error_log, read_migration_log
 from procurelake.sources.warehouse import WarehouseStore
 
@@ -41,7 +41,7 @@ class Workspace:
         self.spark = spark
         self.inputs = Inputs(spark, folder)
         self.root = run_folder(spark, purpose)
-        self.store = open_store(spark, f"{self.root}/warehouse", self.inputs.warehouse(), in_place=True)
+        self.store = open_store(spark, f"{self.root}/warehouse", self.inputs.warehouse(), self.inputs.locations())
 
     def migrate(
         self,
@@ -194,6 +194,31 @@ def migrate_invoices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- run_all and exports ---------------------------------------------------------------------
+def report_error_log(spark: SparkSession) -> str:
+    """The error log of reports that are run on their own."""
+    return f"{shared_folder(spark)}/procurelake/error_log"
+
+
+def reported(
+    spark: SparkSession, report: Callable[[], DataFrame], when_empty: str | None = None, error_log: str | None = None
+) -> DataFrame:
+    """A report that logs its own failure, and with ``when_empty`` also that it has no rows.
+
+    The first row is computed here, so that a report that cannot run fails, and is logged, before it is
+    returned.
+    """
+    log = error_log or report_error_log(spark)
+    try:
+        result = report()
+        empty = result.isEmpty()
+    except Exception as exc:
+        append_error_log(spark, log, DISPLAY_ERROR, str(exc))
+        raise
+    if empty and when_empty:
+        append_error_log(spark, log, when_empty, None)
+    return result
+
+
 def _export(tables: dict[str, DataFrame], report: str) -> DataFrame:
     if report == "order_invoice_summary":
         return X.export_order_invoice_summary(tables)
@@ -206,7 +231,7 @@ def exported(spark: SparkSession, report: str, lines: DataFrame, root: str | Non
     """Write an export's lines as text under a fresh folder and return them as written."""
     path = f"{root or run_folder(spark, 'export')}/exports/{report}"
     X.write_lines(lines, path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return X.read_lines(spark, path)
 
 
 def run_all(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,7 +244,7 @@ def _run_all(ws: Workspace) -> tuple[DataFrame, str]:
     try:
         ws.migrate()
     except Exception as exc:  # an unexpected abort is logged and the reports still run
-        append_error_log(spark, ws.error_log, MIGRATION_ERROR, str(exc)[:3200])
+        append_error_log(spark, ws.error_log, MIGRATION_ERROR, str(exc))
     tables = {t: df for t, df in ws.store.tables().items() if t in BUSINESS_TABLES}
     written = []
     for report in REPORTS:
@@ -231,10 +256,10 @@ def _run_all(ws: Workspace) -> tuple[DataFrame, str]:
                 append_error_log(spark, ws.error_log, NO_SECOND_HIGHEST, None)
             written.append((report, path))
         except Exception as exc:  # one failing report must not stop the next
-            append_error_log(spark, ws.error_log, DISPLAY_ERROR, str(exc)[:3200])
+            append_error_log(spark, ws.error_log, DISPLAY_ERROR, str(exc))
     out = None
     for report, path in written:
-        part = spark.read.text(path).select(F.lit(report).alias("report"), F.col("value").alias("line"))
+        part = X.read_lines(spark, path).select(F.lit(report).alias("report"), "line")
         out = part if out is None else out.unionByName(part)
     if out is None:
         out = spark.createDataFrame([], "report string, line string")

@@ -3,7 +3,7 @@
 Layout under ``root``::
 
     parts/<table>/<token>/        Parquet files of one written part of a table
-    manifest/version=<n>/         one small JSON dataset per published version
+    manifest/                     one small JSON file per published version
     migration_log/, error_log/    append-only logs
     quarantine/                   append-only rejected records
 
@@ -137,7 +137,11 @@ class WarehouseStore:
         return location, observed[1]()
 
     def publish(self, parts: dict[str, list[str]], notes: dict[str, str] | None = None) -> int:
-        """Make a new state visible in one step: a new manifest version listing every part."""
+        """Make a new state visible in one step: a new manifest file listing every part.
+
+        The file appears whole when its write commits. A write stopped before that leaves nothing that
+        readers or later publications see.
+        """
         current = self.latest(refresh=True) if self._cached is None else self._cached
         version = 1 if current is None else current.version + 1
         rows = []
@@ -150,29 +154,17 @@ class WarehouseStore:
             rows.append((NOTE_PREFIX + key, None, note, version))
         (
             self.spark.createDataFrame(rows, MANIFEST_SCHEMA)
-            .drop("version")
             .coalesce(1)
-            .write.mode("errorifexists")
-            .json(f"{self.root}/manifest/version={version}")
+            .write.mode("append")
+            .json(f"{self.root}/manifest")
         )
         self._cached = Snapshot(
             version, {t: list(v) for t, v in parts.items()}, dict(notes or {})
         )
         return version
 
-    def bootstrap(self, tables: dict[str, DataFrame], in_place: bool = False) -> Snapshot:
-        """Publish a first state from given tables.
-
-        With ``in_place`` the given tables' own files become the first parts (nothing is copied;
-        the frames must be plain Parquet scans); otherwise each table is written to a new part.
-        """
+    def bootstrap(self, tables: dict[str, DataFrame]) -> Snapshot:
+        """Publish a first state from given tables, each written to a new part."""
         token = self.new_token()
-        parts = {}
-        for name in self.schemas:
-            df = tables[name]
-            if in_place:
-                parts[name] = list(df.inputFiles())
-            else:
-                parts[name] = [self.write_part(name, df, token)]
-        self.publish(parts)
+        self.publish({name: [self.write_part(name, tables[name], token)] for name in self.schemas})
         return self.latest()

@@ -1,11 +1,11 @@
 -- Groups of records with identical texts, or records delivered in more than one row.
 WITH t AS (
-  SELECT _seq, NULLIF(order_ref,'') a1, NULLIF(order_date,'') a2, NULLIF(supplier_name,'') a3,
-         NULLIF(supp_contact_name,'') a4, NULLIF(supp_address,'') a5, NULLIF(supp_contact_number,'') a6,
-         NULLIF(supp_email,'') a7, NULLIF(order_total_amount,'') a8, NULLIF(order_description,'') a9,
-         NULLIF(order_status,'') a10, NULLIF(order_line_amount,'') a11, NULLIF(invoice_reference,'') a12,
-         NULLIF(invoice_date,'') a13, NULLIF(invoice_status,'') a14, NULLIF(invoice_hold_reason,'') a15,
-         NULLIF(invoice_amount,'') a16, NULLIF(invoice_description,'') a17
+  SELECT _seq, order_ref a1, order_date a2, supplier_name a3,
+         supp_contact_name a4, supp_address a5, supp_contact_number a6,
+         supp_email a7, order_total_amount a8, order_description a9,
+         order_status a10, order_line_amount a11, invoice_reference a12,
+         invoice_date a13, invoice_status a14, invoice_hold_reason a15,
+         invoice_amount a16, invoice_description a17
   FROM po_extract
 )
 SELECT min(_seq) AS first_seq, count(DISTINCT _seq) AS copies, count(*) AS row_count

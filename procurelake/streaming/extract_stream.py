@@ -6,10 +6,11 @@ trigger, so every micro-batch is exactly one delivery, and ``foreachBatch`` migr
 into the warehouse store in quarantine mode. Line records whose order has not arrived are kept in
 the store's ``held`` table and join every later delivery with their own ``_seq``.
 
-Exactly once: the streaming checkpoint records which notices were processed, and every delivery's
-publication carries the delivery number as a manifest note. A micro-batch replayed after a crash
-skips deliveries the warehouse already shows, and a delivery interrupted midway left only
-unpublished parts, so the replay starts it cleanly. The checkpoint and the store live under the
+Exactly once: every landing of rows has an id of its own. The streaming checkpoint records which
+notices were processed, and every publication names the landings applied so far. A micro-batch
+replayed after a crash skips landings the warehouse already shows, and one interrupted midway left
+only unpublished parts, so the replay starts it cleanly. Deliveries may land in any order and in
+several pieces. The checkpoint and the store live under the
 session's shared checkpoint folder.
 
 The supplier upsert stream keeps, in Spark's state store, the latest record per supplier name
@@ -22,6 +23,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -37,52 +39,53 @@ from procurelake.session import run_folder
 from procurelake.sources.extract import delivery_numbers, read_staging_store, staging_load, staging_scan
 from procurelake.sources.warehouse import WarehouseStore
 
-APPLIED = "applied_delivery"
-# Staging files read per micro-batch of the supplier stream; bounds one micro-batch's size.
+# Manifest notes that name applied landings start with this.
+APPLIED = "applied:"
+# Staging files read per micro-batch of the supplier stream, unless a call says otherwise.
 FILES_PER_TRIGGER = 1000
-NOTICE_SCHEMA = "batch_no int"
+NOTICE_SCHEMA = "batch_no int, landing string"
 
 
 class DeliveryStream:
     """A streaming migration: a staging store, a notices folder, a checkpoint and a warehouse."""
 
-    def __init__(self, spark: SparkSession, root: str, given: dict[str, DataFrame]):
+    def __init__(self, spark: SparkSession, root: str, inputs: Inputs):
         self.spark = spark
         self.root = root.rstrip("/")
         self.staging = f"{self.root}/staging"
         self.notices = f"{self.root}/notices"
         self.checkpoint = f"{self.root}/checkpoint"
-        self.store = open_store(spark, f"{self.root}/warehouse", given, in_place=True)
+        self.store = open_store(spark, f"{self.root}/warehouse", inputs.warehouse(), inputs.locations())
 
     # -- landing deliveries ----------------------------------------------------------------
     def land(self, delivery: DataFrame, batch_no: int) -> None:
-        """Append one delivery to staging, then announce it with a one-row notice file."""
-        staging_load(delivery, self.staging)
-        self.spark.createDataFrame([(batch_no,)], NOTICE_SCHEMA).coalesce(1).write.mode("append").json(self.notices)
+        """Add rows of one delivery to staging, then announce them with a one-row notice file."""
+        landing = uuid.uuid4().hex
+        staging_load(delivery, f"{self.staging}/landing={landing}")
+        self.spark.createDataFrame([(batch_no, landing)], NOTICE_SCHEMA).coalesce(1).write.mode("append").json(self.notices)
 
     # -- the stream --------------------------------------------------------------------------
-    def applied(self) -> int:
-        snap = self.store.latest()
-        return int(snap.notes.get(APPLIED, "-1"))
+    def applied(self) -> set[str]:
+        """The landings that the published warehouse holds."""
+        return {note.removeprefix(APPLIED) for note in self.store.latest().notes if note.startswith(APPLIED)}
 
-    def apply_delivery(self, batch_no: int, on_progress: Callable[[str], None] | None = None) -> None:
-        if batch_no <= self.applied():
+    def apply_landing(self, landing: str, batch_no: int, on_progress: Callable[[str], None] | None = None) -> None:
+        if landing in self.applied():
             return
-        rows = read_staging_store(self.spark, self.staging).where(F.col("batch_no") == batch_no)
+        rows = read_staging_store(self.spark, f"{self.staging}/landing={landing}")
         held = self.store.tables()["held"]
         scratch = f"{self.root}/scratch/{uuid.uuid4().hex}"
         Migration(self.spark, self.store, scratch, "quarantine", on_progress).run(
-            rows, extra_lines=held, hold_unresolved=True, notes={APPLIED: str(batch_no)}
+            rows, extra_lines=held, hold_unresolved=True, notes={f"{APPLIED}{landing}": str(batch_no)}
         )
 
     def run(self, on_progress: Callable[[int, str], None] | None = None) -> None:
-        """Process every announced delivery not yet applied, one micro-batch per delivery."""
+        """Process every announced landing not yet applied, one micro-batch per landing."""
 
         def each(batch: DataFrame, epoch: int) -> None:
-            for row in batch.select("batch_no").distinct().orderBy("batch_no").collect():
-                k = row["batch_no"]
+            for k, landing in batch.distinct().orderBy("batch_no", "landing").collect():
                 progress = (lambda step, k=k: on_progress(k, step)) if on_progress else None
-                self.apply_delivery(k, progress)
+                self.apply_landing(landing, k, progress)
 
         notices = self.spark.readStream.schema(NOTICE_SCHEMA).option("maxFilesPerTrigger", 1).json(self.notices)
         query = (
@@ -96,7 +99,8 @@ class DeliveryStream:
     def finish(self) -> None:
         """Quarantine the lines still held once no delivery is left (rule no_parent)."""
         snap = self.store.latest()
-        if snap.notes.get("finished") == snap.notes.get(APPLIED):
+        applied = str(len(self.applied()))
+        if snap.notes.get("finished") == applied:
             return
         held = self.store.tables(snap)["held"]
         checks = M.left_out_checks(held.withColumn("order_id", F.lit(None).cast("bigint")))
@@ -109,7 +113,7 @@ class DeliveryStream:
         parts = {t: list(v) for t, v in snap.parts.items()}
         parts["quarantine"] = parts.get("quarantine", []) + [loc]
         parts["held"] = []
-        self.store.publish(parts, dict(snap.notes) | {"finished": snap.notes.get(APPLIED, "-1")})
+        self.store.publish(parts, dict(snap.notes) | {"finished": applied})
 
     def counts(self) -> DataFrame:
         tables = self.store.tables()
@@ -121,7 +125,7 @@ class DeliveryStream:
 
 def _start(spark: SparkSession, folder: str, purpose: str) -> DeliveryStream:
     inputs = Inputs(spark, folder)
-    stream = DeliveryStream(spark, run_folder(spark, purpose), inputs.warehouse())
+    stream = DeliveryStream(spark, run_folder(spark, purpose), inputs)
     raw = inputs.extract_raw()
     for k in delivery_numbers(raw):
         stream.land(raw.where(F.col("batch_no") == k), k)
@@ -188,18 +192,30 @@ def _latest_per_name(headers: DataFrame) -> DataFrame:
     )
 
 
-def stream_supplier_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep the supplier table current from the header records of the extract stream."""
+def stream_supplier_upsert(
+    spark: SparkSession, folder: str, root: str | None = None, files_per_trigger: int = FILES_PER_TRIGGER
+) -> DataFrame:
+    """Keep the supplier table current from the header records of the extract stream.
+
+    ``root`` holds the staged rows, the progress and the supplier table; calling again with the same
+    root stages the deliveries that are new and goes on where the last call ended.
+    """
     inputs = Inputs(spark, folder)
-    root = run_folder(spark, "stream_supplier_upsert")
+    root = root or run_folder(spark, "stream_supplier_upsert")
     staging = f"{root}/staging"
     raw = inputs.extract_raw()
+    try:
+        staged = delivery_numbers(read_staging_store(spark, staging))
+    except AnalysisException:  # nothing has been staged yet
+        staged = []
     for k in delivery_numbers(raw):
-        staging_load(raw.where(F.col("batch_no") == k), staging)
+        if k not in staged:
+            staging_load(raw.where(F.col("batch_no") == k), staging)
 
     store = WarehouseStore(spark, f"{root}/warehouse", {"supplier": SUPPLIER_STATE})
     given = inputs.table("supplier").withColumn("_win_seq", F.lit(None).cast("bigint"))
-    store.publish({"supplier": [store.write_part("supplier", given, store.new_token())]}, {"epoch": "-1"})
+    if store.latest() is None:
+        store.publish({"supplier": [store.write_part("supplier", given, store.new_token())]}, {"epoch": "-1"})
     base = given.agg(F.max("supplier_id")).first()[0] or 0
     # The numbering origin of the arrival numbers, as a batch run sees it: the smallest arrival
     # number of a header or line record landed so far.
@@ -215,7 +231,7 @@ def stream_supplier_upsert(spark: SparkSession, folder: str) -> DataFrame:
         loc = store.write_part("supplier", merged, store.new_token())
         store.publish({"supplier": [loc]}, {"epoch": str(epoch)})
 
-    rows = spark.readStream.schema(STAGING_SCHEMA).option("maxFilesPerTrigger", FILES_PER_TRIGGER).parquet(staging)
+    rows = spark.readStream.schema(STAGING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(staging)
     headers = typed_headers(staging_scan(rows).where(C.is_header(F.col("order_ref"))))
     query = (
         _latest_per_name(headers)
