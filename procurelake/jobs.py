@@ -195,6 +195,10 @@ def supplier_order_info(
     )
 
 
+def pending_invoice_aging(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    return R.pending_invoice_aging(Inputs(spark, folder).warehouse(), as_of)
+
+
 def export_order_invoice_summary(spark: SparkSession, folder: str) -> DataFrame:
     return runs.exported(spark, "order_invoice_summary", X.export_order_invoice_summary(Inputs(spark, folder).warehouse()))
 

@@ -192,3 +192,32 @@ SUPPLIER_INFO_COLUMNS = (
     "total_orders",
     "order_total_amount",
 )
+
+
+AGE_BANDS = (("days_0_30", 0, 30), ("days_31_60", 31, 60), ("days_61_90", 61, 90), ("days_over_90", 91, None))
+
+
+def pending_invoice_aging(tables: dict[str, DataFrame], as_of: dt.date | str | None = None) -> DataFrame:
+    """Per supplier, what is billed on pending invoices, by the days they have waited until ``as_of``.
+
+    ``as_of`` is by default the latest invoice date. Pending invoices are selected first, so each join
+    only carries their lines. An invoice counts for the supplier of every order that its lines belong to.
+    """
+    day = _date(as_of) if as_of else tables["invoice"].agg(F.max("invoice_date")).first()[0]
+    pending = tables["invoice"].where((F.col("invoice_status") == "Pending") & (F.col("invoice_date") <= F.lit(day)))
+    age = F.datediff(F.lit(day), F.col("invoice_date"))
+    billed = (
+        pending.select("invoice_id", "invoice_date", age.alias("age"))
+        .join(tables["invoice_line"].select("invoice_id", "order_line_id", "invoice_amount"), "invoice_id")
+        .join(tables["order_line"].select("order_line_id", "order_id"), "order_line_id")
+        .join(tables["orders"].select("order_id", "supplier_id"), "order_id")
+        .join(tables["supplier"].select("supplier_id", F.col("name").alias("supplier_name")), "supplier_id")
+    )
+    amounts = []
+    for name, low, high in AGE_BANDS:
+        inside = F.col("age") >= low if high is None else F.col("age").between(low, high)
+        amount = F.when(inside, F.col("invoice_amount")).otherwise(0).cast("decimal(18,2)")
+        amounts.append(F.coalesce(F.sum(amount), F.lit(0)).cast("decimal(28,2)").alias(name))
+    return billed.groupBy("supplier_id", "supplier_name").agg(
+        F.countDistinct("invoice_id").alias("invoices"), F.min("invoice_date").alias("oldest_date"), *amounts
+    )
