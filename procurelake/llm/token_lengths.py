@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from procurelake.llm.arrow_text import slices
+from procurelake.session import materialize
 
 # How the byte-level vocabularies split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -54,7 +55,7 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     no lengths. Sums run over groups of neighbouring lengths and then over the groups' totals, so no task
     sees more than one group or one total per group.
     """
-    counts = lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents"))
+    counts = materialize(lengths.groupBy("length").agg(F.count(F.lit(1)).alias("documents")), "token-lengths")
     counts = counts.withColumn("group", F.floor(F.col("length") / GROUP))
     totals = counts.groupBy("group").agg(
         F.sum("documents").alias("group_documents"), F.sum(F.col("documents") * F.col("length")).alias("group_tokens")
