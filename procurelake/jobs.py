@@ -122,11 +122,10 @@ def case_names(spark: SparkSession, folder: str) -> DataFrame:
 
 def invoice_action(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    rows = (
-        inp.table("order_line").select("order_line_id")
-        .join(inp.table("invoice_line").select("invoice_line_id", "invoice_id", "order_line_id"), "order_line_id", "left")
-        .join(inp.table("invoice").select("invoice_id", "invoice_status"), "invoice_id", "left")
+    billed = inp.table("invoice_line").select("invoice_line_id", "invoice_id", "order_line_id").join(
+        inp.table("invoice").select("invoice_id", "invoice_status"), "invoice_id", "left"
     )
+    rows = inp.table("order_line").select("order_line_id").join(billed, "order_line_id", "left")
     return rows.select("order_line_id", "invoice_line_id", "invoice_status", FM.invoice_action(F.col("invoice_status")).alias("action"))
 
 
@@ -147,7 +146,7 @@ def nth_highest_amount(spark: SparkSession, folder: str, n: int = 2) -> DataFram
 
 
 def orders_at_amount(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
-    return R.orders_at_amount(Inputs(spark, folder).table("orders"), n)
+    return R.orders_at_amount(Inputs(spark, folder).table("orders"), n).select("order_id", "order_total_amount")
 
 
 def order_invoice_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -266,20 +266,28 @@ def loaded_line_keys(order_line: DataFrame, for_orders: DataFrame | None = None)
 def loaded_invoiced_keys(
     order_line: DataFrame, invoice_line: DataFrame, invoice: DataFrame, for_orders: DataFrame | None = None
 ) -> DataFrame:
-    """Four-part keys of loaded lines with every invoice reference billed against them."""
+    """Four-part keys of loaded lines with every invoice reference billed against them.
+
+    The lines are restricted first, so that each join carries only what the given orders have.
+    """
     ol = order_line
     if for_orders is not None:
         ol = ol.join(for_orders, "order_id", "left_semi")
-    links = invoice_line.select("order_line_id", "invoice_id").join(
-        invoice.select("invoice_id", "invoice_reference"), "invoice_id"
+    return (
+        ol.select("order_line_id", *LINE_KEY)
+        .join(invoice_line.select("order_line_id", "invoice_id"), "order_line_id")
+        .join(invoice.select("invoice_id", "invoice_reference"), "invoice_id")
+        .select(*LINE_KEY, "invoice_reference")
     )
-    return ol.join(links, "order_line_id").select(*LINE_KEY, "invoice_reference")
 
 
 def new_lines(
     firsts: DataFrame, order_line: DataFrame, invoice_line: DataFrame, invoice: DataFrame
 ) -> DataFrame:
-    """Candidate records whose line (and reference, if invoiced) is not loaded yet."""
+    """Candidate records whose line (and reference, if invoiced) is not loaded yet.
+
+    ``firsts`` is read three times and should be stored.
+    """
     orders_touched = firsts.select("order_id").distinct()
     uninvoiced = firsts.where(F.col("invoice_reference").isNull()).join(
         loaded_line_keys(order_line, orders_touched), list(LINE_KEY), "left_anti"

@@ -18,23 +18,37 @@ from pyspark.sql import functions as F
 from procurelake.operators import migrate as M
 from procurelake.operators.constraints import explode_violations
 from procurelake.operators.records import header_rows, line_rows, typed_headers, typed_lines
-from procurelake.plans.inputs import max_ids, seq_floor
+from procurelake.schemas import BUSINESS_TABLES
 from procurelake.session import materialize
 
 
+STAGES = ("supplier", "orders", "lines")
+
+
 @dataclass
 class FullPlan:
-    headers: DataFrame
-    lines: DataFrame
+    staging: DataFrame
     tables: dict[str, DataFrame]
-    bases: dict[str, int]
-    floor: int
 
     @classmethod
     def of(cls, staging: DataFrame, tables: dict[str, DataFrame]) -> FullPlan:
-        headers = materialize(typed_headers(header_rows(staging)), "plan-headers")
-        lines = materialize(typed_lines(line_rows(staging)), "plan-lines")
-        return cls(headers, lines, tables, max_ids(tables), seq_floor(headers, lines))
+        return cls(staging, tables)
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        return materialize(typed_headers(header_rows(self.staging)), "plan-headers")
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        return materialize(typed_lines(line_rows(self.staging)), "plan-lines")
+
+    @cached_property
+    def floor(self) -> int:
+        """Smallest arrival number of any header or line record."""
+        return self.staging.where("order_ref <> ''").agg(F.min("_seq")).first()[0] or 0
+
+    def _largest_id(self, table: str) -> int:
+        return self.tables[table].agg(F.max(BUSINESS_TABLES[table][1])).first()[0] or 0
 
     # suppliers
     def supplier_groups(self) -> DataFrame:
@@ -49,7 +63,7 @@ class FullPlan:
 
     @cached_property
     def _upsert(self) -> DataFrame:
-        upsert = M.supplier_upsert(self._groups, self.tables["supplier"], self.bases["supplier"], self.floor)
+        upsert = M.supplier_upsert(self._groups, self.tables["supplier"], self._largest_id("supplier"), self.floor)
         return materialize(upsert, "plan-supplier-upsert")
 
     def supplier_next(self) -> DataFrame:
@@ -62,7 +76,7 @@ class FullPlan:
     @cached_property
     def _order_inserts(self) -> DataFrame:
         new = M.new_orders(M.order_firsts(self.headers), self.tables["orders"])
-        inserts = M.order_checks(M.order_inserts(new, self.supplier_next(), self.bases["orders"], self.floor))
+        inserts = M.order_checks(M.order_inserts(new, self.supplier_next(), self._largest_id("orders"), self.floor))
         return materialize(inserts, "plan-order-inserts")
 
     def orders_next(self) -> DataFrame:
@@ -83,8 +97,10 @@ class FullPlan:
     @cached_property
     def _line_inserts(self) -> DataFrame:
         t = self.tables
-        added = M.new_lines(M.line_firsts(self._resolved), t["order_line"], t["invoice_line"], t["invoice"])
-        return materialize(M.line_inserts(added, self.bases, self.floor), "plan-line-inserts")
+        firsts = materialize(M.line_firsts(self._resolved), "plan-line-firsts")
+        added = M.new_lines(firsts, t["order_line"], t["invoice_line"], t["invoice"])
+        bases = {name: self._largest_id(name) for name in ("order_line", "invoice", "invoice_line")}
+        return materialize(M.line_inserts(added, bases, self.floor), "plan-line-inserts")
 
     def order_line_next(self) -> DataFrame:
         return self.tables["order_line"].unionByName(M.order_line_rows(self.line_inserts()))
@@ -96,15 +112,23 @@ class FullPlan:
         return self.tables["invoice_line"].unionByName(M.invoice_line_rows(self.line_inserts()))
 
     # violations
-    def violations(self) -> DataFrame:
+    def stage_violations(self, stage: str) -> DataFrame:
+        """The rules that one stage's candidates break: table_name, _seq, column_name, rule."""
+        if stage == "supplier":
+            return explode_violations(self.supplier_groups(), "supplier")
+        if stage == "orders":
+            return explode_violations(self.order_inserts(), "orders")
         left_out = M.left_out_checks(M.left_out_lines(self.resolved_lines()))
-        return (
-            explode_violations(self.supplier_groups(), "supplier")
-            .unionByName(explode_violations(self.order_inserts(), "orders"))
-            .unionByName(explode_violations(self.line_inserts(), F.col("v.table_name")))
-            .unionByName(explode_violations(left_out, F.col("v.table_name")))
+        return explode_violations(self.line_inserts(), F.col("v.table_name")).unionByName(
+            explode_violations(left_out, F.col("v.table_name"))
         )
 
+    def violations(self) -> DataFrame:
+        first, *others = [self.stage_violations(stage) for stage in STAGES]
+        for more in others:
+            first = first.unionByName(more)
+        return first
+
     def added_keys(self) -> DataFrame:
         """One row per added row: table_name, the record's _seq and the new id."""
         sup = self.supplier_upsert().where(F.col("change") == "insert")

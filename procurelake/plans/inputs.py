@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from procurelake.schemas import BUSINESS_TABLES, SOURCE_TABLE_NAMES
 from procurelake.sources.extract import read_extract, staging_scan
@@ -41,20 +40,3 @@ class Inputs:
 
     def warehouse(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in BUSINESS_TABLES}
-
-
-def max_ids(tables: dict[str, DataFrame]) -> dict[str, int]:
-    """Largest id per business table (0 for an empty table)."""
-    out = {}
-    for name, (_, pk) in BUSINESS_TABLES.items():
-        out[name] = tables[name].agg(F.max(pk)).first()[0] or 0
-    return out
-
-
-def seq_floor(*records: DataFrame) -> int:
-    """Smallest arrival number among the given record frames (0 when all are empty)."""
-    union = records[0].select("_seq")
-    for r in records[1:]:
-        union = union.unionByName(r.select("_seq"))
-    value = union.agg(F.min("_seq")).first()[0]
-    return 0 if value is None else value

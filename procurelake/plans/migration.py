@@ -250,7 +250,8 @@ class Migration:
                 parts["held"] = [self.store.write_part("held", unresolved, token)]
                 left_out = left_out.where(F.col("order_id").isNotNull())
             left_out = M.left_out_checks(left_out)
-            added = M.new_lines(M.line_firsts(resolved), tables["order_line"], tables["invoice_line"], tables["invoice"])
+            firsts = self._materialize(M.line_firsts(resolved), "line_firsts")
+            added = M.new_lines(firsts, tables["order_line"], tables["invoice_line"], tables["invoice"])
             inserts, sizes = self._materialize(M.line_inserts(added, bases, floor), "line_inserts", _sizes())
             violations = explode_violations(inserts, F.col("v.table_name"), key="parent_ref").unionByName(
                 explode_violations(left_out, F.col("v.table_name"), key="parent_ref")

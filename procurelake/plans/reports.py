@@ -30,18 +30,16 @@ def orders_in_period(orders: DataFrame, start=DEFAULT_PERIOD[0], end=DEFAULT_PER
 def order_invoice_rows(
     orders: DataFrame, order_line: DataFrame, supplier: DataFrame, invoice_line: DataFrame, invoice: DataFrame
 ) -> DataFrame:
-    """Orders with their lines and supplier (required) and each line's invoice lines (optional)."""
+    """Orders with their lines and supplier (required) and each line's invoice lines (optional).
+
+    Invoice lines meet their invoices first: no order line is shuffled by an invoice id that it lacks.
+    """
     o = orders.select("order_id", "order_ref", "order_date", "order_total_amount", F.col("status").alias("order_status"), "supplier_id")
     ol = order_line.select("order_line_id", "order_id")
     s = supplier.select("supplier_id", F.col("name").alias("supplier_name"))
     il = invoice_line.select("invoice_line_id", "invoice_id", "order_line_id", "invoice_amount")
     inv = invoice.select("invoice_id", "invoice_reference", "invoice_status")
-    return (
-        ol.join(o, "order_id")
-        .join(s, "supplier_id")
-        .join(il, "order_line_id", "left")
-        .join(inv, "invoice_id", "left")
-    )
+    return ol.join(o, "order_id").join(s, "supplier_id").join(il.join(inv, "invoice_id", "left"), "order_line_id", "left")
 
 
 def order_invoice_join(orders, order_line, supplier, invoice_line, invoice) -> DataFrame:
@@ -82,11 +80,9 @@ def nth_highest_amount(orders: DataFrame, n: int = 2) -> DataFrame:
 
 
 def orders_at_amount(orders: DataFrame, n: int = 2) -> DataFrame:
-    """Every order whose total equals the n-th highest distinct total; ties kept."""
-    amount = nth_highest_amount(orders, n)
-    return orders.join(F.broadcast(amount), orders.order_total_amount == amount.amount, "left_semi").select(
-        "order_id", "order_total_amount"
-    )
+    """Every order whose total equals the n-th highest distinct total, with all columns; ties kept."""
+    amount = nth_highest_amount(orders, n)  # one row at most
+    return orders.join(F.broadcast(amount), orders.order_total_amount == amount.amount, "left_semi")
 
 
 def invoice_reference_list(rows: DataFrame) -> DataFrame:
@@ -139,14 +135,20 @@ SUMMARY_COLUMNS = (
 
 
 def second_highest_order(tables: dict[str, DataFrame], n: int = 2) -> DataFrame:
-    """Orders at the n-th highest distinct total that have lines, with all their references."""
+    """Orders at the n-th highest distinct total that have lines, with all their references.
+
+    The few orders come first; each join then carries only their lines, invoice lines and invoices.
+    """
     t = tables
-    candidates = t["orders"].join(
-        orders_at_amount(t["orders"], n).select("order_id"), "order_id", "left_semi"
-    )
-    rows = order_invoice_rows(candidates, t["order_line"], t["supplier"], t["invoice_line"], t["invoice"])
-    per_order = rows.groupBy("order_id", "order_ref", "order_date", "order_total_amount", "order_status", "supplier_name").agg(
-        F.array_sort(F.collect_list("invoice_reference")).alias("refs")
+    per_order = (
+        orders_at_amount(t["orders"], n)
+        .select("order_id", "order_ref", "order_date", "order_total_amount", F.col("status").alias("order_status"), "supplier_id")
+        .join(t["supplier"].select("supplier_id", F.col("name").alias("supplier_name")), "supplier_id")
+        .join(t["order_line"].select("order_id", "order_line_id"), "order_id")
+        .join(t["invoice_line"].select("order_line_id", "invoice_id"), "order_line_id", "left")
+        .join(t["invoice"].select("invoice_id", "invoice_reference"), "invoice_id", "left")
+        .groupBy("order_id", "order_ref", "order_date", "order_total_amount", "order_status", "supplier_name")
+        .agg(F.array_sort(F.collect_list("invoice_reference")).alias("refs"))
     )
     return per_order.select(
         "order_id",

@@ -13,10 +13,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from procurelake.operators import migrate as M
 from procurelake.plans import exports as X
 from procurelake.plans.full_plan import FullPlan
 from procurelake.plans.inputs import Inputs
 from procurelake.plans.migration import (
+    STAGES,
+    STORE_SCHEMAS,
     Migration,
     MigrationResult,
     StopRequested,
@@ -140,43 +143,66 @@ def warehouse_write(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(list(_table_counts(tables).items()), "table_name string, row_count bigint")
 
 
-# -- stage-level jobs: validate and write one stage, report its full next state -------------
+# -- stage-level jobs: plan one stage, check its rows, write its tables, return what was written ----
+def next_tables(spark: SparkSession, folder: str, stage: str) -> dict[str, DataFrame]:
+    """Write the state of the warehouse after ``stage`` and return its tables as written.
+
+    Every planned row is written, also those that break a rule; the broken rules go to the quarantine table.
+    Loaded orders, lines and invoices never change, so they stay where they are and only the added
+    rows are written, as one more part.
+    """
+    inputs = Inputs(spark, folder)
+    plan = FullPlan.of(inputs.extract_raw(), inputs.warehouse())
+    store = WarehouseStore(spark, f"{run_folder(spark, f'migrate-{stage}')}/warehouse", STORE_SCHEMAS)
+    token = store.new_token()
+    parts = {table: [place] for table, place in inputs.locations().items()}
+    parts["supplier"] = [store.write_part("supplier", plan.supplier_next(), token)]
+    reached = STAGES[: STAGES.index(stage) + 1]
+    added = {}
+    if "orders" in reached:
+        added["orders"] = plan.order_inserts()
+    if "lines" in reached:
+        inserts = plan.line_inserts()
+        added |= {
+            "order_line": M.order_line_rows(inserts),
+            "invoice": M.invoice_rows(inserts),
+            "invoice_line": M.invoice_line_rows(inserts),
+        }
+    for table, rows in added.items():
+        parts[table].append(store.write_part(table, rows, token))
+    broken = plan.stage_violations(stage).withColumn("stage", F.lit(stage))
+    parts["quarantine"] = [store.write_part("quarantine", broken, token)]
+    store.publish(parts)
+    return store.tables()
+
+
 def migrate_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    ws = Workspace(spark, folder, "migrate_suppliers")
-    ws.migrate(until="supplier")
-    return FullPlan.of(ws.inputs.extract_raw(), ws.inputs.warehouse()).supplier_next()
+    return next_tables(spark, folder, "supplier")["supplier"]
 
 
 def migrate_orders(spark: SparkSession, folder: str) -> DataFrame:
-    ws = Workspace(spark, folder, "migrate_orders")
-    ws.migrate(until="orders")
-    plan = FullPlan.of(ws.inputs.extract_raw(), ws.inputs.warehouse())
-    names = plan.supplier_next().select("supplier_id", F.col("name").alias("supplier_name"))
-    return plan.orders_next().join(names, "supplier_id", "left").select(
+    t = next_tables(spark, folder, "orders")
+    names = t["supplier"].select("supplier_id", F.col("name").alias("supplier_name"))
+    return t["orders"].join(names, "supplier_id", "left").select(
         "order_id", "order_ref", "order_date", "order_total_amount", "order_description", "status", "supplier_id", "supplier_name"
     )
 
 
 def migrate_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    ws = Workspace(spark, folder, "migrate_order_lines")
-    ws.migrate()
-    plan = FullPlan.of(ws.inputs.extract_raw(), ws.inputs.warehouse())
-    refs = plan.orders_next().select("order_id", "order_ref")
-    return plan.order_line_next().join(refs, "order_id", "left").select(
+    t = next_tables(spark, folder, "lines")
+    return t["order_line"].join(t["orders"].select("order_id", "order_ref"), "order_id", "left").select(
         "order_line_id", "order_id", "order_ref", "order_line_number", "order_line_description", "order_line_status", "order_line_amount"
     )
 
 
 def migrate_invoices(spark: SparkSession, folder: str) -> DataFrame:
-    ws = Workspace(spark, folder, "migrate_invoices")
-    ws.migrate()
-    plan = FullPlan.of(ws.inputs.extract_raw(), ws.inputs.warehouse())
-    lines = plan.order_line_next().select("order_line_id", "order_id", "order_line_number").join(
-        plan.orders_next().select("order_id", "order_ref"), "order_id", "left"
+    t = next_tables(spark, folder, "lines")
+    lines = t["order_line"].select("order_line_id", "order_id", "order_line_number").join(
+        t["orders"].select("order_id", "order_ref"), "order_id", "left"
     )
     return (
-        plan.invoice_line_next()
-        .join(plan.invoice_next(), "invoice_id", "left")
+        t["invoice_line"]
+        .join(t["invoice"], "invoice_id", "left")
         .join(lines, "order_line_id", "left")
         .select(
             "invoice_line_id",

@@ -5,6 +5,8 @@ from __future__ import annotations
 import pytest
 
 from procurelake import jobs
+from procurelake.operators import migrate
+from procurelake.plans.inputs import Inputs
 
 LAZY_JOBS = [
     "header_rows", "line_rows", "split_invoiced", "split_order_ref", "clean_amounts", "normalize_dates",
@@ -45,3 +47,21 @@ def test_header_filter_reaches_the_scan(spark, data_dir):
 def test_scans_read_only_needed_columns(spark, data_dir):
     text = plan_text(jobs.order_numbers(spark, str(data_dir / "sf0.01")))
     assert "ReadSchema: struct<order_id:bigint,order_ref:string>" in text
+
+
+def test_no_order_line_is_shuffled_by_invoice(spark, data_dir):
+    """Invoice lines meet their invoices below the join with order lines, which comes last."""
+    text = jobs.order_invoice_join(spark, str(data_dir / "sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in text.splitlines() if "Join " in line]
+    assert "order_line_id" in joins[0] and "invoice_id" in joins[-1]
+
+
+def test_loaded_lines_are_restricted_before_their_invoices(spark, data_dir):
+    tables = Inputs(spark, str(data_dir / "sf0.001")).warehouse()
+    some = tables["orders"].select("order_id").limit(3)
+    keys = migrate.loaded_invoiced_keys(tables["order_line"], tables["invoice_line"], tables["invoice"], some)
+    text = keys._jdf.queryExecution().optimizedPlan().toString()
+    depth = {kind: next(n for n, line in enumerate(text.splitlines()) if kind in line) for kind in ("LeftSemi", "Join Inner")}
+    assert depth["Join Inner"] < depth["LeftSemi"]
+    inner = [line for line in text.splitlines() if "Join Inner" in line]
+    assert "invoice_id" in inner[0] and "order_line_id" in inner[1]

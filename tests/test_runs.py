@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from procurelake.plans import exports, reports, runs
+from procurelake.plans.full_plan import FullPlan
 from procurelake.plans.inputs import Inputs
 from procurelake.plans.migration import StopRequested
 from procurelake.schemas import BUSINESS_TABLES
 from procurelake.sources.logs import read_error_log, read_migration_log
 from procurelake.streaming import extract_stream
 from tests import invented as I
+from tests.conftest import as_multiset
 
 
 def snapshot(store):
@@ -226,3 +228,18 @@ def test_stream_supplier_upsert_equals_batch_upsert(spark, tmp_path):
     streamed = extract_stream.stream_supplier_upsert(spark, folder).collect()
     batch = runs.migrate_suppliers(spark, folder).collect()
     assert sorted(map(tuple, streamed), key=str) == sorted(map(tuple, batch), key=str)
+
+
+def test_stage_jobs_write_what_they_return(spark, data_dir):
+    """Rows that break a rule are in the written state too, and their rules in its quarantine table."""
+    folder = str(data_dir / "odd")
+    tables = runs.next_tables(spark, folder, "lines")
+    inputs = Inputs(spark, folder)
+    plan = FullPlan.of(inputs.extract_raw(), inputs.warehouse())
+    for table, expected in (
+        ("supplier", plan.supplier_next()), ("orders", plan.orders_next()), ("order_line", plan.order_line_next()),
+        ("invoice", plan.invoice_next()), ("invoice_line", plan.invoice_line_next()),
+    ):
+        columns = expected.columns
+        assert as_multiset(tables[table].select(*columns).collect()) == as_multiset(expected.collect())
+    assert tables["quarantine"].count() == plan.stage_violations("lines").count() > 0
