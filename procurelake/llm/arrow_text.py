@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -11,6 +12,18 @@ import pyarrow.compute as pc
 SLICE_BYTES = 8 << 20
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps its Python workers for later tasks. Without this each of them keeps the most that any task
+    has needed, and an executor has several.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``most`` bytes of text, or values if it has lists.
 
@@ -26,3 +39,5 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYT
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop
+        del batch, values, ends
+        return_memory()

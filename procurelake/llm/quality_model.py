@@ -174,7 +174,7 @@ def score(docs: DataFrame, model: QualityModel, text_col: str = "text", to_col:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text_col, 4 << 20):
+        for batch in slices(batches, text_col, 1 << 20):
             scores = pa.array(shared.value.score(batch[text_col]))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], target.names)
 

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from procurelake.llm.arrow_text import slices
+from procurelake.llm.arrow_text import return_memory, slices
 
 CHUNK_BYTES = 8 << 20
 WORDS_AT_ONCE = 200_000
@@ -149,6 +149,8 @@ def _encoder(definition: str):
             yield pa.record_batch(
                 {"owner": batch["owner"], "chunk": batch["chunk"], "packed": pa.array(answers, pa.binary())}
             )
+        del known, ids, ends
+        return_memory()
 
     return work
 
@@ -177,6 +179,7 @@ def _assembler(owners: int):
                 tokens = pa.ListArray.from_arrays(bounds.astype(np.int32), found_ids.astype(np.int32))
                 out.append(pa.record_batch({"id": batch["id"][row:stop], "token_ids": tokens}))
                 row, done = stop, int(word_ends[stop - 1])
+        return_memory()
         return pa.Table.from_batches(out, pa.schema({"id": pa.int64(), "token_ids": pa.list_(pa.int32())}))
 
     return work
