@@ -150,6 +150,19 @@ def with_normalized_dates(
     return staged.select(*kept, *dated.values())
 
 
+def with_possible_dates(df: DataFrame, source: str, to_col: str) -> DataFrame:
+    """Add an array of the dates that any reading gives for the text in ``source``, in reading order."""
+    text, parts = "__date_text", "__date_parts"
+    readings = [_date_sql(parts, text, (kind,), ()) for kind in SEPARATED_READINGS]
+    readings += [_date_sql(parts, text, (), (kind,)) for kind in COMPACT_READINGS]
+    return (
+        df.withColumn(text, F.regexp_replace(F.btrim(F.col(source), F.lit(" ")), r"[^\p{L}\p{N}]+", "-"))
+        .withColumn(parts, F.expr(f"split({_months_to_numbers_sql(text)}, '-')"))
+        .withColumn(to_col, F.expr(f"array_compact(array({', '.join(readings)}))"))
+        .drop(text, parts)
+    )
+
+
 def phone_piece(c: Column, index: int) -> Column:
     """The index-th non-empty piece of a phone text cut at ',' and '.', spaces removed first."""
     pieces = F.regexp_extract_all(F.regexp_replace(c, " ", ""), F.lit(r"[^,.]+"), 0)

@@ -91,6 +91,11 @@ def upper_case(c: Column) -> Column:
     return _simple_case(c, F.upper)
 
 
+def lower_case(c: Column) -> Column:
+    """Lower case by Unicode's simple mapping, which turns 'İ' into a plain 'i'."""
+    return _simple_case(F.translate(c, "İ", "i"), F.lower)
+
+
 def title_case(c: Column) -> Column:
     """Capitalize each maximal run of letters and digits and lower-case the rest of the run.
 

@@ -34,20 +34,23 @@ def new_ids(seq: Column, base: int, floor: int) -> Column:
 # --------------------------------------------------------------------------------------------
 # Suppliers
 # --------------------------------------------------------------------------------------------
-def supplier_groups(headers: DataFrame) -> DataFrame:
+def supplier_groups(headers: DataFrame, *also_by: str) -> DataFrame:
     """One row per trimmed supplier name, NULL included: the latest record's cleaned values.
 
+    ``also_by`` names further grouping columns, such as the delivery.
+
     ``headers`` are typed header records. ``max_by`` is a partial aggregate, so the supplier that
     carries a large share of the extract is reduced map-side before the shuffle.
     """
     latest = F.max_by(
         F.struct("supp_address", "supp_contact_number", "supp_contact_name", "supp_email"), "_seq"
     )
-    g = headers.groupBy("name").agg(
+    g = headers.groupBy("name", *also_by).agg(
         F.max("_seq").alias("_seq"), F.min("_seq").alias("_first_seq"), latest.alias("w"), F.count("*").alias("records")
     )
     return g.select(
         "name",
+        *also_by,
         "_seq",
         "_first_seq",
         "records",

@@ -24,20 +24,22 @@ def distinct_records(staging: DataFrame, columns: tuple[str, ...] | list[str] |
     return staging.select("_seq", *cols).distinct()
 
 
-def _scanned(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    return df.select("_seq", *[C.empty_to_null(F.col(c)).alias(c) for c in columns])
+def _scanned(df: DataFrame, columns: tuple[str, ...], also: tuple[str, ...] = ()) -> DataFrame:
+    return df.select("_seq", *[C.empty_to_null(F.col(c)).alias(c) for c in columns], *also)
 
 
-def header_rows(extract: DataFrame) -> DataFrame:
+def header_rows(extract: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     """Header records: a present reference without '-', with their raw supplier and order fields.
 
+    ``also`` names delivery columns, such as ``batch_no``, to keep beside them.
+
     ``extract`` may be the stored extract or its staging scan: the filter is written on the raw
     reference (present, not empty, no '-') so that it reaches the Parquet scan, and empty texts
     become NULL afterwards.
     """
     ref = F.col("order_ref")
     headers = extract.where(ref.isNotNull() & (ref != F.lit("")) & ~ref.contains("-"))
-    return distinct_records(_scanned(headers, HEADER_COLUMNS), HEADER_COLUMNS)
+    return distinct_records(_scanned(headers, HEADER_COLUMNS, also), HEADER_COLUMNS + also)
 
 
 def line_rows(extract: DataFrame) -> DataFrame:
