@@ -157,12 +157,15 @@ class Migration:
         extra_lines: DataFrame | None = None,
         hold_unresolved: bool = False,
         notes: dict[str, str] | None = None,
+        floor: int | None = None,
     ) -> MigrationResult:
         """Migrate ``staging``; ``until`` names the last stage to run (later ones are skipped).
 
         ``extra_lines`` are typed line records carried over from earlier runs (held lines). With
         ``hold_unresolved``, line records whose order cannot be resolved are kept in the ``held``
-        table for a later run instead of being reported. ``notes`` are published with the run.
+        table for a later run instead of being reported. ``notes`` are published with the run. New ids
+        count from ``floor``, by default the smallest ``_seq`` of the run; give the floor of an earlier run
+        to get its ids again from fewer records.
         """
         last = STAGES.index(until)
         strict = self.mode == "strict"
@@ -183,7 +186,8 @@ class Migration:
             lambda: self._materialize(typed_headers(header_rows(staging)), "headers", {"low": F.min("_seq")}),
             lambda: self._materialize(lines, "lines", {"low": F.min("_seq")}),
         )
-        floor = min([v for v in (h["low"], l["low"]) if v is not None], default=0)
+        if floor is None:
+            floor = min([v for v in (h["low"], l["low"]) if v is not None], default=0)
         self.on_progress("records")
 
         quarantine: list[DataFrame] = []

@@ -52,10 +52,11 @@ class Workspace:
         mode: str = "strict",
         until: str = "lines",
         on_progress: Callable[[str], None] | None = None,
+        floor: int | None = None,
     ) -> MigrationResult:
         staging = self.inputs.extract_raw() if staging is None else staging
         scratch = f"{self.root}/scratch/{uuid.uuid4().hex}"
-        return Migration(self.spark, self.store, scratch, mode, on_progress).run(staging, until)
+        return Migration(self.spark, self.store, scratch, mode, on_progress).run(staging, until, floor=floor)
 
     @property
     def migration_log(self) -> str:
@@ -134,6 +135,30 @@ def incremental_batch_migration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def withdraw_delivery(spark: SparkSession, folder: str, batch_no: int = 8) -> DataFrame:
+    """Take one delivery back out of a loaded warehouse, as if it had never arrived.
+
+    What a record loads can depend on every record before it, so the other deliveries are migrated again
+    from the given tables. Ids count from the same record as before, so rows keep theirs. All tables and
+    the quarantine change together, in one new version. Returns the rows of each before and after.
+    """
+    ws = Workspace(spark, folder, "withdraw_delivery")
+    staging = ws.inputs.extract_raw()
+    ws.migrate(mode="quarantine")
+    loaded = ws.store.tables()
+
+    without = Workspace(spark, folder, "without_delivery")
+    floor = staging.where("order_ref <> ''").agg(F.min("_seq")).first()[0] or 0
+    without.migrate(staging.where(F.col("batch_no") != batch_no), mode="quarantine", floor=floor)
+    state = without.store.latest()
+    ws.store.publish(state.parts, state.notes)
+    left = ws.store.tables()
+    return spark.createDataFrame(
+        [(t, loaded[t].count(), left[t].count()) for t in (*BUSINESS_TABLES, "quarantine")],
+        "table_name string, rows_before bigint, rows_after bigint",
+    )
+
+
 def warehouse_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the delivered tables as new parts and publish them together."""
     inputs = Inputs(spark, folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from procurelake import jobs
-from procurelake.plans import runs
+from procurelake.plans import runs, upkeep
 from procurelake.reference_sql import REFERENCE_SQL
 from tests.conftest import as_multiset, duck_result
 
@@ -13,7 +13,7 @@ SCALES = ("sf0.001", "sf0.01", "odd")
 
 
 def job(name):
-    return getattr(jobs, name, None) or getattr(runs, name)
+    return next(getattr(module, name) for module in (jobs, runs, upkeep) if hasattr(module, name))
 
 
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
