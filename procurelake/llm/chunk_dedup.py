@@ -1,8 +1,8 @@
-"""Repeated passages, found by cutting texts into chunks where their content says so.
+"""Repeated passages, found by marks that a text's own words choose.
 
-A gear hash rolls over the bytes; a chunk ends at a word whose hash is small. Where a cut falls depends
-only on the bytes just before it, so a passage is cut alike wherever it stands, and inserted text moves
-no cut but those beside it. Chunks with equal digests are copies; the first one stays.
+A mark is the smallest hash of the word sequences in a window of words, so equal windows have equal marks
+wherever they stand. Only windows whose mark occurs twice are then compared with each other, by digests of
+their words. Every window that stands further to the front as well is a copy; the first one stays.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from procurelake.session import materialize
 WINDOW = 32  # bytes that a 32-bit gear hash remembers
 GEAR = np.array([xxhash.xxh32_intdigest(bytes([byte]), 1) for byte in range(256)], np.uint32)
 SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+MIX = 0x9E3779B97F4A7C15
+PLACE = np.uint64(2**24 - 1)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -33,87 +35,140 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return hashes
 
 
-def cuts(data: bytes, words_per_chunk: int) -> list[int]:
-    """Where the chunks of a text end: after white space that follows a small hash, and at its end."""
-    if not data:
-        return []
-    view = np.frombuffer(data, np.uint8)
-    small = gear_hashes(view)[:-1] < 2**32 // words_per_chunk
-    ends = np.flatnonzero(small & SPACE[view[1:]] & ~SPACE[view[:-1]]) + 2
-    return [*ends[ends < len(data)].tolist(), len(data)]
+def word_places(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start and end, words being what white space separates."""
+    solid = ~SPACE[np.frombuffer(data, np.uint8)]
+    edges = np.flatnonzero(np.diff(solid, prepend=False, append=False))
+    return edges[::2], edges[1::2]
 
 
-def chunks(docs: DataFrame, words_per_chunk: int) -> DataFrame:
-    """(id, start, stop, digest, again) of every chunk of ``docs`` (id, text), in bytes of UTF-8.
+def window_marks(texts: list[bytes], least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The windows of ``least_words`` words in ``texts``: number of the text, first word, mark, place of the mark.
 
-    ``again`` marks chunks that the same text has further to the front.
+    Words are numbered on from text to text.
     """
+    data = b" ".join(texts)
+    starts, ends = word_places(data)
+    if len(starts) < least_words:
+        return tuple(np.empty(0, np.int64) for _ in range(4))
+    rolled = np.concatenate([np.zeros(1, np.uint32), gear_hashes(np.frombuffer(data, np.uint8))])
+    sizes = (ends - starts).astype(np.uint32)
+    before = np.where(sizes < WINDOW, rolled[starts] << np.minimum(sizes, WINDOW - 1), 0)
+    grams = (rolled[ends] - before.astype(np.uint32)).astype(np.uint64)
+    width = 1
+    while 4 * width <= least_words:
+        grams = grams[:-width] * np.uint64(pow(MIX, width, 2**64)) + grams[width:]
+        width *= 2
+    grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(MIX)
+    grams ^= grams >> np.uint64(29)
+    # The upper bits are compared; the lower ones tell the place, and let the first of equal ones win.
+    order = (grams & ~PLACE) | (np.arange(len(grams), dtype=np.uint64) & PLACE)
+    span, covered = least_words - width + 1, 1
+    while covered < span:
+        step = min(covered, span - covered)
+        order = np.minimum(order[:-step], order[step:])
+        covered += step
+    owner = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts, "right")
+    first = np.flatnonzero(owner[: len(order)] == owner[least_words - 1 :])
+    places = first + (((order[first] & PLACE).astype(np.int64) - first) & int(PLACE))
+    return owner[first], first, grams[places].view(np.int64), places
+
+
+def _marks(docs: DataFrame, least_words: int) -> DataFrame:
+    """(key, mark) for each place in ``docs`` (key, text) that is the mark of a window."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            ids, starts, stops, digests, again = [], [], [], [], []
-            for doc, text in zip(batch["id"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist()):
-                ends = cuts(text or b"", words_per_chunk)
-                begins = [0, *ends][: len(ends)]
-                ids += [doc] * len(ends)
-                starts += begins
-                stops += ends
-                own = [xxhash.xxh3_128_digest(text[a:b].strip()) for a, b in zip(begins, ends)]
-                first = {digest: place for place, digest in reversed(list(enumerate(own)))}
-                digests += own
-                again += [first[digest] < place for place, digest in enumerate(own)]
+            texts = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
+            owner, _, marks, places = window_marks(texts, least_words)
+            chosen = np.diff(places, prepend=-1) != 0
+            yield pa.record_batch({"key": batch["key"].take(pa.array(owner[chosen])), "mark": marks[chosen]})
+
+    return docs.mapInArrow(work, "key long, mark long")
+
+
+def _windows(docs: DataFrame, least_words: int) -> DataFrame:
+    """(id, key, place, digest) of the windows of ``docs`` (id, key, text, marks) that have one of the marks.
+
+    ``place`` is the number of the window's first word. White space doesn't count for the digest.
+    """
+
+    def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", 1 << 20):
+            texts = batch["text"].cast(pa.binary()).to_pylist()
+            owner, first, marks, _ = window_marks(texts, least_words)
+            # A mark that one text shares is shared wherever it is found.
+            chosen = np.isin(marks, batch["marks"].flatten().to_numpy())
+            owner, first = owner[chosen], first[chosen]
+            words = [text.split() for text in texts]
+            before = np.cumsum([0, *map(len, words)])
+            plain = b" ".join(word for text in words for word in text)
+            starts = np.cumsum([0, *(len(word) + 1 for text in words for word in text)])
+            spans = zip(starts[first].tolist(), (starts[first + least_words] - 1).tolist())
+            rows = pa.array(owner)
             yield pa.record_batch({
-                "id": pa.array(ids, pa.int64()), "start": pa.array(starts, pa.int32()),
-                "stop": pa.array(stops, pa.int32()), "digest": pa.array(digests, pa.binary()),
-                "again": pa.array(again, pa.bool_()),
+                "id": batch["id"].take(rows), "key": batch["key"].take(rows),
+                "place": (first - before[owner]).astype(np.int32),
+                "digest": pa.array([xxhash.xxh3_128_digest(plain[a:b]) for a, b in spans], pa.binary()),
             })
 
-    return docs.mapInArrow(work, "id long, start int, stop int, digest binary, again boolean")
+    return docs.mapInArrow(work, "id long, key long, place int, digest binary")
 
 
-def _runs(spans: list[dict], text: bytes, least_words: int) -> list[tuple[int, int]]:
-    """Neighbouring repeated chunks as one passage each, if it has enough words."""
+def _runs(places: list[int], data: bytes, least_words: int) -> list[tuple[int, int]]:
+    """The repeated windows as passages in bytes, each with the white space after it."""
+    if not places:
+        return []
+    starts = [*word_places(data)[0].tolist(), len(data)]
+    starts[0] = 0
     runs: list[list[int]] = []
-    for start, stop in sorted((s["start"], s["stop"]) for s in spans):
-        if runs and start <= runs[-1][1]:
-            runs[-1][1] = max(runs[-1][1], stop)
+    for place in sorted(places):
+        if runs and place <= runs[-1][1]:
+            runs[-1][1] = place + least_words
         else:
-            runs.append([start, stop])
-    return [(a, b) for a, b in runs if len(text[a:b].split()) >= least_words]
+            runs.append([place, place + least_words])
+    return [(starts[a], starts[b]) for a, b in runs]
 
 
 def without_repeats(
-    docs: DataFrame, words_per_chunk: int = 6, least_words: int = 20, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, least_words: int = 20, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """``docs`` with repeated passages cut out of the text, and what was cut in ``removed``.
 
-    ``removed`` lists (start, length) in characters of the old text. Of equal chunks, the one in the
-    smallest id, then furthest to the front, stays; so every chunk stays somewhere. Neighbouring repeated
-    chunks are cut out if together they have ``least_words`` words, which leaves common phrases alone. A
-    document that repeats others entirely keeps its row, with an empty text. A null text stays null. Rows
-    that repeat an id count as one document. All other columns are returned as they are.
+    ``removed`` lists (start, length) in characters of the old text. A passage is cut out, from its first to
+    its last word, if each ``least_words`` consecutive words of it also stand in a text with a smaller id, or
+    further to the front in the same text without overlapping. So the first copy of everything stays, and
+    shorter phrases are left alone. White space may differ between copies. A document that repeats others
+    entirely keeps its row, with an empty text. A null text stays null. A null id counts as the smallest.
+    Rows that repeat both id and text count as one document. All other columns are returned as they are.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    cut = chunks(texts, words_per_chunk)
+    key = lambda: F.xxhash64(F.col(id_col).cast("long"), F.col(text_col).cast("string"))
+    texts = docs.select(
+        F.col(id_col).cast("long").alias("id"), key().alias("key"), F.col(text_col).cast("string").alias("text")
+    )
+    marks = _marks(texts.select("key", "text"), least_words)
+    twice = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
+    shared = marks.join(twice, "mark").groupBy("key").agg(F.collect_set("mark").alias("marks"))
+    windows = materialize(_windows(texts.join(shared, "key"), least_words), "repeated-windows")
     first = (
-        cut.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-        .where("copies > 1").select("digest", "first_id")
+        windows.groupBy("digest").agg(F.min(F.struct("id", "key", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
+        .where("n > 1").select("digest", "first")
     )
     repeated = materialize(
-        cut.join(first, "digest").where("again or id <> first_id").groupBy("id")
-        .agg(F.collect_set(F.struct("start", "stop")).alias("repeated")),
-        "repeated-chunks",
+        windows.join(first, "digest").where(f"key <> first.key or place >= first.place + {int(least_words)}")
+        .groupBy("key").agg(F.collect_set("place").alias("repeated")),
+        "repeated-places",
     )
-    marked = docs.join(repeated.withColumnRenamed("id", "_of"), F.col(id_col) == F.col("_of"), "left").drop("_of")
+    marked = docs.join(repeated.withColumnRenamed("key", "_of"), key() == F.col("_of"), "left").drop("_of")
     target = docs.withColumn("removed", F.expr("cast(null as array<struct<start:int,length:int>>)")).schema
     at = docs.columns.index(text_col)
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text_col):
             texts, removed = batch[text_col].to_pylist(), []
-            for row, spans in enumerate(batch["repeated"].to_pylist()):
+            for row, places in enumerate(batch["repeated"].to_pylist()):
                 data = (texts[row] or "").encode()
-                runs = _runs(spans or [], data, least_words)
+                runs = _runs(places or [], data, least_words)
                 removed.append([
                     {"start": len(data[:a].decode()), "length": len(data[a:b].decode())} for a, b in runs
                 ])

@@ -92,8 +92,34 @@ def test_repeated_passages_stay_once(spark):
         assert (row.text or "") == kept + text[at:]
         if number < 60:
             assert number % 3 or not row.removed  # the first text with a passage keeps it
-            caught += bool(row.removed) and passages[number // 3] not in row.text
+            cut = [text[c.start :][: c.length].strip() for c in row.removed]
+            caught += cut == [passages[number // 3]]
         elif number < 80:
             assert not row.removed
-    assert caught >= 38  # of 40; cuts fall by chance, so a passage may hold too few chunks
+    assert caught == 40
     assert rows[80].text is None and rows[83].text == "" and rows[85].text == "same few words"
+
+
+def test_cuts_are_the_windows_that_stand_earlier(spark):
+    rng = random.Random(6)
+    some = lambda n: rng.choices([f"w{i}" for i in range(3000)], k=n)
+    texts = [["ha"] * 70, some(30) + ["ha"] * 45 + some(5), some(19), some(400)]
+    for size in [*range(15, 35)] * 3:  # parts of earlier texts, of about the least length
+        source = rng.choice(texts)
+        start = rng.randrange(max(1, len(source) - size))
+        texts.append(some(rng.randrange(30)) + source[start : start + size] + some(rng.randrange(30)))
+    texts.append(texts[3][:50] + some(3) + texts[3][:50])
+    joined = [rng.choice([" ", "\n", "  "]).join(text) for text in texts]
+    ids = [None, *range(1, len(texts))]
+    ids[5] = ids[4]  # two texts under one id
+    docs = spark.createDataFrame(list(zip(ids, joined)), "doc_id long, text string")
+    keyed = {row.whole: row for row in chunk_dedup.without_repeats(docs.withColumn("whole", docs.text)).collect()}
+    first = {}
+    for number, text in enumerate(texts):
+        covered = set()
+        for place in range(len(text) - 19):
+            source, at = first.setdefault(tuple(text[place : place + 20]), (number, place))
+            if source < number or place >= at + 20:
+                covered |= set(range(place, place + 20))
+        if number not in (4, 5):  # which of the two comes first is open
+            assert keyed[joined[number]].text.split() == [w for i, w in enumerate(text) if i not in covered]
