@@ -1,11 +1,14 @@
-"""Licence notices in texts, found by how well a notice helps to compress them.
+"""Licence notices in texts, found by word alignment and ranked by how well a notice helps to compress them.
 
-Words around a cue such as "licensed" are compressed once plainly and once with each known notice as raw
-dictionary. The notices that save most are then compared word by word, and the exact differences decide.
+Known notices are aligned with the words around a cue such as "licensed"; those that fit but for a few words,
+none of which tells licences apart, stay. The words are then compressed once plainly and once with each of these
+notices as raw dictionary, and the notice that saves most is reported with its differences.
 """
 
 from __future__ import annotations
 
+import functools
+import math
 import re
 from collections.abc import Iterable, Iterator, Mapping
 from difflib import SequenceMatcher
@@ -19,26 +22,50 @@ from pyspark.sql import functions as F
 from procurelake.llm.arrow_text import slices
 
 # Notices by which texts and files are put under a licence.
-NOTICES: Mapping[str, str] = {
-    "Apache": "Licensed under the Apache License, Version 2.0",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-    "that the following conditions are met",
-    "CC BY": "Licensed under CC BY 4.0",
-    "CC BY-NC": "Licensed under CC BY-NC 4.0",
-    "CC BY-SA": "Licensed under CC BY-SA 4.0",
-    "GPL": "This work is licensed under the GNU General Public License, version 3",
-    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-    "hereby granted",
-    "MIT": "Released under the MIT License",
-    "MIT grant": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-    "associated documentation files",
-    "MPL": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+NOTICES: Mapping[str, tuple[str, ...]] = {
+    "AGPL": ("under the terms of the GNU Affero General Public License", "licensed under the GNU Affero General Public "
+             "License", "licensed under the AGPL", "SPDX-License-Identifier: AGPL-3.0"),
+    "Apache": ("Licensed under the Apache License, Version 2.0", "licensed under Apache 2.0",
+               "SPDX-License-Identifier: Apache-2.0"),
+    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+            "that the following conditions are met", "licensed under the BSD License", "SPDX-License-Identifier: BSD"),
+    "BSL": ("Distributed under the Boost Software License, Version 1.0", "SPDX-License-Identifier: BSL-1.0"),
+    "CC BY": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
+    "CC BY-NC": ("Licensed under CC BY-NC 4.0",
+                 "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    "CC BY-NC-ND": ("Licensed under CC BY-NC-ND 4.0",
+                    "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+    "CC BY-NC-SA": ("Licensed under CC BY-NC-SA 4.0",
+                    "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"),
+    "CC BY-ND": ("Licensed under CC BY-ND 4.0",
+                 "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+    "CC BY-SA": ("Licensed under CC BY-SA 4.0",
+                 "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+    "CC0": ("Licensed under CC0 1.0", "released under the CC0 1.0 Universal License", "SPDX-License-Identifier: CC0-1.0"),
+    "EPL": ("under the terms of the Eclipse Public License 2.0", "SPDX-License-Identifier: EPL-2.0"),
+    "GPL": ("This work is licensed under the GNU General Public License, version 3", "under the terms of the GNU General "
+            "Public License", "licensed under the GNU General Public License", "licensed under the GPL",
+            "SPDX-License-Identifier: GPL-3.0"),
+    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+            "hereby granted", "licensed under the ISC License", "SPDX-License-Identifier: ISC"),
+    "LGPL": ("under the terms of the GNU Lesser General Public License", "licensed under the GNU Lesser General Public "
+             "License", "licensed under the LGPL", "SPDX-License-Identifier: LGPL-3.0"),
+    "MIT": ("Released under the MIT License", "licensed under the MIT License", "licensed under MIT",
+            "SPDX-License-Identifier: MIT"),
+    "MIT grant": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
+                  "associated documentation files",),
+    "MPL": ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+            "licensed under the Mozilla Public License 2.0", "SPDX-License-Identifier: MPL-2.0"),
+    "Unlicense": ("released into the public domain under the Unlicense", "SPDX-License-Identifier: Unlicense"),
 }
-CUE = r"licen[cs]e|permission|redistribution"
-WORD = re.compile(r"\w+(?:[.-]\w+)*")
+CUE = r"(?:un)?licen[cs]e|permission|redistribution"
+WORD = re.compile(r"\w+(?:\.\w+)*")
 NUMBER = re.compile(r"v?\d[\d.]*")
-# Notices compared word by word for each cue, best compression first.
-RANKED = 3
+# Words that tell licences apart. A notice has all of its own and no others.
+NAMING = frozenset(
+    "affero agpl apache attribution boost bsd bsl cc cc0 commons eclipse epl general gpl isc lesser lgpl mit mozilla mpl "
+    "nc nd noncommercial noderivatives noderivs sa sharealike unlicense".split()
+)
 
 
 def _size(block: bytes, notice: bytes = b"") -> int:
@@ -46,59 +73,102 @@ def _size(block: bytes, notice: bytes = b"") -> int:
     return len(zstandard.ZstdCompressor(dict_data=kept, write_content_size=False, write_dict_id=False).compress(block))
 
 
-def wording_differences(notice: list[str], block: list[str]) -> tuple[int, int, list[str]] | None:
-    """Where ``block`` has the notice (first word, word after the last), and how its wording differs.
-
-    Only version numbers may differ; None if another word is missing, added or changed.
+def _plain(words: list[str]) -> list[str]:
+    """Words as they are compared: any number is like another, and so are two names of the Lesser GPL."""
+    return [
+        "0" if NUMBER.fullmatch(word) else "lesser" if (word, after) == ("library", "general")
+        else word.replace("licence", "license")
+        for word, after in zip(words, [*words[1:], ""])
+    ]
+
+
+def _reach(want: list[str], have: list[str]) -> tuple[float, int]:
+    """How many words differ between ``want`` and the best beginning of ``have``, and that beginning's length."""
+    price = lambda word: math.inf if word in NAMING else 1
+    have = have[: len(want) + len(want) // 2 + 2]
+    costs, whole = [0.0], [True] * (len(have) + 1)
+    for word in have:
+        costs.append(costs[-1] + price(word))
+    for word in want:
+        above, costs = costs, [costs[0] + price(word)]
+        whole = [False]
+        for at, other in enumerate(have):
+            same = above[at] if word == other else above[at] + max(price(word), price(other))
+            costs.append(min(same, above[at + 1] + price(word), costs[at] + price(other)))
+            whole.append(word == other and costs[-1] == same)
+    # A notice that breaks off before a naming word is another licence's.
+    ends = [(cost, at) for at, cost in enumerate(costs) if whole[at] or at == len(have) or have[at] not in NAMING]
+    return min(ends, default=(math.inf, 0))
+
+
+def find_notice(notice: list[str], words: list[str], at: int) -> tuple[int, int] | None:
+    """Where the notice stands around the cue word ``at`` (first word, word after the last), if it does.
+
+    Both are plain words. Up to a third of the notice's words may be missing, added or changed, but none that
+    tells licences apart.
     """
-    plain = lambda words: ["0" if NUMBER.fullmatch(w) else w for w in words]
-    want, have = plain(notice), plain(block)
-    for start in (i for i, word in enumerate(have) if word == want[0]):
-        if have[start : start + len(want)] == want:
-            found = block[start : start + len(want)]
-            changes = [
-                f"{' '.join(notice[a:b])} -> {' '.join(found[c:d])}"
-                for kind, a, b, c, d in SequenceMatcher(None, notice, found, False).get_opcodes() if kind != "equal"
-            ]
-            return start, start + len(want), changes
-    return None
+    reach = 2 * len(notice) + 2
+    if not NAMING.intersection(notice) <= set(words[max(0, at - reach) : at + reach]):
+        return None
+    best = (math.inf, 0, 0)
+    for cue in (i for i, word in enumerate(notice) if word == words[at] and re.match(CUE, word)):
+        left, before = _reach(notice[:cue][::-1], words[max(0, at - reach) : at][::-1])
+        right, after = _reach(notice[cue + 1 :], words[at + 1 : at + 1 + reach])
+        best = min(best, (left + right, at - before, at + 1 + after))
+    return best[1:] if 3 * best[0] <= len(notice) else None
+
+
+def _differences(notice: list[str], found: list[str]) -> list[str]:
+    return [
+        f"{' '.join(notice[a:b])} -> {' '.join(found[c:d])}".strip()
+        for kind, a, b, c, d in SequenceMatcher(None, notice, found, False).get_opcodes() if kind != "equal"
+    ]
 
 
-def scan_text(text: str, notices: Mapping[str, str] = NOTICES) -> list[dict]:
+def scan_text(text: str, notices: Mapping[str, tuple[str, ...]] = NOTICES) -> list[dict]:
     """Every notice in one text: its licence, place in characters, saving and wording differences."""
-    known = {name: (notice.lower().encode(), WORD.findall(notice.lower())) for name, notice in notices.items()}
+    known = _known(tuple((name, wording.lower()) for name, wordings in notices.items() for wording in wordings))
     words = list(WORD.finditer(text))
     lower = [w[0].lower() for w in words]
-    found: dict[int, dict] = {}
-    for at in (i for i, word in enumerate(lower) if re.match(CUE, word)):
+    plain = _plain(lower)
+    found, done = [], 0
+    for at in (i for i, word in enumerate(plain) if re.match(CUE, word)):
+        if at < done:
+            continue  # the cue word belongs to the notice before
         ranked = []
-        for name, (notice, wording) in known.items():
-            first, last = max(0, at - len(wording)), min(len(words), at + len(wording)) - 1
-            block = text[words[first].start() : words[last].end()].lower().encode()
-            ranked.append((1 - _size(block, notice) / _size(block), name, first, last + 1))
-        for saving, name, first, last in sorted(ranked, reverse=True)[:RANKED]:
-            if match := wording_differences(known[name][1], lower[first:last]):
-                start, stop, changes = match
-                begin, end = words[first + start].start(), words[first + stop - 1].end()
-                found.setdefault(begin, {
-                    "license": name, "start": begin, "length": end - begin, "saving": saving, "differences": changes,
-                })
-                break
-    return list(found.values())
+        for name, notice, wording, compared in known:
+            if place := find_notice(compared, plain, at):
+                first, last = max(0, at - len(wording)), min(len(words), at + len(wording)) - 1
+                block = text[words[first].start() : words[last].end()].lower().encode()
+                ranked.append((1 - _size(block, notice) / _size(block), name, max(place[0], done), place[1], wording))
+        if ranked:
+            saving, name, start, done, wording = max(ranked)
+            begin, end = words[start].start(), words[done - 1].end()
+            found.append({
+                "license": name, "start": begin, "length": end - begin, "saving": saving,
+                "differences": _differences(wording, lower[start:done]),
+            })
+    return found
+
+
+@functools.cache
+def _known(notices: tuple[tuple[str, str], ...]) -> list[tuple[str, bytes, list[str], list[str]]]:
+    return [(name, text.encode(), WORD.findall(text), _plain(WORD.findall(text))) for name, text in notices]
 
 
 def scan_licenses(
-    docs: DataFrame, notices: Mapping[str, str] = NOTICES, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTICES, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """A row for each notice in each text of ``docs``.
 
     (id, license, start, length, saving, differences): ``start`` and ``length`` in characters, ``saving`` the
-    part of the compressed size that the notice saves, ``differences`` the version numbers that differ from
-    the notice. Every notice must contain a cue word. Null and empty texts have no notices; rows that repeat
+    part of the compressed size that the notice saves, ``differences`` the words that are missing, added or
+    changed ("notice -> text"). Every notice must contain a cue word, and a cue word in a text counts for one notice.
+    Null and empty texts have no notices; rows that repeat
     an id are scanned each; other columns are ignored.
     """
-    for name, notice in notices.items():
-        if not re.search(CUE, notice.lower()):
+    for name, wordings in notices.items():
+        if not all(re.search(CUE, wording.lower()) for wording in wordings):
             raise ValueError(f"the notice {name} has no word to look for")
     kind = docs.schema[id_col].dataType.simpleString()
 

@@ -104,6 +104,24 @@ def test_licence_notices_and_their_differences(spark):
     ]
     rows = license_scan.scan_licenses(table(spark, texts)).collect()
     assert sorted((r.doc_id, r.license, tuple(r.differences)) for r in rows) == [
-        (0, "Apache", ("2.0 -> 1.1",)), (1, "MIT", ()), (5, "MIT", ()), (5, "MIT", ()), (6, "CC BY-NC", ())
+        (0, "Apache", ("2.0 -> 1.1",)), (1, "MIT", ()), (5, "MIT", ()), (5, "MIT", ()), (6, "CC BY-NC", ()),
+        (7, "MIT", ("-> new",)),
     ]
     assert texts[0][rows[0].start :][: rows[0].length].endswith("1.1")
+
+
+@pytest.mark.parametrize("text, licenses", [
+    ("This project is licensed under the MIT License", ["MIT"]),
+    ("modify it under the terms of the GNU General Public License as published by the Foundation", ["GPL"]),
+    ("under the terms of the GNU Lesser General Public License", ["LGPL"]),
+    ("under the terms of the GNU Library General Public License", ["LGPL"]),
+    ("This library is licensed under the GNU Affero General Public License v3", ["AGPL"]),
+    ("Licensed under CC BY-NC-SA 4.0", ["CC BY-NC-SA"]),
+    ("licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", ["CC BY-SA"]),
+    ("Licensed under CC0", ["CC0"]),
+    ("licensed under the Foo License; a public licence, general permission is needed", []),
+    ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", ["Apache", "MIT"]),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL"]),
+])
+def test_licences_of_common_notices(text, licenses):
+    assert [notice["license"] for notice in license_scan.scan_text(text)] == licenses
