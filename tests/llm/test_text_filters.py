@@ -119,6 +119,7 @@ def test_licence_notices_and_their_differences(spark):
     ("Licensed under CC BY-NC-SA 4.0", ["CC BY-NC-SA"]),
     ("licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", ["CC BY-SA"]),
     ("Licensed under CC0", ["CC0"]),
+    ("Licensed under CC BY 4.0. Licensed under CC BY 4.0.", ["CC BY"] * 2),
     ("licensed under the Foo License; a public licence, general permission is needed", []),
     ("Licensed under the Apache License, Version 2.0. Released under the MIT License.", ["Apache", "MIT"]),
     ("// SPDX-License-Identifier: GPL-2.0-or-later", ["GPL"]),
