@@ -33,8 +33,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def reject_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
-    found = decontamination.contamination(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(found.where(F.size("hits") > 0).select("doc_id"), "doc_id", "left_anti")
+    return without_benchmark_passages(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose own text holds a passage of ``benchmark``, whatever their ids."""
+    keyed = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    found = decontamination.contamination(keyed, benchmark, id_col="_row")
+    return keyed.join(found.where(F.size("hits") > 0).select("_row"), "_row", "left_anti").drop("_row")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

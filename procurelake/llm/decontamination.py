@@ -102,10 +102,13 @@ def contamination(
     ``hits`` lists the (start, length) windows of the text that also stand in a benchmark item, by word
     position; ``items`` lists the ids of those items. A window is ``span`` consecutive words of an item,
     or the whole of a shorter item. Null and wordless texts have no windows, and an empty benchmark
-    leaves both lists empty. An item without an id marks words but is not listed. Rows that repeat an id
-    share their hits. Other columns are ignored.
+    leaves both lists empty. An item without an id marks words but is not listed. Every row
+    has the hits of its own text, also if its id is null or repeated. Other columns are ignored.
     """
-    raw = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    # The id alone may be null or repeated; rows that share id and text share their hits anyway.
+    raw = docs.select(
+        F.col(id_col).alias("own_id"), F.xxhash64(id_col, text_col).alias("id"), F.col(text_col).alias("text")
+    )
     texts = raw.select("id", words(F.col("text")).alias("words"))
     items = benchmark.select(F.col(item_col).alias("id"), words(F.col(item_text_col)).alias("words"))
     passages = materialize(_passages(items.where(F.size("words") > 0), span), "benchmark-passages")
@@ -141,10 +144,10 @@ def contamination(
         .agg(F.collect_set("hit").alias("hits"), F.collect_set("item").alias("items"))
     )
     return (
-        texts.select("id", F.size("words").cast("long").alias("n_words"))
+        raw.select("own_id", "id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
         .join(confirmed, "id", "left")
         .select(
-            F.col("id").alias(id_col),
+            F.col("own_id").alias(id_col),
             "n_words",
             F.coalesce("hits", F.array().cast("array<struct<start:int,length:int>>")).alias("hits"),
             F.coalesce("items", F.array().cast(passages.schema["item"].dataType.simpleString().join(["array<", ">"])))

@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from procurelake.llm import decontamination, license_scan, quality_model, quality_rules
 
 SCHEMA = "doc_id long, text string, words string, id int, length int"
@@ -82,6 +83,19 @@ def test_benchmark_hits_match_comparing_every_window(spark, short):
         assert (row.n_words, row.n_hit, set(row["items"])) == (len(words), len(covered), hit)
 
 
+def test_benchmark_hits_of_rows_without_an_id_of_their_own(spark):
+    passage = " ".join(f"w{i}" for i in range(12))
+    rows = [(None, f"so {passage}"), (None, "clean"), (1, passage), (1, "clean too"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(5, passage)], "item_id long, text string")
+    found = decontamination.contamination(docs, benchmark).collect()
+    assert sorted((row.doc_id or 0, row.n_words, len(row.hits)) for row in found) == [
+        (0, 0, 0), (0, 1, 0), (0, 13, 3), (1, 2, 0), (1, 12, 3)
+    ]
+    left = corpus_pipeline.without_benchmark_passages(docs, benchmark)
+    assert sorted(row.text or "" for row in left.collect()) == ["", "clean", "clean too"]
+
+
 def test_quality_model_separates_unseen_texts(spark):
     rng = random.Random(5)
     plain = [" ".join(rng.choices(VOCABULARY[:30], k=60)) for _ in range(80)]
