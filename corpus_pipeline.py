@@ -20,9 +20,15 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies, the document with the smallest id."""
-    groups = simhash_dedup.near_duplicates(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id").distinct(), "doc_id", "left_semi")
+    """Of each group of near copies, the document with the smallest id.
+
+    Rows that repeat both id and text are one document, of which one row stays. Rows without an id all stay.
+    """
+    named = docs.where("doc_id is not null")
+    groups = simhash_dedup.near_duplicates(named)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    once = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return once.unionByName(docs.where("doc_id is null"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from procurelake.llm import chunk_dedup, components, simhash_dedup
 
 
@@ -123,3 +124,14 @@ def test_cuts_are_the_windows_that_stand_earlier(spark):
                 covered |= set(range(place, place + 20))
         if number not in (4, 5):  # which of the two comes first is open
             assert keyed[joined[number]].text.split() == [w for i, w in enumerate(text) if i not in covered]
+
+
+def test_near_copies_without_an_id_and_rows_delivered_twice(spark):
+    rng = random.Random(8)
+    one, other = (" ".join(rng.choices([f"word{i}" for i in range(500)], k=80)) for _ in range(2))
+    rows = [(None, one), (None, one), (1, one), (1, one), (2, one), (3, other), (3, other), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_near_copies(spark, docs, "")
+    assert sorted((row.doc_id or 0, row.text or "") for row in left.collect()) == [
+        (0, one), (0, one), (1, one), (3, other), (4, "")
+    ]
