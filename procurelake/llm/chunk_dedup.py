@@ -8,6 +8,7 @@ their words. Every window that stands further to the front as well is a copy; th
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -42,19 +43,32 @@ def word_places(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
-def window_marks(texts: list[bytes], least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The windows of ``least_words`` words in ``texts``: number of the text, first word, mark, place of the mark.
+class Marked(NamedTuple):
+    """Windows of words and their marks, in texts whose words are numbered on from text to text."""
 
-    Words are numbered on from text to text.
-    """
+    first: np.ndarray  # first word of each window
+    at: np.ndarray  # which mark each window has
+    owner: np.ndarray  # the text that each mark is in
+    place: np.ndarray  # first word of each marked sequence
+    mark: np.ndarray
+    following: np.ndarray  # hash of the words from each mark to the end of the next one in the text, or 0
+    width: int  # words in a marked sequence
+
+
+def window_marks(texts: list[bytes], least_words: int) -> Marked:
+    """The windows of ``least_words`` words in ``texts``, with their marks."""
     data = b" ".join(texts)
     starts, ends = word_places(data)
     if len(starts) < least_words:
-        return tuple(np.empty(0, np.int64) for _ in range(4))
+        return Marked(*(np.empty(0, np.int64) for _ in range(6)), 1)
     rolled = np.concatenate([np.zeros(1, np.uint32), gear_hashes(np.frombuffer(data, np.uint8))])
     sizes = (ends - starts).astype(np.uint32)
     before = np.where(sizes < WINDOW, rolled[starts] << np.minimum(sizes, WINDOW - 1), 0)
     grams = (rolled[ends] - before.astype(np.uint32)).astype(np.uint64)
+    for long in np.flatnonzero(sizes >= WINDOW):
+        grams[long] = xxhash.xxh32_intdigest(data[starts[long] : ends[long]])
+    powers = np.cumprod(np.full(len(grams), MIX, np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(grams * powers)])
     width = 1
     while 4 * width <= least_words:
         grams = grams[:-width] * np.uint64(pow(MIX, width, 2**64)) + grams[width:]
@@ -71,62 +85,97 @@ def window_marks(texts: list[bytes], least_words: int) -> tuple[np.ndarray, np.n
     owner = np.searchsorted(np.cumsum([len(text) + 1 for text in texts]), starts, "right")
     first = np.flatnonzero(owner[: len(order)] == owner[least_words - 1 :])
     places = first + (((order[first] & PLACE).astype(np.int64) - first) & int(PLACE))
-    return owner[first], first, grams[places].view(np.int64), places
+    new = np.diff(places, prepend=-1) != 0
+    place, owner = places[new], owner[first][new]
+    following = np.zeros(len(place), np.uint64)
+    back = np.cumprod(np.full(len(starts), pow(MIX, -1, 2**64), np.uint64))
+    following[:-1] = (sums[place[1:] + width] - sums[place[:-1]]) * back[place[:-1]]
+    following[:-1][owner[1:] != owner[:-1]] = 0
+    return Marked(first, np.cumsum(new) - 1, owner, place, grams[place].view(np.int64), following.view(np.int64), width)
 
 
 def _marks(docs: DataFrame, least_words: int) -> DataFrame:
-    """(key, mark) for each place in ``docs`` (key, text) that is the mark of a window."""
+    """(key, mark, following) for each place in ``docs`` (key, text) that is the mark of a window."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
-            texts = batch["text"].cast(pa.binary()).fill_null(b"").to_pylist()
-            owner, _, marks, places = window_marks(texts, least_words)
-            chosen = np.diff(places, prepend=-1) != 0
-            yield pa.record_batch({"key": batch["key"].take(pa.array(owner[chosen])), "mark": marks[chosen]})
+            found = window_marks(batch["text"].cast(pa.binary()).fill_null(b"").to_pylist(), least_words)
+            yield pa.record_batch({
+                "key": batch["key"].take(pa.array(found.owner)), "mark": found.mark, "following": found.following,
+            })
+
+    return docs.mapInArrow(work, "key long, mark long, following long")
 
-    return docs.mapInArrow(work, "key long, mark long")
+
+def _spans(found: Marked, shared: pa.StructArray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, first word, windows) of what is to be compared: single windows, and chains of them.
+
+    Two neighbouring marks are linked if the first is always followed by the same words up to the second, and
+    both occur equally often. Then neither occurs without the other, so all windows between linked marks have
+    their copies in the same places, and are compared as one.
+    """
+    known, which = np.unique(shared.field("mark").to_numpy(), return_index=True)
+    if not len(known) or not len(found.place):
+        return tuple(np.empty(0, np.int64) for _ in range(3))
+    # A mark that one text shares is shared wherever it is found.
+    near = np.minimum(np.searchsorted(known, found.mark), len(known) - 1)
+    held = known[near] == found.mark
+    times = np.where(held, shared.field("n").to_numpy()[which][near], 0)
+    steady = held & shared.field("steady").to_numpy(zero_copy_only=False)[which][near]
+    linked = steady[:-1] & (times[:-1] == times[1:]) & (found.owner[:-1] == found.owner[1:])
+    chain = np.cumsum(np.concatenate([[True], ~linked])) - 1
+    heads = np.flatnonzero(np.diff(chain, prepend=-1))
+    tails = np.append(heads[1:], len(chain)) - 1
+    begin, last = found.place[heads], found.place[tails] + found.width - least_words
+    whole = last >= begin
+    of = chain[found.at]
+    single = held[found.at] & ~((found.first >= begin[of]) & (found.first <= last[of]))
+    return (
+        np.concatenate([found.owner[heads][whole], found.owner[found.at][single]]),
+        np.concatenate([begin[whole], found.first[single]]),
+        np.concatenate([(last - begin + 1)[whole], np.ones(single.sum(), np.int64)]),
+    )
 
 
 def _windows(docs: DataFrame, least_words: int) -> DataFrame:
-    """(id, key, place, digest) of the windows of ``docs`` (id, key, text, marks) that have one of the marks.
+    """(id, key, place, windows, digest) of the windows of ``docs`` (id, key, text, marks) that have shared marks.
 
-    ``place`` is the number of the window's first word. White space doesn't count for the digest.
+    ``place`` is the number of the first word, ``windows`` how many windows follow each other from there. White
+    space doesn't count for the digest.
     """
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
             texts = batch["text"].cast(pa.binary()).to_pylist()
-            owner, first, marks, _ = window_marks(texts, least_words)
-            # A mark that one text shares is shared wherever it is found.
-            chosen = np.isin(marks, batch["marks"].flatten().to_numpy())
-            owner, first = owner[chosen], first[chosen]
+            owner, first, windows = _spans(window_marks(texts, least_words), batch["marks"].flatten(), least_words)
             words = [text.split() for text in texts]
             before = np.cumsum([0, *map(len, words)])
             plain = b" ".join(word for text in words for word in text)
             starts = np.cumsum([0, *(len(word) + 1 for text in words for word in text)])
-            spans = zip(starts[first].tolist(), (starts[first + least_words] - 1).tolist())
+            spans = zip(starts[first].tolist(), (starts[first + windows + least_words - 1] - 1).tolist())
             rows = pa.array(owner)
             yield pa.record_batch({
                 "id": batch["id"].take(rows), "key": batch["key"].take(rows),
-                "place": (first - before[owner]).astype(np.int32),
+                "place": (first - before[owner]).astype(np.int32), "windows": windows.astype(np.int32),
                 "digest": pa.array([xxhash.xxh3_128_digest(plain[a:b]) for a, b in spans], pa.binary()),
             })
 
-    return docs.mapInArrow(work, "id long, key long, place int, digest binary")
+    return docs.mapInArrow(work, "id long, key long, place int, windows int, digest binary")
 
 
-def _runs(places: list[int], data: bytes, least_words: int) -> list[tuple[int, int]]:
+def _runs(places: list[dict], data: bytes, least_words: int) -> list[tuple[int, int]]:
     """The repeated windows as passages in bytes, each with the white space after it."""
     if not places:
         return []
     starts = [*word_places(data)[0].tolist(), len(data)]
     starts[0] = 0
     runs: list[list[int]] = []
-    for place in sorted(places):
+    for place, windows in sorted((p["place"], p["windows"]) for p in places):
+        stop = place + windows - 1 + least_words
         if runs and place <= runs[-1][1]:
-            runs[-1][1] = place + least_words
+            runs[-1][1] = max(runs[-1][1], stop)
         else:
-            runs.append([place, place + least_words])
+            runs.append([place, stop])
     return [(starts[a], starts[b]) for a, b in runs]
 
 
@@ -147,8 +196,15 @@ def without_repeats(
         F.col(id_col).cast("long").alias("id"), key().alias("key"), F.col(text_col).cast("string").alias("text")
     )
     marks = _marks(texts.select("key", "text"), least_words)
-    twice = marks.groupBy("mark").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("mark")
-    shared = marks.join(twice, "mark").groupBy("key").agg(F.collect_set("mark").alias("marks"))
+    twice = (
+        marks.groupBy("mark")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("following").alias("least"), F.max("following").alias("most"))
+        .where("n > 1").select("mark", "n", F.expr("least = most and least <> 0").alias("steady"))
+    )
+    shared = (
+        marks.select("key", "mark").join(twice, "mark")
+        .groupBy("key").agg(F.collect_set(F.struct("mark", "n", "steady")).alias("marks"))
+    )
     windows = materialize(_windows(texts.join(shared, "key"), least_words), "repeated-windows")
     first = (
         windows.groupBy("digest").agg(F.min(F.struct("id", "key", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
@@ -156,7 +212,7 @@ def without_repeats(
     )
     repeated = materialize(
         windows.join(first, "digest").where(f"key <> first.key or place >= first.place + {int(least_words)}")
-        .groupBy("key").agg(F.collect_set("place").alias("repeated")),
+        .groupBy("key").agg(F.collect_set(F.struct("place", "windows")).alias("repeated")),
         "repeated-places",
     )
     marked = docs.join(repeated.withColumnRenamed("key", "_of"), key() == F.col("_of"), "left").drop("_of")

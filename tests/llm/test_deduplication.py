@@ -110,11 +110,16 @@ def test_cuts_are_the_windows_that_stand_earlier(spark):
         start = rng.randrange(max(1, len(source) - size))
         texts.append(some(rng.randrange(30)) + source[start : start + size] + some(rng.randrange(30)))
     texts.append(texts[3][:50] + some(3) + texts[3][:50])
+    long = some(500)
+    for changed in range(12):  # copies, some of them with changed words
+        texts.append(list(long))
+        for place in rng.sample(range(500), changed // 3 * 5):
+            texts[-1][place] = "new"
     joined = [rng.choice([" ", "\n", "  "]).join(text) for text in texts]
     ids = [None, *range(1, len(texts))]
     ids[5] = ids[4]  # two texts under one id
-    docs = spark.createDataFrame(list(zip(ids, joined)), "doc_id long, text string")
-    keyed = {row.whole: row for row in chunk_dedup.without_repeats(docs.withColumn("whole", docs.text)).collect()}
+    docs = spark.createDataFrame(list(zip(ids, joined, range(len(ids)))), "doc_id long, text string, number int")
+    rows = {row.number: row for row in chunk_dedup.without_repeats(docs).collect()}
     first = {}
     for number, text in enumerate(texts):
         covered = set()
@@ -123,7 +128,7 @@ def test_cuts_are_the_windows_that_stand_earlier(spark):
             if source < number or place >= at + 20:
                 covered |= set(range(place, place + 20))
         if number not in (4, 5):  # which of the two comes first is open
-            assert keyed[joined[number]].text.split() == [w for i, w in enumerate(text) if i not in covered]
+            assert rows[number].text.split() == [w for i, w in enumerate(text) if i not in covered]
 
 
 def test_near_copies_without_an_id_and_rows_delivered_twice(spark):
