@@ -18,6 +18,7 @@ from procurelake.llm import (
     license_scan,
     quality_model,
     quality_rules,
+    run_detection,
     simhash_dedup,
     token_lengths,
     warc_store,
@@ -158,3 +159,19 @@ def token_budget(spark: SparkSession, folder: str) -> DataFrame:
     """What every context limit means for the corpus: documents cut, tokens kept, share that fits."""
     ranks = tokenizer_file(BYTE_RANKS).read_bytes()
     return token_lengths.length_histogram(token_lengths.token_lengths(_table(spark, folder, "documents"), ranks))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """What repeats periodically within each document: the run with most periods, and digests of all runs and of the rest."""
+    found = run_detection.find_runs(docs)
+    more = lambda run, best: run["length"] * best["period"] > best["length"] * run["period"]
+    best = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(more(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n")))
+    return found.withColumn("best", best).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[F.col(f"best.{part}").alias(part) for part in ("start", "length", "period")],
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
