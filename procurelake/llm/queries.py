@@ -16,6 +16,7 @@ from procurelake.llm import (
     chunk_dedup,
     decontamination,
     license_scan,
+    ngram_join,
     quality_model,
     quality_rules,
     run_detection,
@@ -155,6 +156,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def similar_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """How many distinct word sequences each document has, and the group of documents that share most of them."""
+    return ngram_join.similar_documents(_table(spark, folder, "documents"))
+
+
 def token_budget(spark: SparkSession, folder: str) -> DataFrame:
     """What every context limit means for the corpus: documents cut, tokens kept, share that fits."""
     ranks = tokenizer_file(BYTE_RANKS).read_bytes()
