@@ -86,9 +86,16 @@ def _simple_case(c: Column, fold: Callable[[Column], Column]) -> Column:
     return F.when(c.rlike(r"[^\x00-\x7F]"), F.array_join(F.transform(F.split(c, ""), one), "")).otherwise(fold(c))
 
 
+# Greek letters with an iota below: their full upper case is two letters, their simple one a single letter.
+IOTA_BELOW = {chr(row + n): chr(row + 8 + n) for row in (0x1F80, 0x1F90, 0x1FA0) for n in range(8)} | {
+    "ᾳ": "ᾼ", "ῃ": "ῌ", "ῳ": "ῼ",
+}
+
+
 def upper_case(c: Column) -> Column:
     """Upper case by Unicode's simple mapping: 'Straße' gives 'STRAßE'."""
-    return _simple_case(c, F.upper)
+    plain = _simple_case(c, F.upper)
+    return F.translate(plain, "".join(IOTA_BELOW), "".join(IOTA_BELOW.values()))
 
 
 def lower_case(c: Column) -> Column:
@@ -104,7 +111,7 @@ def title_case(c: Column) -> Column:
     tokens = F.split(c, r"(?<=[^\p{L}\p{N}])|(?=[^\p{L}\p{N}])")
     cased = F.transform(
         tokens, lambda t: F.concat(
-            _simple_case(F.substring(t, 1, 1), F.upper), _simple_case(F.substring(t, 2, 1 << 30), F.lower)
+            upper_case(F.substring(t, 1, 1)), lower_case(F.substring(t, 2, 1 << 30))
         )
     )
     return F.array_join(cased, "")

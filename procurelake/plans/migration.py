@@ -43,6 +43,10 @@ STORE_SCHEMAS = {name: spec[0] for name, spec in BUSINESS_TABLES.items()} | {
     "held": HELD_LINE_SCHEMA,
 }
 SIDE_TABLES = ("quarantine", "held")
+# What a run did with the records that a stage read. Each record counts once.
+COUNTS = ("added", "updated", "quarantined", "left_out")
+# Manifest notes of the run that published a version start with this.
+RUN = "run:"
 
 
 def _sizes() -> dict:
@@ -96,12 +100,12 @@ def open_store(
                 parts[name] = [locations[name]]
             else:
                 parts[name] = [store.write_part(name, df, token)]
-        store.publish(parts, _counters(tables))
+        store.publish(parts, counters(tables))
     return store
 
 
-def _counters(tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Row counts and largest ids of the business tables, kept as manifest notes."""
+def counters(tables: dict[str, DataFrame]) -> dict[str, str]:
+    """Row counts and largest ids of the business tables: the notes that a version needs for a migration to follow."""
     notes = {}
     for name, (_, pk) in BUSINESS_TABLES.items():
         row = tables[name].agg(F.count(F.lit(1)), F.max(pk)).first()
@@ -183,12 +187,14 @@ class Migration:
             lines = lines.unionByName(extra_lines.select(*lines.columns)).distinct()
         # Headers and lines are independent: write both at once so their jobs share the executors.
         (headers, h), (lines, l) = _together(
-            lambda: self._materialize(typed_headers(header_rows(staging)), "headers", {"low": F.min("_seq")}),
-            lambda: self._materialize(lines, "lines", {"low": F.min("_seq")}),
+            lambda: self._materialize(typed_headers(header_rows(staging)), "headers", {"low": F.min("_seq"), "n": F.count("_seq")}),
+            lambda: self._materialize(lines, "lines", {"low": F.min("_seq"), "n": F.count("_seq")}),
         )
         if floor is None:
             floor = min([v for v in (h["low"], l["low"]) if v is not None], default=0)
         self.on_progress("records")
+        records = {"supplier": h["n"], "orders": h["n"], "lines": l["n"]}
+        done = {stage: dict.fromkeys(COUNTS, 0) for stage in STAGES}
 
         quarantine: list[DataFrame] = []
         failed: str | None = None
@@ -212,7 +218,9 @@ class Migration:
         else:
             loadable = groups if strict else groups.where(is_valid())
             nxt = M.supplier_upsert(loadable, tables["supplier"], bases["supplier"], floor)
-            loc, m = self.store.write_part_observed("supplier", nxt, token, _count_and_max("supplier_id"))
+            changes = {c: F.count(F.when(F.col("change") == c, 1)) for c in ("insert", "update")}
+            loc, m = self.store.write_part_observed("supplier", nxt, token, _count_and_max("supplier_id") | changes)
+            done["supplier"] |= {"added": m["insert"], "updated": m["update"], "quarantined": sizes["invalid"]}
             self.on_progress("supplier")
             supplier_next = self.store.read_parts("supplier", [loc])
             parts["supplier"] = [loc]
@@ -236,6 +244,7 @@ class Migration:
                 exception = _describe(first)
             else:
                 loadable = inserts if strict else inserts.where(is_valid())
+                done["orders"] |= {"added": sizes["rows"] - sizes["invalid"], "quarantined": sizes["invalid"]}
                 if sizes["rows"] > sizes["invalid"]:
                     loc, m = self.store.write_part_observed("orders", loadable, token, _count_and_max("order_id"))
                     parts["orders"].append(loc)
@@ -247,7 +256,12 @@ class Migration:
 
         # Lines and invoices ---------------------------------------------------------------
         if failed is None and last >= 2:
-            resolved = self._materialize(M.resolve_lines(lines, orders_next), "lines_resolved")
+            no_place = F.col("order_line_number").isNull() | F.col("order_id").isNull()
+            if hold_unresolved:
+                no_place = no_place & F.col("order_id").isNotNull()
+            resolved, placed = self._materialize(
+                M.resolve_lines(lines, orders_next), "lines_resolved", {"no_place": F.count(F.when(no_place, 1))}
+            )
             left_out = M.left_out_lines(resolved)
             if hold_unresolved:
                 unresolved = resolved.where(F.col("order_id").isNull()).select(*HELD_LINE_SCHEMA.fieldNames())
@@ -277,6 +291,7 @@ class Migration:
                         "invoice_line": F.max("invoice_line_id"),
                     },
                 )
+                done["lines"] |= {"added": m["lines"], "quarantined": placed["no_place"] + sizes["invalid"]}
                 added_rows = {"order_line": m["lines"], "invoice": m["invoices"], "invoice_line": m["invoices"]}
                 tops = {t: m[t] for t in ("order_line", "invoice", "invoice_line")}
                 pending = [
@@ -311,7 +326,11 @@ class Migration:
             q.write.mode("errorifexists").parquet(loc)
             parts["quarantine"].append(loc)
 
-        notes = dict(snap.notes) | dict(notes or {})
+        notes = {key: note for key, note in snap.notes.items() if not key.startswith(RUN)} | dict(notes or {})
+        notes[f"{RUN}id"] = token
+        for stage, count in done.items():
+            count["left_out"] = records[stage] - sum(count.values())
+            notes |= {f"{RUN}{stage}:{name}": str(n) for name, n in count.items()}
         for t in BUSINESS_TABLES:
             notes[f"rows:{t}"] = str(after[t])
             notes[f"max_id:{t}"] = str(bases[t])
@@ -337,3 +356,18 @@ def outcome_frame(spark: SparkSession, result: MigrationResult) -> DataFrame:
     """One row per business table: rows before and after the run, and its outcome."""
     rows = [(t, result.rows_before[t], result.rows_after[t], result.outcomes[t]) for t in BUSINESS_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, outcome string")
+
+
+def run_counts(store: WarehouseStore, label: str) -> DataFrame:
+    """(label, stage, added, updated, quarantined, left_out) of every run that was given a note ``label``.
+
+    The counts come from the store's manifests, where each run left them. A version that another job published on top
+    of a run repeats that run's notes; a run counts once.
+    """
+    note = lambda key: F.max(F.when(F.col("key") == key, F.col("note")))
+    stages = F.array(*[
+        F.struct(F.lit(stage).alias("stage"), *[note(f"{RUN}{stage}:{name}").cast("bigint").alias(name) for name in COUNTS])
+        for stage in STAGES
+    ])
+    by_version = store.notes().groupBy("version").agg(note(f"{RUN}id").alias("run"), note(RUN + label).alias(label), stages.alias("stages"))
+    return by_version.where(F.col(label).isNotNull()).dropDuplicates(["run"]).select(label, F.inline("stages"))

@@ -24,10 +24,13 @@ from procurelake.plans.migration import (
     MigrationResult,
     StopRequested,
     open_store,
+    RUN,
     outcome_frame,
+    run_counts,
 )
 from procurelake.schemas import BUSINESS_TABLES
-from procurelake.session import run_folder, shared_folder
+from procurelake.session import materialize, run_folder, shared_folder
+from procurelake.sources.extract import delivery_numbers
 from procurelake.sources.logs import append_error_log, read_error_log, read_migration_log
 from procurelake.sources.warehouse import WarehouseStore
 
@@ -53,10 +56,11 @@ class Workspace:
         until: str = "lines",
         on_progress: Callable[[str], None] | None = None,
         floor: int | None = None,
+        notes: dict[str, str] | None = None,
     ) -> MigrationResult:
         staging = self.inputs.extract_raw() if staging is None else staging
         scratch = f"{self.root}/scratch/{uuid.uuid4().hex}"
-        return Migration(self.spark, self.store, scratch, mode, on_progress).run(staging, until, floor=floor)
+        return Migration(self.spark, self.store, scratch, mode, on_progress).run(staging, until, floor=floor, notes=notes)
 
     @property
     def migration_log(self) -> str:
@@ -119,8 +123,6 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_at: str = "supplier
 
 def incremental_batch_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate staging up to each delivery in turn, each run continuing from the last."""
-    from procurelake.sources.extract import delivery_numbers
-
     ws = Workspace(spark, folder, "incremental_batch_migration")
     staging = ws.inputs.extract_raw()
     rows = []
@@ -135,6 +137,19 @@ def incremental_batch_migration(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def migration_run_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of the records that each run read, when deliveries are migrated one after another.
+
+    Every run reads all deliveries up to its own and sets invalid records aside. It leaves its counts with the version
+    that it publishes; the report reads them back and migrates nothing.
+    """
+    ws = Workspace(spark, folder, "migration_run_report")
+    staging = ws.inputs.extract_raw()
+    for batch in delivery_numbers(staging):
+        ws.migrate(staging.where(F.col("batch_no") <= batch), mode="quarantine", notes={f"{RUN}batch_no": str(batch)})
+    return run_counts(ws.store, "batch_no").withColumn("batch_no", F.col("batch_no").cast("int"))
+
+
 def withdraw_delivery(spark: SparkSession, folder: str, batch_no: int = 8) -> DataFrame:
     """Take one delivery back out of a loaded warehouse, as if it had never arrived.
 
@@ -150,6 +165,7 @@ def withdraw_delivery(spark: SparkSession, folder: str, batch_no: int = 8) -> Da
     without = Workspace(spark, folder, "without_delivery")
     floor = staging.where("order_ref <> ''").agg(F.min("_seq")).first()[0] or 0
     without.migrate(staging.where(F.col("batch_no") != batch_no), mode="quarantine", floor=floor)
+    _keep_supplier_ids(without.store, loaded["supplier"])
     state = without.store.latest()
     ws.store.publish(state.parts, state.notes)
     left = ws.store.tables()
@@ -159,6 +175,30 @@ def withdraw_delivery(spark: SparkSession, folder: str, batch_no: int = 8) -> Da
     )
 
 
+def _keep_supplier_ids(store: WarehouseStore, loaded: DataFrame) -> None:
+    """Give the suppliers of ``store``, and their orders, the ids that their names have in ``loaded``.
+
+    A supplier is numbered by the first record that names it, which may be gone while later ones stay.
+    """
+    state, tables = store.latest(), store.tables()
+    known = loaded.select("name", F.col("supplier_id").alias("_to"))
+    moved = materialize(
+        tables["supplier"].join(loaded.select("supplier_id", "name"), ["supplier_id", "name"], "left_anti")
+        .join(known, "name").select(F.col("supplier_id").alias("_from"), "_to"),
+        "moved-suppliers",
+    )
+    if moved.isEmpty():
+        return
+    token, parts = store.new_token(), dict(state.parts)
+    # The first part of the orders is as delivered; its suppliers keep their ids in any run.
+    again = {"supplier": tables["supplier"], "orders": store.read_parts("orders", state.parts["orders"][1:])}
+    for table, rows in again.items():
+        named = rows.join(moved, F.col("supplier_id") == F.col("_from"), "left")
+        written = store.write_part(table, named.withColumn("supplier_id", F.coalesce("_to", "supplier_id")), token)
+        parts[table] = [written] if table == "supplier" else [*state.parts["orders"][:1], written]
+    store.publish(parts, state.notes | {"max_id:supplier": str(loaded.agg(F.max("supplier_id")).first()[0] or 0)})
+
+
 def warehouse_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write the delivered tables as new parts and publish them together."""
     inputs = Inputs(spark, folder)
@@ -255,19 +295,18 @@ def reported(
 ) -> DataFrame:
     """A report that logs its own failure, and with ``when_empty`` also that it has no rows.
 
-    The first row is computed here, so that a report that cannot run fails, and is logged, before it is
-    returned.
+    The report is computed once and stored with the place of each row, and read back in that order. So whatever
+    fails, at any row, fails here and is logged.
     """
     log = error_log or report_error_log(spark)
     try:
-        result = report()
-        empty = result.isEmpty()
+        stored = materialize(report().withColumn("_place", F.monotonically_increasing_id()), "report")
     except Exception as exc:
         append_error_log(spark, log, DISPLAY_ERROR, str(exc))
         raise
-    if empty and when_empty:
+    if when_empty and stored.isEmpty():
         append_error_log(spark, log, when_empty, None)
-    return result
+    return stored.orderBy("_place").drop("_place")
 
 
 def _export(tables: dict[str, DataFrame], report: str) -> DataFrame:
@@ -335,6 +374,7 @@ __all__ = [
     "migrate_orders",
     "migrate_suppliers",
     "migration_log_append",
+    "migration_run_report",
     "remigrate_unchanged",
     "resume_after_stop",
     "run_all",

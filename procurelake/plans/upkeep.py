@@ -17,6 +17,7 @@ from procurelake.operators import migrate as M
 from procurelake.operators import records as REC
 from procurelake.plans.full_plan import FullPlan
 from procurelake.plans.inputs import Inputs
+from procurelake.plans.migration import STORE_SCHEMAS, counters
 from procurelake.schemas import BUSINESS_TABLES, TABLE_RULES
 from procurelake.session import materialize, run_folder
 from procurelake.sources.warehouse import WarehouseStore
@@ -27,11 +28,11 @@ AMOUNTS = {"orders": "order_total_amount", "order_line": "order_line_amount", "i
 
 def _publish_changed(spark: SparkSession, inputs: Inputs, purpose: str, changed: dict[str, DataFrame]) -> WarehouseStore:
     """A store with ``changed`` tables written anew and the others where they lie."""
-    store = WarehouseStore(spark, f"{run_folder(spark, purpose)}/warehouse")
+    store = WarehouseStore(spark, f"{run_folder(spark, purpose)}/warehouse", STORE_SCHEMAS)
     token = store.new_token()
     parts = {table: [place] for table, place in inputs.locations().items()}
     parts |= {table: [store.write_part(table, rows, token)] for table, rows in changed.items()}
-    store.publish(parts)
+    store.publish(parts, counters({table: store.read_parts(table, parts[table]) for table in BUSINESS_TABLES}))
     return store
 
 

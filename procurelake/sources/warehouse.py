@@ -106,6 +106,12 @@ class WarehouseStore:
         self._cached = Snapshot(rows[0]["version"], parts, notes)
         return self._cached
 
+    def notes(self) -> DataFrame:
+        """(version, key, note) of every note that any published version carries."""
+        manifest = self.spark.read.schema(MANIFEST_SCHEMA).json(f"{self.root}/manifest")
+        key = F.substring("table_name", len(NOTE_PREFIX) + 1, 1 << 30)
+        return manifest.where(F.col("table_name").startswith(NOTE_PREFIX)).select("version", key.alias("key"), "note")
+
     def read_parts(self, table: str, locations: list[str]) -> DataFrame:
         schema = self.schemas[table]
         if not locations:
@@ -129,12 +135,11 @@ class WarehouseStore:
     def write_part_observed(
         self, table: str, df: DataFrame, token: str, metrics: dict[str, Column] | None = None
     ) -> tuple[str, dict]:
-        """Write one part and compute ``metrics`` (aggregates) in the same pass over the rows."""
+        """Write one part and compute ``metrics`` (aggregates over ``df``) in the same pass over the rows."""
         location = f"{self.root}/parts/{table}/{token}"
-        out = conform(df, self.schemas[table])
-        observed = observe(out, metrics)
-        observed[0].write.mode("errorifexists").parquet(location)
-        return location, observed[1]()
+        observed, measured = observe(df, metrics)
+        conform(observed, self.schemas[table]).write.mode("errorifexists").parquet(location)
+        return location, measured()
 
     def publish(self, parts: dict[str, list[str]], notes: dict[str, str] | None = None) -> int:
         """Make a new state visible in one step: a new manifest file listing every part.

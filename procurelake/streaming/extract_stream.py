@@ -197,39 +197,41 @@ def stream_supplier_upsert(
 ) -> DataFrame:
     """Keep the supplier table current from the header records of the extract stream.
 
-    ``root`` holds the staged rows, the progress and the supplier table; calling again with the same
-    root stages the deliveries that are new and goes on where the last call ended.
+    ``root`` holds the staged rows, the progress and the supplier table. A call with the same root stages the records
+    that are new, of whatever delivery, and goes on where the last call ended.
+
+    A new supplier's id counts from the smallest arrival number, as in a batch run. If records with smaller numbers
+    come later, numbering starts anew above all ids given so far.
     """
     inputs = Inputs(spark, folder)
     root = root or run_folder(spark, "stream_supplier_upsert")
     staging = f"{root}/staging"
-    raw = inputs.extract_raw()
-    try:
-        staged = delivery_numbers(read_staging_store(spark, staging))
-    except AnalysisException:  # nothing has been staged yet
-        staged = []
-    for k in delivery_numbers(raw):
-        if k not in staged:
-            staging_load(raw.where(F.col("batch_no") == k), staging)
-
     store = WarehouseStore(spark, f"{root}/warehouse", {"supplier": SUPPLIER_STATE})
-    given = inputs.table("supplier").withColumn("_win_seq", F.lit(None).cast("bigint"))
     if store.latest() is None:
+        given = inputs.table("supplier").withColumn("_win_seq", F.lit(None).cast("bigint"))
         store.publish({"supplier": [store.write_part("supplier", given, store.new_token())]}, {"epoch": "-1"})
-    base = given.agg(F.max("supplier_id")).first()[0] or 0
-    # The numbering origin of the arrival numbers, as a batch run sees it: the smallest arrival
-    # number of a header or line record landed so far.
-    landed = read_staging_store(spark, staging)
-    floor = landed.where(F.col("order_ref") != "").agg(F.min("_seq")).first()[0] or 0
+    fresh = inputs.extract_raw()
+    try:
+        fresh = fresh.join(read_staging_store(spark, staging).select("_seq"), "_seq", "left_anti")
+    except AnalysisException:  # nothing has been staged yet
+        pass
+    # Known before the rows are staged, so that a stop in between repeats both steps.
+    lowest = fresh.where(F.col("order_ref") != "").agg(F.min("_seq")).first()[0]
+    snap = store.latest()
+    if lowest is not None and lowest < int(snap.notes.get("floor", lowest + 1)):
+        largest = store.tables(snap)["supplier"].agg(F.max("supplier_id")).first()[0] or 0
+        store.publish(snap.parts, snap.notes | {"floor": str(lowest), "base": str(largest)})
+    staging_load(fresh, staging)
 
     def merge(updates: DataFrame, epoch: int) -> None:
         snap = store.latest()
-        if epoch <= int(snap.notes.get("epoch", "-1")):
+        if epoch <= int(snap.notes["epoch"]):
             return
-        current = store.tables(snap)["supplier"]
-        merged = M.supplier_merge(updates, current, base, floor)
+        merged = M.supplier_merge(
+            updates, store.tables(snap)["supplier"], int(snap.notes.get("base", 0)), int(snap.notes.get("floor", 0))
+        )
         loc = store.write_part("supplier", merged, store.new_token())
-        store.publish({"supplier": [loc]}, {"epoch": str(epoch)})
+        store.publish({"supplier": [loc]}, snap.notes | {"epoch": str(epoch)})
 
     rows = spark.readStream.schema(STAGING_SCHEMA).option("maxFilesPerTrigger", files_per_trigger).parquet(staging)
     headers = typed_headers(staging_scan(rows).where(C.is_header(F.col("order_ref"))))

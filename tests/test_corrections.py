@@ -96,12 +96,30 @@ def test_reports_log_failures_and_empty_results(spark, tmp_path):
     assert read_error_log(spark, f"{log}-long").first().exception_message == long_text
 
 
+def test_a_report_is_computed_once_and_failures_at_any_row_are_logged(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(n):
+        seen.add(1)
+        return n
+
+    rows = spark.range(1000).select(counted("id").alias("n")).orderBy(F.desc("n"))
+    assert [r.n for r in runs.reported(spark, lambda: rows).collect()] == list(range(999, -1, -1))
+    assert seen.value <= 2000  # once for the ranges of the sort, once for the sort
+    log = f"{runs.report_error_log(spark)}-late"
+    with pytest.raises(Exception):
+        runs.reported(spark, lambda: spark.range(1000).select(F.expr("1 div (999 - id)").alias("n")), error_log=log)
+    assert read_error_log(spark, log).count() == 1
+
+
 def test_period_is_a_parameter(spark, tmp_path):
-    folder = I.write_folder(spark, tmp_path / "in", records())
-    ws = runs.Workspace(spark, folder, "test")
-    ws.migrate()
-    orders = ws.store.tables()["orders"]
-    assert orders.where(F.col("order_date") == dt.date(2022, 3, 2)).count() == 1
+    order = {"order_id": 1, "order_ref": "PO1", "order_date": dt.date(2021, 3, 2), "order_total_amount": I.money(5),
+             "order_description": "Desks", "status": "Open", "supplier_id": 1}
+    folder = I.write_folder(spark, tmp_path / "in", records(), orders=[order])
+    assert jobs.orders_in_period(spark, folder).count() == 0
+    assert jobs.orders_in_period(spark, folder, "2021-03-02", "2021-03-02").count() == 1
+    assert jobs.orders_in_period(spark, folder, "2021-03-03", "2021-04-02").count() == 0
 
 
 def test_trailing_newlines_and_simple_case(spark):
@@ -113,5 +131,7 @@ def test_trailing_newlines_and_simple_case(spark):
         formatting.format_phone(text("5550101\n")),
         formatting.upper_case(text("Straße ñ")),
         formatting.title_case(text("ΟΔΟΣ-STRAßE 3M")),
+        formatting.title_case(text("DİYAR ᾳΒ")),
+        formatting.upper_case(text("ᾳῃῳᾀᾷ")),
     ).first()
-    assert tuple(row) == (None, 123, None, "5550101\n", "STRAßE Ñ", "Οδοσ-Straße 3m")
+    assert tuple(row) == (None, 123, None, "5550101\n", "STRAßE Ñ", "Οδοσ-Straße 3m", "Diyar ᾼβ", "ᾼῌῼᾈᾷ")

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from procurelake.operators.records import header_rows, line_rows
 from procurelake.plans import exports, reports, runs
 from procurelake.plans.full_plan import FullPlan
 from procurelake.plans.inputs import Inputs
-from procurelake.plans.migration import StopRequested
+from procurelake.plans.migration import StopRequested, run_counts
 from procurelake.schemas import BUSINESS_TABLES
 from procurelake.sources.logs import read_error_log, read_migration_log
 from procurelake.streaming import extract_stream
@@ -230,6 +233,51 @@ def test_stream_supplier_upsert_equals_batch_upsert(spark, tmp_path):
     assert sorted(map(tuple, streamed), key=str) == sorted(map(tuple, batch), key=str)
 
 
+def test_supplier_stream_takes_older_and_late_records_of_staged_deliveries(spark, tmp_path):
+    acme, bolt = I.header(10, "PO1", "2022-01-01", "Acme", "1", batch=2), I.header(5, "PO2", "2022-01-01", "Bolt", "1", batch=1)
+    late = I.header(12, "PO3", "2022-01-01", "Acme", "1", batch=2, contact="New Example")
+    root, calls = str(tmp_path / "root"), [[acme], [acme, bolt, late], [acme, bolt, late, I.header(13, "PO4", None, "Cord", "1")]]
+    ids = {}
+    for n, extract in enumerate(calls):
+        folder = I.write_folder(spark, tmp_path / f"in{n}", extract)
+        streamed = extract_stream.stream_supplier_upsert(spark, folder, root).collect()
+        batch = runs.migrate_suppliers(spark, folder).collect()
+        assert sorted(tuple(r)[1:] for r in streamed) == sorted(tuple(r)[1:] for r in batch)
+        assert len({r.supplier_id for r in streamed}) == len(streamed)
+        assert ids.items() <= {r.name: r.supplier_id for r in streamed}.items()
+        ids = {r.name: r.supplier_id for r in streamed}
+
+
+def test_run_report_counts_every_record_once(spark, tmp_path):
+    extract = [
+        I.header(1, "PO1", "2022-01-01", "Acme", "10", batch=1), I.header(2, "PO1", "2022-01-01", "Acme", "10", batch=1),
+        I.header(3, "PO2", "no date", "Bolt", "10", batch=1), I.line(4, "PO1-1", "Pens", "5", "INV_1", batch=1),
+        I.line(5, "PO1-1", "Pens", "5", "INV_1", batch=1), I.line(6, "PO9-1", "Ink", "5", batch=1),
+        I.header(7, "PO3", "2022-01-01", "Acme", "10", batch=2, contact="New Example"), I.line(8, "PO3-x", "Ink", "5", batch=2),
+    ]
+    folder = I.write_folder(spark, tmp_path / "in", [*extract, extract[0]])
+    assert sorted(map(tuple, runs.migration_run_report(spark, folder).collect())) == [
+        (1, "lines", 1, 0, 1, 1), (1, "orders", 1, 0, 1, 1), (1, "supplier", 2, 0, 0, 1),
+        (2, "lines", 0, 0, 2, 2), (2, "orders", 1, 0, 1, 2), (2, "supplier", 0, 1, 0, 3),
+    ]
+
+
+def test_run_counts_equal_what_the_run_wrote(spark, data_dir):
+    ws = runs.Workspace(spark, str(data_dir / "odd"), "test")
+    before = {t: df.count() for t, df in ws.store.tables().items()}
+    ws.migrate(mode="quarantine", notes={"run:name": "odd"})
+    ws.store.publish(ws.store.latest().parts, ws.store.latest().notes)  # as a later job does
+    tables = ws.store.tables()
+    set_aside = {r.stage: r.n for r in tables["quarantine"].groupBy("stage").agg(F.countDistinct("_seq").alias("n")).collect()}
+    found = {r.stage: r for r in run_counts(ws.store, "name").collect()}
+    headers, lines = header_rows(ws.inputs.extract_raw()).count(), line_rows(ws.inputs.extract_raw()).count()
+    for stage, table, records in (("supplier", "supplier", headers), ("orders", "orders", headers), ("lines", "order_line", lines)):
+        row = found[stage]
+        assert row.added == tables[table].count() - before[table]
+        assert row.quarantined == set_aside.get(stage, 0)
+        assert row.added + row.updated + row.quarantined + row.left_out == records
+
+
 def test_stage_jobs_write_what_they_return(spark, data_dir):
     """Rows that break a rule are in the written state too, and their rules in its quarantine table."""
     folder = str(data_dir / "odd")

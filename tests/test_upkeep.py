@@ -8,7 +8,7 @@ import pytest
 
 from procurelake.plans import runs, upkeep
 from procurelake.plans.inputs import Inputs
-from procurelake.plans.migration import STORE_SCHEMAS
+from procurelake.plans.migration import STORE_SCHEMAS, Migration
 from procurelake.schemas import BUSINESS_TABLES
 from procurelake.session import run_folder
 from procurelake.sources.warehouse import WarehouseStore
@@ -127,3 +127,31 @@ def test_ids_count_from_a_given_record(spark, tmp_path):
         work.migrate(work.inputs.extract_raw().where(f"batch_no >= {first}"), mode="quarantine", floor=1)
         ids.append({r.order_ref: r.order_id for r in work.store.tables()["orders"].collect()})
     assert ids[1] == {ref: number for ref, number in ids[0].items() if ref != "PO1"}
+
+
+def test_withdrawing_a_suppliers_first_delivery_keeps_its_id(spark, tmp_path):
+    extract = [
+        I.header(1, "PO1", "2022-01-01", "Acme", "1", batch=1), I.header(2, "PO2", "2022-01-01", "Acme", "1", batch=2),
+        I.header(3, "PO3", "2022-01-01", "Bolt", "1", batch=2),
+    ]
+    folder = I.write_folder(spark, tmp_path / "in", extract, supplier=[supplier(7, "Cord")])
+    ws = runs.Workspace(spark, folder, "test")
+    ws.migrate(mode="quarantine")
+    loaded = {r.name: r.supplier_id for r in ws.store.tables()["supplier"].collect()}
+    without = runs.Workspace(spark, folder, "test")
+    without.migrate(without.inputs.extract_raw().where("batch_no <> 1"), mode="quarantine", floor=1)
+    runs._keep_supplier_ids(without.store, ws.store.tables()["supplier"])
+    left = without.store.tables()
+    assert {r.name: r.supplier_id for r in left["supplier"].collect()} == loaded
+    assert {r.order_ref: r.supplier_id for r in left["orders"].collect()} == {"PO2": loaded["Acme"], "PO3": loaded["Bolt"]}
+
+
+def test_a_migration_can_follow_the_upkeep_jobs(spark, tmp_path):
+    folder = I.write_folder(
+        spark, tmp_path / "in", [I.header(1, "PO9", "2022-01-01", "Acme", "7")], supplier=[supplier(1, "ACME"), supplier(2, "Bolt")],
+        orders=[order(1, "PO1", "10", 1)],
+    )
+    inputs = Inputs(spark, folder)
+    store = upkeep._publish_changed(spark, inputs, "test", {"supplier": inputs.table("supplier").where("supplier_id = 2")})
+    after = Migration(spark, store, run_folder(spark, "test")).run(inputs.extract_raw())
+    assert (after.rows_before["supplier"], after.rows_after["supplier"], after.rows_after["orders"]) == (1, 2, 2)
