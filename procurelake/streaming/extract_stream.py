@@ -46,25 +46,41 @@ FILES_PER_TRIGGER = 1000
 NOTICE_SCHEMA = "batch_no int, landing string"
 
 
-class DeliveryStream:
-    """A streaming migration: a staging store, a notices folder, a checkpoint and a warehouse."""
+class Landings:
+    """Deliveries as they land, for a stream that takes them one by one: a staging store, notices and a checkpoint."""
 
-    def __init__(self, spark: SparkSession, root: str, inputs: Inputs):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.staging = f"{self.root}/staging"
         self.notices = f"{self.root}/notices"
         self.checkpoint = f"{self.root}/checkpoint"
-        self.store = open_store(spark, f"{self.root}/warehouse", inputs.warehouse(), inputs.locations())
 
-    # -- landing deliveries ----------------------------------------------------------------
     def land(self, delivery: DataFrame, batch_no: int) -> None:
         """Add rows of one delivery to staging, then announce them with a one-row notice file."""
         landing = uuid.uuid4().hex
         staging_load(delivery, f"{self.staging}/landing={landing}")
         self.spark.createDataFrame([(batch_no, landing)], NOTICE_SCHEMA).coalesce(1).write.mode("append").json(self.notices)
 
-    # -- the stream --------------------------------------------------------------------------
+    def take(self, each: Callable[[DataFrame, int], None]) -> None:
+        """Call ``each`` with every notice that the checkpoint doesn't know yet, in order of landing, and its number."""
+        notices = self.spark.readStream.schema(NOTICE_SCHEMA).option("maxFilesPerTrigger", 1).json(self.notices)
+        query = (
+            notices.writeStream.foreachBatch(each)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+
+
+class DeliveryStream(Landings):
+    """A streaming migration of landing deliveries into a warehouse."""
+
+    def __init__(self, spark: SparkSession, root: str, inputs: Inputs):
+        super().__init__(spark, root)
+        self.store = open_store(spark, f"{self.root}/warehouse", inputs.warehouse(), inputs.locations())
+
     def applied(self) -> set[str]:
         """The landings that the published warehouse holds."""
         return {note.removeprefix(APPLIED) for note in self.store.latest().notes if note.startswith(APPLIED)}
@@ -87,14 +103,7 @@ class DeliveryStream:
                 progress = (lambda step, k=k: on_progress(k, step)) if on_progress else None
                 self.apply_landing(landing, k, progress)
 
-        notices = self.spark.readStream.schema(NOTICE_SCHEMA).option("maxFilesPerTrigger", 1).json(self.notices)
-        query = (
-            notices.writeStream.foreachBatch(each)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        self.take(each)
 
     def finish(self) -> None:
         """Quarantine the lines still held once no delivery is left (rule no_parent)."""
