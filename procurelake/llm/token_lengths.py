@@ -7,6 +7,7 @@ and where the quantiles lie; no document is read again.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -19,11 +20,13 @@ from procurelake.session import materialize
 
 # How the byte-level vocabularies split text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# White space as the split pattern knows it, when there is so much that splitting it could overflow the encoder's stack.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{1000,}")
 # Lengths per group of neighbouring lengths; a group is summed by one task.
 GROUP = 4096
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=4)
 def _encoding(ranks: bytes, pattern: str):
     import tiktoken
 
@@ -31,6 +34,16 @@ def _encoding(ranks: bytes, pattern: str):
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=merges, special_tokens={})
 
 
+def token_count(text: str, ranks: bytes, pattern: str = SPLIT) -> int:
+    """The number of tokens of a text. The patterns take white space up to its last character before a word as one piece."""
+    encode, count, at = _encoding(ranks, pattern).encode_ordinary, 0, 0
+    for gap in LONG_GAP.finditer(text):
+        end = gap.end() if gap.end() == len(text) else gap.end() - 1
+        count += len(encode(text[at : gap.start()])) + len(_encoding(ranks, r"\s+").encode_ordinary(text[gap.start() : end]))
+        at = end
+    return count + len(encode(text[at:]))
+
+
 def token_lengths(docs: DataFrame, ranks: bytes, pattern: str = SPLIT, text_col: str = "text") -> DataFrame:
     """(length) for every row of ``docs``: the number of tokens of its whole text, 0 for null.
 
@@ -38,9 +51,8 @@ def token_lengths(docs: DataFrame, ranks: bytes, pattern: str = SPLIT, text_col:
     """
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoding(ranks, pattern).encode_ordinary
         for batch in slices(batches, "text"):
-            yield pa.record_batch({"length": pa.array([len(encode(t)) if t else 0 for t in batch["text"].to_pylist()], pa.int64())})
+            yield pa.record_batch({"length": pa.array([token_count(t, ranks, pattern) if t else 0 for t in batch["text"].to_pylist()], pa.int64())})
 
     return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(work, "length long")
 
