@@ -8,6 +8,7 @@ the original records back, and every payload is checked against its digest on th
 from __future__ import annotations
 
 import base64
+import datetime as dt
 import hashlib
 from collections.abc import Iterable, Iterator
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from procurelake.llm.arrow_text import slices
 
 LINE = "\r\n"
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def digest_of(payload: bytes) -> str:
@@ -26,11 +28,11 @@ def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _payloads(pages: DataFrame) -> DataFrame:
-    """(id, url, length, digest, packed) of pages (id, url, html)."""
+def _payloads(pages: DataFrame, packed: bool) -> DataFrame:
+    """(id, url, length, digest, packed) of pages (id, url, html); compressed only if the payloads are ``packed``."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = zstandard.ZstdCompressor().compress
+        pack = zstandard.ZstdCompressor().compress if packed else lambda page: None
         for batch in slices(batches, "html"):
             pages = [html or b"" for html in batch["html"].to_pylist()]
             yield pa.record_batch({
@@ -42,20 +44,24 @@ def _payloads(pages: DataFrame) -> DataFrame:
     return pages.mapInArrow(work, "id long, url string, length long, digest string, packed binary")
 
 
-def _header(kind: str) -> Column:
-    """The exact header block of a record, up to and with its empty line."""
+def _header(kind: str, date: str) -> Column:
+    """All of a record before its payload: the WARC header and, for a response, that of HTTP."""
     record_id = lambda page: F.concat(F.lit("<urn:page:"), F.coalesce(page.cast("string"), F.lit("none")), F.lit(">"))
+    length = F.col("length").cast("string")
+    http = F.concat(F.lit(f"HTTP/1.1 200 OK{LINE}Content-Type: text/html; charset=utf-8{LINE}Content-Length: "), length, F.lit(LINE * 2))
+    block = F.lit("0") if kind == "revisit" else (F.length(http) + F.col("length")).cast("string")
     fields = [
         ("WARC-Type", F.lit(kind)),
         ("WARC-Record-ID", record_id(F.col("id"))),
+        ("WARC-Date", F.lit(date)),
         ("WARC-Target-URI", F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", " ")),
         ("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
-        *([("WARC-Refers-To", record_id(F.col("first_id")))] if kind == "revisit" else []),
-        ("Content-Type", F.lit("text/html; charset=utf-8")),
-        ("Content-Length", F.lit("0") if kind == "revisit" else F.col("length").cast("string")),
+        *([("WARC-Refers-To", record_id(F.col("first_id"))), ("WARC-Profile", F.lit(SAME_PAYLOAD))] if kind == "revisit" else []),
+        ("Content-Type", F.lit("application/http; msgtype=response")),
+        ("Content-Length", block),
     ]
     lines = [F.concat(F.lit(f"{name}: "), value, F.lit(LINE)) for name, value in fields]
-    return F.concat(F.lit(f"WARC/1.1{LINE}"), *lines, F.lit(LINE))
+    return F.concat(F.lit(f"WARC/1.1{LINE}"), *lines, F.lit(LINE), *([] if kind == "revisit" else [http]))
 
 
 def write_archive(
@@ -65,31 +71,31 @@ def write_archive(
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
+    archived_at: dt.datetime | None = None,
 ) -> None:
     """Archive every row of ``pages`` under the new folder ``path``, as tables ``payloads`` and ``headers``.
 
     Payloads are the UTF-8 bytes of the html; null counts as empty. Of records with equal payloads of at
     least ``least_bytes``, the one with the smallest id is the response and the others revisit it; smaller
     ones are all responses. Rows that repeat an id and its payload have equal records. Line breaks in a url
-    become spaces. An empty table gives an empty archive, and other columns are not archived.
+    become spaces. ``archived_at``, by default now, is the date of all records, in UTC. An empty table gives an empty archive, and other columns are not archived.
     """
-    rows = _payloads(
-        pages.select(
-            F.col(id_col).cast("long").alias("id"),
-            F.col(url_col).cast("string").alias("url"),
-            F.col(html_col).cast("string").cast("binary").alias("html"),
-        )
+    date = (archived_at or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
+    pages = pages.select(
+        F.col(id_col).cast("long").alias("id"),
+        F.col(url_col).cast("string").alias("url"),
+        F.col(html_col).cast("string").cast("binary").alias("html"),
     )
     # Equal payloads are combined before the shuffle, so a page copied a million times moves a few times.
-    once = rows.groupBy("digest").agg(
+    once = _payloads(pages, True).groupBy("digest").agg(
         F.min("id").alias("first_id"), F.any_value("length").alias("length"), F.any_value("packed").alias("packed")
     )
     once.write.parquet(f"{path}/payloads")
     first = pages.sparkSession.read.parquet(f"{path}/payloads").select("digest", "first_id")
     revisit = (F.col("length") >= least_bytes) & (F.col("id") != F.col("first_id"))
-    headers = rows.select("id", "url", "length", "digest").join(first, "digest")
+    headers = _payloads(pages, False).select("id", "url", "length", "digest").join(first, "digest")
     headers.select(
-        "id", "digest", F.when(revisit, _header("revisit")).otherwise(_header("response")).alias("header")
+        "id", "digest", F.when(revisit, _header("revisit", date)).otherwise(_header("response", date)).alias("header")
     ).write.parquet(f"{path}/headers")
 
 

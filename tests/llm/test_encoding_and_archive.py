@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import gzip
 import os
 import random
@@ -95,7 +96,12 @@ def test_archive_gives_pages_back(spark, tmp_path):
     while data:
         header, data = data.split(b"\r\n\r\n", 1)
         size = int(header.split(b"Content-Length: ")[1].split(b"\r\n")[0])
-        read.append(data[:size].decode())
+        fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
+        assert dt.datetime.strptime(fields["WARC-Date"], "%Y-%m-%dT%H:%M:%SZ") and fields["WARC-Record-ID"].startswith("<urn:")
+        assert (fields["WARC-Type"] == "revisit") == ("WARC-Profile" in fields) == ("WARC-Refers-To" in fields)
+        http, _, page = data[:size].decode().partition("\r\n\r\n")
+        assert size == 0 or http.endswith(f"Content-Length: {len(page.encode())}")
+        read.append(page)
         assert data[size : size + 4] == b"\r\n\r\n"
         data = data[size + 4 :]
     assert sorted(read) == sorted(html or "" for _, _, html in pages)
@@ -109,3 +115,15 @@ def test_damaged_payload_fails_the_read(spark):
     spark.read.parquet(f"{path}/payloads").withColumn("digest", F.lit("A" * 32)).write.parquet(f"{path}-b/payloads")
     with pytest.raises(Exception, match="damaged"):
         warc_store.read_archive(spark, f"{path}-b").collect()
+
+
+def test_long_white_space_counts_like_any_other(spark, tokenizer_folder, monkeypatch):
+    ranks = (tokenizer_folder / "byte_bpe_50k.tiktoken").read_bytes()
+    plain = token_lengths._encoding(ranks, token_lengths.SPLIT)
+    gaps = [" " * 1500, "\n" * 1200, " \t\x85\xa0\u2003" * 300, " " * 999, "\x1c" * 1100]
+    for text in [a + gap + b for gap in gaps for a in ("", "one", "x!") for b in ("", "two", "3", "?", "'s")]:
+        assert token_lengths.token_count(text, ranks) == len(plain.encode_ordinary(text)), repr(text[:5])
+    # As long as this, white space before a letter overflows the encoder's stack if it is split with the rest.
+    docs = spark.createDataFrame([(" " * 2_000_000 + "a",), ("b" * 300_000,), (None,)], "text string")
+    lengths = [r.length for r in token_lengths.token_lengths(docs, ranks).collect()]
+    assert lengths[0] > 1000 and lengths[1] > 1000 and lengths[2] == 0
