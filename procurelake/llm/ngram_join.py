@@ -43,12 +43,12 @@ def ngrams(text: bytes | None, words: int) -> np.ndarray:
 
 
 def bitmap(grams: np.ndarray) -> bytes:
-    """Bits that tell of every n-gram hash value, cut short, whether an odd number has it; one to two bits per n-gram.
+    """Bits that tell of every n-gram hash value, cut short, whether an odd number has it; four to eight bits per n-gram.
 
     Bitmaps of two sets differ in no more bits than the sets in n-grams. Halves laid over each other give the
     shorter bitmap of the same set.
     """
-    width = 1 << max(6, (len(grams) - 1).bit_length())
+    width = 1 << max(6, (len(grams) - 1).bit_length() + 2)
     odd = np.bincount((grams & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
