@@ -27,6 +27,8 @@ FRAGMENT_BITS = 3  # eight fragments
 SPARE = 10
 # Members of a bucket that are compared with in one task.
 BLOCK = 8192
+# Rows of three numbers that are sent to every task at most.
+FEW = 500_000
 # In each round so many times more members of a bucket are compared with the others.
 GROWTH = 64
 
@@ -64,7 +66,7 @@ def _front(size: int, percent: int) -> int:
 
 
 def ngram_sets(docs: DataFrame, words: int, percent: int, id_col: str, text_col: str) -> DataFrame:
-    """(row, id, text_key, size, digest, bits, front) of every document; ``row`` is a number of its own."""
+    """(row, id, text_key, size, digest, bits, front, looked_at) of every document; ``row`` is a number of its own."""
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", 1 << 20):
@@ -74,10 +76,11 @@ def ngram_sets(docs: DataFrame, words: int, percent: int, id_col: str, text_col:
                 "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
                 "bits": pa.array(map(bitmap, sets), pa.binary()),
                 "front": pa.array([s[: _front(len(s), percent)].view(np.int64) for s in sets], pa.list_(pa.int64())),
+                "looked_at": pa.array([_front(len(s), percent) for s in sets], pa.int64()),
             })
 
     found = _texts(docs, id_col, text_col).mapInArrow(
-        work, "id long, text_key long, size long, digest binary, bits binary, front array<long>"
+        work, "id long, text_key long, size long, digest binary, bits binary, front array<long>, looked_at long"
     )
     return materialize(found.withColumn("row", F.monotonically_increasing_id()), "ngram-sets")
 
@@ -93,9 +96,9 @@ def rare_ngrams(sets: DataFrame, percent: int) -> DataFrame:
     Of the n-grams at the front of a set, the most frequent ones are left out, as many as similar sets share in
     excess of one. ``alone`` is the part of its front that no other set has.
     """
-    grams = sets.select("row", "size", F.size("front").alias("looked_at"), F.explode("front").alias("gram"))
+    grams = sets.select("row", F.explode("front").alias("gram"))
     often = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    shared = grams.join(often, "gram")
+    shared = grams.join(often, "gram").join(sets.select("row", "size", "looked_at"), "row")
     own = Window.partitionBy("row")
     alone = F.col("looked_at") - F.count(F.lit(1)).over(own)
     place = alone + F.row_number().over(own.orderBy("sets", "gram"))
@@ -215,16 +218,21 @@ def fragments(docs: DataFrame, wanted: DataFrame, words: int, id_col: str, text_
 
     texts = _texts(docs, id_col, text_col).withColumnRenamed("id", "_id")
     same = F.col("_id").eqNullSafe(F.col("id")) & (F.col("key") == F.col("text_key"))
+    wanted = materialize(wanted, "sets-to-compare")
+    if wanted.count() <= FEW:
+        wanted = F.broadcast(wanted)  # so that no text moves
     chosen = texts.withColumnRenamed("text_key", "key").join(wanted, same).select("row", "text")
-    return materialize(chosen.mapInArrow(work, "row long, fragment int, grams array<long>").dropDuplicates(["row", "fragment"]), "ngram-fragments")
+    return materialize(chosen.mapInArrow(work, "row long, fragment int, grams array<long>"), "ngram-fragments")
 
 
 def similar(pairs: DataFrame, cut: DataFrame, percent: int) -> DataFrame:
     """The pairs whose overlaps, counted fragment by fragment, add up to the similarity."""
     first = cut.select(F.col("row").alias("a"), "fragment", F.col("grams").alias("grams_a"))
     second = cut.select(F.col("row").alias("b"), "fragment", F.col("grams").alias("grams_b"))
-    partial = pairs.join(first, "a").join(second, ["b", "fragment"]).select(
-        "a", "b", "size_a", "size_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("overlap")
+    overlap = F.size(F.array_intersect("grams_a", "grams_b"))
+    # A document that comes twice, with its id, has each fragment twice.
+    partial = pairs.join(first, "a").join(second, ["b", "fragment"]).groupBy("a", "b", "size_a", "size_b", "fragment").agg(
+        F.max(overlap).alias("overlap")
     )
     return partial.groupBy("a", "b", "size_a", "size_b").agg(F.sum("overlap").alias("overlap")).where(
         f"100 * overlap >= {percent} * (size_a + size_b - overlap)"
@@ -247,7 +255,7 @@ def similar_documents(
     classes = materialize(
         sets.where("size > 0").groupBy("digest").agg(F.min("row").alias("row"), F.min("id").alias("first_id")), "ngram-classes"
     )
-    rare = rare_ngrams(sets.join(classes.select("row"), "row", "left_semi"), percent)
+    rare = rare_ngrams(sets, percent).join(classes.select("row"), "row", "left_semi")
     together = materialize(buckets(materialize(rare, "rare-ngrams")), "ngram-buckets")
     members = together.join(sets.select("row", "size", "bits"), "row")
     wanted = sets.join(together.select("row").distinct(), "row", "left_semi").select("row", "id", "text_key")

@@ -56,6 +56,7 @@ def documents(rng):
 def test_components_equal_those_of_comparing_all_pairs(spark, monkeypatch, seed, block, growth):
     monkeypatch.setattr(ngram_join, "BLOCK", block)  # a small block splits the buckets
     monkeypatch.setattr(ngram_join, "GROWTH", growth)
+    monkeypatch.setattr(ngram_join, "FEW", block)
     rows = documents(random.Random(seed))
     rows.append(rows[9])
     table = spark.createDataFrame([(*row, 1, "x", 2) for row in rows], "doc_id long, text string, row int, size string, id int")
