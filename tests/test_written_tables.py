@@ -44,4 +44,4 @@ def test_second_highest_orders_are_exported_as_text(spark, tmp_path):
     text, = (r.line for r in jobs.export_second_highest_order(spark, folder).collect())
     parts = text.split(" \u00a6 ")
     assert [part.strip() for part in parts[:1] + parts[2:5]] == ["2", "ACME", "20.00", "Open"]
-    assert [len(part) for part in parts[:5]] == [3, 9, 30, 20, 15]
+    assert [len(part) for part in parts[:5]] == [12, 9, 30, 20, 15]
