@@ -96,7 +96,7 @@ def test_reports_log_failures_and_empty_results(spark, tmp_path):
     assert read_error_log(spark, f"{log}-long").first().exception_message == long_text
 
 
-def test_a_report_is_computed_once_and_failures_at_any_row_are_logged(spark):
+def test_a_report_is_computed_once_and_failures_at_any_row_are_logged(spark, tmp_path):
     seen = spark.sparkContext.accumulator(0)
 
     @F.udf("long")
@@ -107,7 +107,7 @@ def test_a_report_is_computed_once_and_failures_at_any_row_are_logged(spark):
     rows = spark.range(1000).select(counted("id").alias("n")).orderBy(F.desc("n"))
     assert [r.n for r in runs.reported(spark, lambda: rows).collect()] == list(range(999, -1, -1))
     assert seen.value <= 2000  # once for the ranges of the sort, once for the sort
-    log = f"{runs.report_error_log(spark)}-late"
+    log = str(tmp_path / "error_log")
     with pytest.raises(Exception):
         runs.reported(spark, lambda: spark.range(1000).select(F.expr("1 div (999 - id)").alias("n")), error_log=log)
     assert read_error_log(spark, log).count() == 1
