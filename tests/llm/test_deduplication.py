@@ -140,3 +140,24 @@ def test_near_copies_without_an_id_and_rows_delivered_twice(spark):
     assert sorted((row.doc_id or 0, row.text or "") for row in left.collect()) == [
         (0, one), (0, one), (1, one), (3, other), (4, "")
     ]
+
+
+def test_chunks_follow_the_content(spark):
+    rng = random.Random(9)
+    words = [f"w{rng.randrange(2000)}".encode() for _ in range(3000)]
+    text, shifted = b" ".join(words), b" ".join([b"inserted", b"words", *words[:1500], b"more", *words[1500:]])
+    plain, moved = (chunk_dedup.cut_chunks([t], 20) for t in (text, shifted))
+    assert len(set(plain.digest.tolist()) - set(moved.digest.tolist())) <= 6
+    assert (plain.start[plain.at] >= plain.first).all() and (plain.stop[plain.at] <= plain.first + 20).all()
+    assert len(plain.first) == 2981 and len(plain.start) < 3000 / 4  # chunks of several words, not one a word
+
+
+def test_passages_are_cut_from_documents_with_any_column_names(spark):
+    passage = " ".join(f"word{i}" for i in range(30))
+    rows = [(1, f"a {passage}", 1, 2, 3, "x"), (2, f"{passage} b", 1, 2, 3, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repeated int, _of int, key int, Removed string")
+    once = chunk_dedup.without_repeats(docs)
+    again = chunk_dedup.without_repeats(once)
+    for found in (once, again):
+        assert found.columns == ["doc_id", "text", "repeated", "_of", "key", "removed"]
+        assert sorted(r.text for r in found.collect()) == [f"a {passage}", "b"]
