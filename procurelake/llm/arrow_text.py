@@ -24,6 +24,21 @@ def return_memory() -> None:
         trim(0)
 
 
+def _sizes(values: pa.Array) -> np.ndarray:
+    """What each value counts for: bytes of text, or list items. In lists of structs, both are added up."""
+    if not pa.types.is_list(values.type):
+        return pc.binary_length(values).fill_null(0).to_numpy()
+    items = pc.list_value_length(values).fill_null(0).to_numpy()
+    if not pa.types.is_struct(values.type.value_type):
+        return items
+    flat = values.flatten()
+    weights = np.ones(len(flat), np.int64)
+    for field in flat.type:
+        if pa.types.is_string(field.type):
+            weights += pc.binary_length(flat.field(field.name)).fill_null(0).to_numpy()
+    return np.diff(np.concatenate([[0], np.cumsum(weights)])[np.concatenate([[0], np.cumsum(items)])])
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that ``column`` holds at most ``most`` bytes of text, or values if it has lists.
 
@@ -31,8 +46,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, most: int = SLICE_BYT
     """
     for batch in batches:
         values = batch.column(column)
-        measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-        ends = np.concatenate([[0], np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64)])
+        ends = np.concatenate([[0], np.cumsum(_sizes(values), dtype=np.int64)])
         start = 0
         while start < batch.num_rows:
             stop = int(np.searchsorted(ends, ends[start] + most, "right")) - 1

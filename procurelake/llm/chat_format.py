@@ -21,6 +21,7 @@ OPEN, MIDDLE, CLOSE = "[INST] ", " [/INST]", "</s>"
 # A control string, or one that has been escaped before, gets one more backslash after its first character.
 CONTROL = r"([\[<])(\\*)(/?INST\]|/s>)"
 TURN = re.compile(r"\[INST\] (.*?) \[/INST\](.*?)</s>", re.S)
+PART = 1 << 20  # bytes that are indexed at once, each by a number of eight bytes
 ESCAPED = re.compile(r"([\[<])\\(\\*)(/?INST\]|/s>)")
 
 
@@ -34,13 +35,20 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 
 def _scatter(into: np.ndarray, starts: np.ndarray, texts: pa.Array) -> None:
-    """Copy each text's bytes into ``into`` from its start on, all with one index."""
+    """Copy each text's bytes into ``into`` from its start on, with one index for each PART bytes of texts."""
     texts = pa.concat_arrays([texts.cast(pa.large_string())])  # so that the buffers begin at this array's rows
     ends = np.frombuffer(texts.buffers()[1], np.int64)[: len(texts) + 1]
-    sizes = np.diff(ends)
-    index = np.repeat(starts - ends[:-1], sizes) + np.arange(ends[0], ends[-1])
-    if len(index):
-        into[index] = np.frombuffer(texts.buffers()[2], np.uint8)[ends[0] : ends[-1]]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    first = 0
+    while first < len(texts):
+        stop = max(first + 1, int(np.searchsorted(ends, ends[first] + PART, "right")) - 1)
+        if stop == first + 1:  # a long text needs no index
+            into[starts[first] :][: ends[stop] - ends[first]] = data[ends[first] : ends[stop]]
+        else:
+            sizes = np.diff(ends[first : stop + 1])
+            index = np.repeat(starts[first:stop] - ends[first:stop], sizes) + np.arange(ends[first], ends[stop])
+            into[index] = data[ends[first] : ends[stop]]
+        first = stop
 
 
 def _assemble(turns: pa.ListArray, trained_role: str) -> tuple[pa.Array, pa.Array]:
@@ -94,7 +102,7 @@ def format_conversations(
     whole = turns.groupBy(F.col(conv_col).alias("id")).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "turns", 20_000):
+        for batch in slices(batches, "turns"):
             formatted, trained = _assemble(batch["turns"], trained_role)
             yield pa.record_batch({"id": batch["id"], "formatted": formatted, "trained": trained})
 

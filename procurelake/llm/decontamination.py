@@ -122,13 +122,19 @@ def contamination(
     )
 
     def around(hit: Column) -> Column:
-        """The windows that a shared fingerprint can lie in; a short item's window starts at it."""
+        """The windows that a shared fingerprint can lie in, each as one long; a short item's window starts at it."""
         before = F.when(hit.length < span, 0).otherwise(span - gram)
         starts = F.sequence(F.greatest(hit.position - before, F.lit(0)), hit.position)
-        return F.transform(starts, lambda start: F.struct(start.alias("start"), hit.length.alias("length")))
+        return F.transform(starts, lambda start: F.shiftleft(start.cast("long"), 32) + hit.length)
 
+    # Longs are told apart by hashing; structs would be compared pair by pair.
+    distinct = F.array_distinct(F.flatten(F.transform("shared", around)))
     windows = F.filter(
-        F.array_distinct(F.flatten(F.transform("shared", around))), lambda w: w.start + w.length <= F.size("words")
+        F.transform(distinct, lambda both: F.struct(
+            F.shiftright(both, 32).cast("int").alias("start"),
+            both.bitwiseAND(F.lit(0xFFFFFFFF)).cast("int").alias("length"),
+        )),
+        lambda w: w.start + w.length <= F.size("words"),
     )
     spread = (
         raw.join(shared, "id")

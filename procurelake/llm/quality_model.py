@@ -141,9 +141,8 @@ def fit(
         .limit(sample)
     )
     # At most ``sample`` rows of two numbers, whatever the size of the tables.
-    texts = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select(
-        "_id", "_label", F.col(text_col).cast("string").alias("text")
-    )
+    own = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("text"))
+    texts = own.join(F.broadcast(chosen), "_id").select("_id", "_label", "text")
 
     def work(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
