@@ -1,8 +1,8 @@
-"""Licence notices in texts, found by word alignment and ranked by how well a notice helps to compress them.
+"""Licence notices in texts, ranked by how well each known notice helps to compress them, confirmed by wording.
 
-Known notices are aligned with the words around a cue such as "licensed"; those that fit but for a few words,
-none of which tells licences apart, stay. The words are then compressed once plainly and once with each of these
-notices as raw dictionary, and the notice that saves most is reported with its differences.
+Wherever a word such as "licensed" stands, the words around it are compressed plainly and once with each known
+notice as raw dictionary. The notices are tried from the one that saves most. The first that stands there but for a
+few words, none of which tells licences apart, is reported with its differences.
 """
 
 from __future__ import annotations
@@ -21,13 +21,50 @@ from pyspark.sql import functions as F
 
 from procurelake.llm.arrow_text import slices
 
+# The whole texts of short licences, without title and copyright line.
+BSD_TEXT = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF
+THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+ISC_TEXT = """
+Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,
+provided that the above copyright notice and this permission notice appear in all copies.
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN
+ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF
+THIS SOFTWARE.
+"""
+MIT_TEXT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
 # Notices by which texts and files are put under a licence.
 NOTICES: Mapping[str, tuple[str, ...]] = {
     "AGPL": ("under the terms of the GNU Affero General Public License", "licensed under the GNU Affero General Public "
              "License", "licensed under the AGPL", "SPDX-License-Identifier: AGPL-3.0"),
     "Apache": ("Licensed under the Apache License, Version 2.0", "licensed under Apache 2.0",
                "SPDX-License-Identifier: Apache-2.0"),
-    "BSD": ("Redistribution and use in source and binary forms, with or without modification, are permitted provided "
+    "BSD": (BSD_TEXT, "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met", "licensed under the BSD License", "SPDX-License-Identifier: BSD"),
     "BSL": ("Distributed under the Boost Software License, Version 1.0", "SPDX-License-Identifier: BSL-1.0"),
     "CC BY": ("Licensed under CC BY 4.0", "licensed under a Creative Commons Attribution 4.0 International License"),
@@ -46,11 +83,11 @@ NOTICES: Mapping[str, tuple[str, ...]] = {
     "GPL": ("This work is licensed under the GNU General Public License, version 3", "under the terms of the GNU General "
             "Public License", "licensed under the GNU General Public License", "licensed under the GPL",
             "SPDX-License-Identifier: GPL-3.0"),
-    "ISC": ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+    "ISC": (ISC_TEXT, "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
             "hereby granted", "licensed under the ISC License", "SPDX-License-Identifier: ISC"),
     "LGPL": ("under the terms of the GNU Lesser General Public License", "licensed under the GNU Lesser General Public "
              "License", "licensed under the LGPL", "SPDX-License-Identifier: LGPL-3.0"),
-    "MIT": ("Released under the MIT License", "licensed under the MIT License", "licensed under MIT",
+    "MIT": (MIT_TEXT, "Released under the MIT License", "licensed under the MIT License", "licensed under MIT",
             "SPDX-License-Identifier: MIT"),
     "MIT grant": ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
                   "associated documentation files",),
@@ -60,6 +97,7 @@ NOTICES: Mapping[str, tuple[str, ...]] = {
 }
 CUE = r"(?:un)?licen[cs]e|permission|redistribution"
 WORD = re.compile(r"\w+(?:\.\w+)*")
+LEAST_SAVING = 0.1  # notices that help less are not compared word by word
 NUMBER = re.compile(r"v?\d[\d.]*")
 # Words that tell licences apart. A notice has all of its own and no others.
 NAMING = frozenset(
@@ -68,9 +106,15 @@ NAMING = frozenset(
 )
 
 
-def _size(block: bytes, notice: bytes = b"") -> int:
+@functools.cache
+def _compressor(notice: bytes) -> zstandard.ZstdCompressor:
     kept = zstandard.ZstdCompressionDict(notice, dict_type=zstandard.DICT_TYPE_RAWCONTENT) if notice else None
-    return len(zstandard.ZstdCompressor(dict_data=kept, write_content_size=False, write_dict_id=False).compress(block))
+    return zstandard.ZstdCompressor(dict_data=kept, write_content_size=False, write_dict_id=False)
+
+
+def _saving(block: bytes, notice: bytes) -> float:
+    """The part of the compressed size of ``block`` that ``notice`` saves as a dictionary."""
+    return 1 - len(_compressor(notice).compress(block)) / len(_compressor(b"").compress(block))
 
 
 def _plain(words: list[str]) -> list[str]:
@@ -137,17 +181,21 @@ def scan_text(text: str, notices: Mapping[str, tuple[str, ...]] = NOTICES) -> li
             continue  # the cue word belongs to the notice before
         ranked = []
         for name, notice, wording, compared in known:
-            if place := find_notice(compared, plain, at):
-                first, last = max(0, at - len(wording)), min(len(words), at + len(wording)) - 1
+            for cue in (i for i, word in enumerate(compared) if word == plain[at]):  # the notice, laid over the words
+                first, last = max(0, at - cue), min(len(words), at - cue + len(wording)) - 1
                 block = text[words[first].start() : words[last].end()].lower().encode()
-                ranked.append((1 - _size(block, notice) / _size(block), name, max(place[0], done), place[1], wording))
-        if ranked:
-            saving, name, start, done, wording = max(ranked)
-            begin, end = words[start].start(), words[done - 1].end()
-            found.append({
-                "license": name, "start": begin, "length": end - begin, "saving": saving,
-                "differences": _differences(wording, lower[start:done]),
-            })
+                ranked.append((_saving(block, notice), name, wording, compared))
+        for saving, name, wording, compared in sorted(ranked, reverse=True):
+            if saving < LEAST_SAVING:
+                break
+            if place := find_notice(compared, plain, at):
+                start, done = max(place[0], done), place[1]
+                begin, end = words[start].start(), words[done - 1].end()
+                found.append({
+                    "license": name, "start": begin, "length": end - begin, "saving": saving,
+                    "differences": _differences(wording, lower[start:done]),
+                })
+                break
     return found
 
 

@@ -6,12 +6,15 @@ import datetime as dt
 import gzip
 import os
 import random
+import tracemalloc
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from procurelake.llm import chat_format, token_lengths, warc_store, word_table_bpe
+from procurelake.llm.arrow_text import slices
 from procurelake.session import run_folder
 
 ODD_TEXTS = [
@@ -79,6 +82,19 @@ def test_conversations_read_back_exactly(spark):
         assert trained == [text or "" for _, _, role, text, _ in own if role == "assistant"]
 
 
+def test_long_turns_are_assembled_in_bounded_memory():
+    rows = [[{"role": "user", "text": letter * 100_000}] * 500 for letter in "ab"]  # made-up turns, 100 MB in all
+    batch = pa.record_batch({"turns": pa.array(rows)})
+    one, other = slices([batch], "turns")
+    assert one.num_rows == other.num_rows == 1
+    tracemalloc.start()
+    formatted, _ = chat_format._assemble(one["turns"], "assistant")
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert chat_format.read_turns(formatted[0].as_py()) == [("user", "a" * 100_000)] * 500
+    assert most < 3 * 50_000_000  # numpy's share: the result and little else
+
+
 def test_archive_gives_pages_back(spark, tmp_path):
     pages = [(5, "http://a", "same"), (2, "http://b\r\nX: y", "same"), (9, None, None), (3, "u", ""), (4, "u", "ü\r\n\r\nWARC/1.1")]
     table = spark.createDataFrame([(*p, "x") for p in pages], "page_id long, url string, html string, digest string")

@@ -140,3 +140,33 @@ def test_licence_notices_and_their_differences(spark):
 ])
 def test_licences_of_common_notices(text, licenses):
     assert [notice["license"] for notice in license_scan.scan_text(text)] == licenses
+
+
+@pytest.mark.parametrize("name, body", [
+    ("BSD", license_scan.BSD_TEXT), ("ISC", license_scan.ISC_TEXT), ("MIT", license_scan.MIT_TEXT),
+])
+def test_whole_licence_texts_are_one_notice_each(name, body):
+    text = f"{'some words before it ' * 60}{body.replace('AUTHOR', 'WRITER')}{'and words after it ' * 60}"
+    found, = license_scan.scan_text(text)
+    assert found["license"] == name and found["saving"] > 0.5
+    assert text[found["start"] :][: found["length"]].split() == body.replace("AUTHOR", "WRITER").split()[:-1] + ["DAMAGE" if name == "BSD" else "SOFTWARE"]
+    assert set(found["differences"]) <= {"author -> writer", "authors -> writers"}
+
+
+def test_notices_that_do_not_help_to_compress_are_not_tried(monkeypatch):
+    monkeypatch.setattr(license_scan, "_saving", lambda block, notice: 0.0)
+    assert license_scan.scan_text("Released under the MIT License") == []
+
+
+def test_one_text_with_very_many_benchmark_hits(spark):
+    docs = table(spark, ["zero " * 200_000])
+    benchmark = spark.createDataFrame([(1, "zero " * 10)], "item_id long, text string")
+    found = decontamination.contamination(docs, benchmark).select(F.size("hits").alias("n"), "n_words").first()
+    assert (found.n, found.n_words) == (199_991, 200_000)
+
+
+def test_quality_model_learns_from_any_column_names(spark):
+    docs = table(spark, ["good words", "bad $$$"] * 10).withColumns({"_id": F.lit("x"), "_label": F.lit(7)})
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).alias("quality"))
+    good, bad = quality_model.score(docs, quality_model.fit(docs, labels)).orderBy("doc_id").limit(2).collect()
+    assert good.score > bad.score
