@@ -53,7 +53,7 @@ class Chunks(NamedTuple):
     start: np.ndarray  # first word of each chunk
     stop: np.ndarray  # word after the last one
     digest: np.ndarray
-    following: np.ndarray  # digest of the next chunk of the text, or 0
+    following: np.ndarray  # 32 bits of the next chunk's digest, or 0; few bits, as each of them is shuffled
 
 
 def cut_chunks(texts: list[bytes], least_words: int) -> Chunks:
@@ -97,8 +97,8 @@ def cut_chunks(texts: list[bytes], least_words: int) -> Chunks:
     start, stop = cuts[used], cuts[used + 1] + width
     back = np.cumprod(np.full(len(starts), pow(MIX, -1, 2**64), np.uint64))
     digest = (sums[stop] - sums[start]) * back[start]
-    following = np.where(np.append(owner[start[1:]] == owner[start[:-1]], False), np.roll(digest, -1), 0)
-    return Chunks(first, at, owner[start], start, stop, digest.view(np.int64), following.view(np.int64))
+    following = np.where(np.append(owner[start[1:]] == owner[start[:-1]], False), np.roll(digest, -1) >> np.uint64(32), 0)
+    return Chunks(first, at, owner[start], start, stop, digest.view(np.int64), following.astype(np.uint32).view(np.int32))
 
 
 def _chunks(docs: DataFrame, least_words: int) -> DataFrame:
@@ -111,7 +111,7 @@ def _chunks(docs: DataFrame, least_words: int) -> DataFrame:
                 "key": batch["key"].take(pa.array(found.owner)), "chunk": found.digest, "following": found.following,
             })
 
-    return docs.mapInArrow(work, "key long, chunk long, following long")
+    return docs.mapInArrow(work, "key long, chunk long, following int")
 
 
 def _spans(found: Chunks, shared: pa.StructArray, least_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
