@@ -212,9 +212,11 @@ def without_repeats(
         .agg(F.count(F.lit(1)).alias("n"), F.min("following").alias("least"), F.max("following").alias("most"))
         .where("n > 1").select("chunk", "n", F.expr("least = most and least <> 0").alias("steady"))
     )
-    shared = (
+    # Written before the texts are shuffled, so that the far larger shuffles of all chunks can go.
+    shared = materialize(
         chunks.select("key", "chunk").join(twice, "chunk")
-        .groupBy("key").agg(F.collect_set(F.struct("chunk", "n", "steady")).alias("chunks"))
+        .groupBy("key").agg(F.collect_set(F.struct("chunk", "n", "steady")).alias("chunks")),
+        "shared-chunks",
     )
     windows = materialize(_windows(texts.join(shared, "key"), least_words), "repeated-windows")
     first = (
