@@ -207,10 +207,13 @@ def without_repeats(
         F.col(id_col).cast("long").alias("id"), key().alias("key"), F.col(text_col).cast("string").alias("text")
     )
     chunks = _chunks(texts.select("key", "text"), least_words)
-    twice = (
+    # Counts per key are written before they are joined. Spark can then split the join of a key that very many
+    # texts share; it can't where the join goes on in the stage that counted.
+    twice = materialize(
         chunks.groupBy("chunk")
         .agg(F.count(F.lit(1)).alias("n"), F.min("following").alias("least"), F.max("following").alias("most"))
-        .where("n > 1").select("chunk", "n", F.expr("least = most and least <> 0").alias("steady"))
+        .where("n > 1").select("chunk", "n", F.expr("least = most and least <> 0").alias("steady")),
+        "chunk-counts",
     )
     # Written before the texts are shuffled, so that the far larger shuffles of all chunks can go.
     shared = materialize(
@@ -219,9 +222,10 @@ def without_repeats(
         "shared-chunks",
     )
     windows = materialize(_windows(texts.join(shared, "key"), least_words), "repeated-windows")
-    first = (
+    first = materialize(
         windows.groupBy("digest").agg(F.min(F.struct("id", "key", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-        .where("n > 1").select("digest", "first")
+        .where("n > 1").select("digest", "first"),
+        "first-windows",
     )
     repeated = materialize(
         windows.join(first, "digest").where(f"key <> first.key or place >= first.place + {int(least_words)}")
