@@ -11,6 +11,7 @@ stage's output from storage, not by recomputing the plan that made it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -22,7 +23,7 @@ from procurelake.operators import migrate as M
 from procurelake.operators.constraints import VIOLATIONS, explode_violations, is_valid
 from procurelake.operators.records import header_rows, line_rows, typed_headers, typed_lines
 from procurelake.schemas import BUSINESS_TABLES, HELD_LINE_SCHEMA, QUARANTINE_SCHEMA
-from procurelake.sources.logs import append_migration_log
+from procurelake.sources.logs import append_migration_log, read_migration_log
 from procurelake.sources.warehouse import Snapshot, WarehouseStore, observe
 
 STAGES = ("supplier", "orders", "lines")
@@ -105,15 +106,31 @@ def open_store(
 
 
 def counters(tables: dict[str, DataFrame]) -> dict[str, str]:
-    """Row counts and largest ids of the business tables: the notes that a version needs for a migration to follow."""
+    """Row counts and largest ids of business tables: the notes that a version needs for a migration to follow."""
     notes = {}
-    for name, (_, pk) in BUSINESS_TABLES.items():
+    for name in BUSINESS_TABLES.keys() & tables.keys():
+        pk = BUSINESS_TABLES[name][1]
         row = tables[name].agg(F.count(F.lit(1)), F.max(pk)).first()
         notes[f"rows:{name}"] = str(row[0])
         notes[f"max_id:{name}"] = str(row[1] or 0)
     return notes
 
 
+def publish_changed(store: WarehouseStore, changed: dict[str, DataFrame]) -> int:
+    """Publish a version with the ``changed`` tables written anew and all others where they lie.
+
+    Row counts and largest ids follow. A largest id never falls, so the id of a row that is gone isn't given again.
+    """
+    old, token = store.latest(), store.new_token()
+    parts = old.parts | {table: [store.write_part(table, rows, token)] for table, rows in changed.items()}
+    recount = [table for table in BUSINESS_TABLES if table in changed or f"rows:{table}" not in old.notes]
+    notes = counters({table: store.read_parts(table, parts[table]) for table in recount})
+    for key in notes:
+        if key.startswith("max_id:"):
+            notes[key] = str(max(int(notes[key]), int(old.notes.get(key, 0))))
+    return store.publish(parts, old.notes | notes)
+
+
 class Migration:
     """One migration of a staging extract into a warehouse store."""
 
@@ -153,6 +170,15 @@ class Migration:
         row = violations.orderBy("_seq", "table_name", "column_name", "rule").first()
         return row.asDict() if row is not None else None
 
+    def _log_unlogged(self, snap: Snapshot) -> None:
+        """Log the last run if it published its version but was stopped before it wrote its log row."""
+        outcome = snap.notes.get(f"{RUN}outcome")
+        if outcome is None:
+            return
+        version, message, exception = json.loads(outcome)
+        if read_migration_log(self.spark, self.log_path).where(F.col("m_log_id") == version).isEmpty():
+            append_migration_log(self.spark, self.log_path, message, exception, log_id=version)
+
     # -- the run -----------------------------------------------------------------------------
     def run(
         self,
@@ -174,6 +200,7 @@ class Migration:
         last = STAGES.index(until)
         strict = self.mode == "strict"
         snap: Snapshot = self.store.latest()
+        self._log_unlogged(snap)
         tables = self.store.tables(snap)
         before = {t: int(snap.notes[f"rows:{t}"]) for t in BUSINESS_TABLES}
         bases = {t: int(snap.notes[f"max_id:{t}"]) for t in BUSINESS_TABLES}
@@ -328,6 +355,7 @@ class Migration:
 
         notes = {key: note for key, note in snap.notes.items() if not key.startswith(RUN)} | dict(notes or {})
         notes[f"{RUN}id"] = token
+        notes[f"{RUN}outcome"] = json.dumps([snap.version + 1, message, exception])
         for stage, count in done.items():
             count["left_out"] = records[stage] - sum(count.values())
             notes |= {f"{RUN}{stage}:{name}": str(n) for name, n in count.items()}
@@ -336,6 +364,7 @@ class Migration:
             notes[f"max_id:{t}"] = str(bases[t])
         self.on_progress("publish")
         version = self.store.publish(parts, notes)
+        self.on_progress("log")
         append_migration_log(self.spark, self.log_path, message, exception, log_id=version)
         return MigrationResult(outcomes, before, after, message, exception, version, failed, scratch=self.scratch)
 

@@ -210,7 +210,12 @@ def warehouse_write(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- stage-level jobs: plan one stage, check its rows, write its tables, return what was written ----
 def next_tables(spark: SparkSession, folder: str, stage: str) -> dict[str, DataFrame]:
-    """Write the state of the warehouse after ``stage`` and return its tables as written.
+    """The tables of ``next_store``."""
+    return next_store(spark, folder, stage).tables()
+
+
+def next_store(spark: SparkSession, folder: str, stage: str) -> WarehouseStore:
+    """A new store with the state of the warehouse after ``stage``, written and published.
 
     Every planned row is written, also those that break a rule; the broken rules go to the quarantine table.
     Loaded orders, lines and invoices never change, so they stay where they are and only the added
@@ -237,8 +242,8 @@ def next_tables(spark: SparkSession, folder: str, stage: str) -> dict[str, DataF
         parts[table].append(store.write_part(table, rows, token))
     broken = plan.stage_violations(stage).withColumn("stage", F.lit(stage))
     parts["quarantine"] = [store.write_part("quarantine", broken, token)]
-    store.publish(parts)
-    return store.tables()
+    store.publish(parts | {"held": []})
+    return store
 
 
 def migrate_suppliers(spark: SparkSession, folder: str) -> DataFrame:

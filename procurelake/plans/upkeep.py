@@ -15,9 +15,9 @@ from procurelake.functions import cleaning as C
 from procurelake.functions.formatting import lower_case
 from procurelake.operators import migrate as M
 from procurelake.operators import records as REC
-from procurelake.plans.full_plan import FullPlan
 from procurelake.plans.inputs import Inputs
-from procurelake.plans.migration import STORE_SCHEMAS, counters
+from procurelake.plans.migration import STORE_SCHEMAS, publish_changed
+from procurelake.plans.runs import next_store
 from procurelake.schemas import BUSINESS_TABLES, TABLE_RULES
 from procurelake.session import materialize, run_folder
 from procurelake.sources.warehouse import WarehouseStore
@@ -26,16 +26,6 @@ MONEY_SUM = "decimal(28,2)"
 AMOUNTS = {"orders": "order_total_amount", "order_line": "order_line_amount", "invoice_line": "invoice_amount"}
 
 
-def _publish_changed(spark: SparkSession, inputs: Inputs, purpose: str, changed: dict[str, DataFrame]) -> WarehouseStore:
-    """A store with ``changed`` tables written anew and the others where they lie."""
-    store = WarehouseStore(spark, f"{run_folder(spark, purpose)}/warehouse", STORE_SCHEMAS)
-    token = store.new_token()
-    parts = {table: [place] for table, place in inputs.locations().items()}
-    parts |= {table: [store.write_part(table, rows, token)] for table, rows in changed.items()}
-    store.publish(parts, counters({table: store.read_parts(table, parts[table]) for table in BUSINESS_TABLES}))
-    return store
-
-
 # -- order dates ---------------------------------------------------------------------------
 def correct_order_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Header records whose date was read month first though another reading fits better.
@@ -96,15 +86,19 @@ def spelling_key(name: Column) -> Column:
 
 
 def merge_duplicate_suppliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge suppliers whose names differ only in spelling and move their orders to the one kept.
+    """``merge_spellings`` on the warehouse as the migration of the extract's suppliers and orders leaves it."""
+    return merge_spellings(next_store(spark, folder, "orders"))
+
 
-    Works on the warehouse as the migration of the extract leaves it. The name that comes first by code
-    point is kept with its id and details. A name of nothing but white space and punctuation stays alone.
-    Returns every kept supplier with the names merged into it and its orders, read from the written tables.
+def merge_spellings(store: WarehouseStore) -> DataFrame:
+    """Merge suppliers of ``store`` whose names differ only in spelling and move their orders to the one kept.
+
+    The name that comes first by code point is kept with its id and details. A name of nothing but white space
+    and punctuation stays alone. Suppliers and orders change together, in one new version; where no spellings
+    meet, none is published. Returns every kept supplier with the names merged into it and its orders.
     """
-    inputs = Inputs(spark, folder)
-    plan = FullPlan.of(inputs.extract_raw(), inputs.warehouse())
-    suppliers = plan.supplier_next()
+    tables = store.tables()
+    suppliers, orders = tables["supplier"], tables["orders"]
     keyed = suppliers.select("supplier_id", "name", spelling_key(F.col("name")).alias("_key"))
     keyed = keyed.withColumn("_alone", F.when(F.col("_key") == "", F.col("name")))
     groups = materialize(
@@ -117,12 +111,13 @@ def merge_duplicate_suppliers(spark: SparkSession, folder: str) -> DataFrame:
     moved = groups.select(F.col("kept.supplier_id").alias("_to"), F.explode("members").alias("m")).select(
         F.col("m.supplier_id").alias("_from"), "_to"
     ).where("_from <> _to")
-    orders = plan.orders_next()
-    pointed = orders.join(moved, orders.supplier_id == moved["_from"], "left").withColumn(
-        "supplier_id", F.coalesce("_to", "supplier_id")
-    )
-    kept = suppliers.join(moved, suppliers.supplier_id == moved["_from"], "left_anti")
-    written = _publish_changed(spark, inputs, "merge-suppliers", {"supplier": kept, "orders": pointed}).tables()
+    if not moved.isEmpty():
+        pointed = orders.join(moved, orders.supplier_id == moved["_from"], "left").withColumn(
+            "supplier_id", F.coalesce("_to", "supplier_id")
+        )
+        kept = suppliers.join(moved, suppliers.supplier_id == moved["_from"], "left_anti")
+        publish_changed(store, {"supplier": kept, "orders": pointed})
+    written = store.tables()
 
     totals = written["orders"].where("supplier_id is not null").groupBy("supplier_id").agg(
         F.count(F.lit(1)).alias("orders"), F.sum("order_total_amount").alias("order_total")
@@ -147,13 +142,21 @@ def _latest(records: DataFrame, keys: list[str], table: str, status: str, *also:
 
 
 def refresh_statuses(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the statuses of loaded orders, lines and invoices up to date with the latest matching records.
+    """``update_statuses`` of the delivered warehouse by the extract."""
+    inputs = Inputs(spark, folder)
+    store = WarehouseStore(spark, f"{run_folder(spark, 'refresh-statuses')}/warehouse", STORE_SCHEMAS)
+    store.publish({table: [] for table in STORE_SCHEMAS} | {table: [place] for table, place in inputs.locations().items()})
+    return update_statuses(store, inputs.extract_raw())
+
+
+def update_statuses(store: WarehouseStore, extract: DataFrame) -> DataFrame:
+    """Bring the statuses of orders, lines and invoices in ``store`` up to date with the latest matching records.
 
     Records without a status, or with one too long for its table, are passed over. An invoice takes its
-    hold reason from the same record. Returns one row for every status that changed.
+    hold reason from the same record. The tables in which anything changed are written anew and published
+    together. Returns one row for every status that changed.
     """
-    inputs = Inputs(spark, folder)
-    tables, extract = inputs.warehouse(), inputs.extract_raw()
+    tables = store.tables()
     headers = REC.header_rows(extract).withColumnRenamed("order_status", "status")
     lines = materialize(
         M.resolve_lines(REC.typed_lines(REC.line_rows(extract)), tables["orders"]).where("order_id is not null"),
@@ -173,30 +176,34 @@ def refresh_statuses(spark: SparkSession, folder: str) -> DataFrame:
                 "invoice_hold_reason")
         .join(loaded, key)
         .join(tables["invoice_line"].select("invoice_id", "order_line_id"), "order_line_id")
-        .join(tables["invoice"].select("invoice_id", "invoice_reference", F.col("invoice_status").alias("old_status")),
-              ["invoice_id", "invoice_reference"])
+        .join(tables["invoice"].select("invoice_id", "invoice_reference", F.col("invoice_status").alias("old_status"),
+                                       F.col("invoice_hold_reason").alias("old_reason")), ["invoice_id", "invoice_reference"])
     )
     fresh["invoice"] = billed.groupBy("invoice_id").agg(
-        F.max_by(F.struct("old_status", "new_status", "invoice_hold_reason", "_seq"), "_seq").alias("r")
+        F.max_by(F.struct("old_status", "new_status", "old_reason", "invoice_hold_reason", "_seq"), "_seq").alias("r")
     ).select("invoice_id", "r.*")
 
     statuses = {"orders": "status", "order_line": "order_line_status", "invoice": "invoice_status"}
     changed, changes = {}, []
     for table, status in statuses.items():
-        id_col = BUSINESS_TABLES[table][1]
-        also = ["invoice_hold_reason"] if table == "invoice" else []
-        found = materialize(fresh[table].select(id_col, "old_status", "new_status", "_seq", *also), f"fresh-{table}")
-        new = found.select(F.col(id_col).alias("_id"), "new_status", *[F.col(c).alias(f"_{c}") for c in also])
-        rows = tables[table].join(new, F.col(id_col) == F.col("_id"), "left")
-        matched = F.col("_id").isNotNull()
-        changed[table] = rows.withColumns(
-            {status: F.when(matched, F.col("new_status")).otherwise(F.col(status))}
-            | {c: F.when(matched, F.col(f"_{c}")).otherwise(F.col(c)) for c in also}
-        )
-        changes.append(found.where(~F.col("old_status").eqNullSafe(F.col("new_status"))).select(
+        id_col, differs = BUSINESS_TABLES[table][1], ~F.col("old_status").eqNullSafe(F.col("new_status"))
+        values, either = {status: "new_status"}, differs
+        if table == "invoice":
+            values["invoice_hold_reason"] = "new_reason"
+            fresh[table] = fresh[table].withColumnRenamed("invoice_hold_reason", "new_reason")
+            either = differs | ~F.col("old_reason").eqNullSafe(F.col("new_reason"))
+        found = materialize(fresh[table].where(either), f"fresh-{table}")
+        if not found.isEmpty():
+            new = found.select(F.col(id_col).alias("_id"), *values.values())
+            rows = tables[table].join(new, F.col(id_col) == F.col("_id"), "left")
+            changed[table] = rows.withColumns({
+                c: F.when(F.col("_id").isNotNull(), F.col(value)).otherwise(F.col(c)) for c, value in values.items()
+            })
+        changes.append(found.where(differs).select(
             F.lit(table).alias("table_name"), F.col(id_col).alias("id"), "old_status", "new_status", "_seq"
         ))
-    _publish_changed(spark, inputs, "refresh-statuses", changed)
+    if changed:
+        publish_changed(store, changed)
     return reduce(DataFrame.unionByName, changes)
 
 

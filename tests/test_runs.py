@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from procurelake.operators.records import header_rows, line_rows
@@ -291,3 +292,19 @@ def test_stage_jobs_write_what_they_return(spark, data_dir):
         columns = expected.columns
         assert as_multiset(tables[table].select(*columns).collect()) == as_multiset(expected.collect())
     assert tables["quarantine"].count() == plan.stage_violations("lines").count() > 0
+
+
+def test_a_run_stopped_before_its_log_row_is_logged_by_the_next(spark, tmp_path):
+    ws = runs.Workspace(spark, I.write_folder(spark, tmp_path / "in", [I.header(1, "PO1", "TBC", "Acme", "1")]), "test")
+
+    def stop(step):
+        if step == "log":
+            raise StopRequested(step)
+
+    with pytest.raises(StopRequested):
+        ws.migrate(on_progress=stop)
+    assert read_migration_log(spark, ws.migration_log).count() == 0
+    results = [ws.migrate(), ws.migrate(ws.inputs.extract_raw().where("false"))]
+    log = {r.m_log_id: (r.message, r.exception_message) for r in read_migration_log(spark, ws.migration_log).collect()}
+    failed = (results[0].message, results[0].exception)
+    assert log == {results[0].version - 1: failed, results[0].version: failed, results[1].version: ("Migration Succeeded", None)}

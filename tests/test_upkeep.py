@@ -8,7 +8,7 @@ import pytest
 
 from procurelake.plans import runs, upkeep
 from procurelake.plans.inputs import Inputs
-from procurelake.plans.migration import STORE_SCHEMAS, Migration
+from procurelake.plans.migration import STORE_SCHEMAS
 from procurelake.schemas import BUSINESS_TABLES
 from procurelake.session import run_folder
 from procurelake.sources.warehouse import WarehouseStore
@@ -146,12 +146,33 @@ def test_withdrawing_a_suppliers_first_delivery_keeps_its_id(spark, tmp_path):
     assert {r.order_ref: r.supplier_id for r in left["orders"].collect()} == {"PO2": loaded["Acme"], "PO3": loaded["Bolt"]}
 
 
-def test_a_migration_can_follow_the_upkeep_jobs(spark, tmp_path):
-    folder = I.write_folder(
-        spark, tmp_path / "in", [I.header(1, "PO9", "2022-01-01", "Acme", "7")], supplier=[supplier(1, "ACME"), supplier(2, "Bolt")],
-        orders=[order(1, "PO1", "10", 1)],
-    )
-    inputs = Inputs(spark, folder)
-    store = upkeep._publish_changed(spark, inputs, "test", {"supplier": inputs.table("supplier").where("supplier_id = 2")})
-    after = Migration(spark, store, run_folder(spark, "test")).run(inputs.extract_raw())
-    assert (after.rows_before["supplier"], after.rows_after["supplier"], after.rows_after["orders"]) == (1, 2, 2)
+def test_upkeep_of_a_live_warehouse_between_two_migrations(spark, tmp_path):
+    extract = [
+        I.header(1, "PO1", "2022-01-01", "Acme", "10", batch=1), I.line(2, "PO1-1", "Ink", "10", "INV_PO1", batch=1),
+        I.header(3, "PO2", "2022-01-01", "ACME", "20", batch=1),
+        I.header(4, "PO1", "2022-01-01", "Acme", "10", batch=2, status="Closed"),
+        I.line(5, "PO1-1", "Ink", "10", "INV_PO1", batch=2, inv_status="Held"),
+        I.header(6, "PO3", "2022-01-01", "Bolt", "30", batch=2),
+    ]
+    ws = runs.Workspace(spark, I.write_folder(spark, tmp_path / "in", extract), "test")
+    staging = ws.inputs.extract_raw()
+    ws.migrate(staging.where("batch_no = 1"))
+    ids = {r.name: r.supplier_id for r in ws.store.tables()["supplier"].collect()}
+
+    merged = upkeep.merge_spellings(ws.store).collect()
+    assert [(r.name, r.merged_names, r.orders, r.order_total) for r in merged] == [("ACME", ["Acme"], 2, I.money("30"))]
+    version = ws.store.latest().version
+    assert upkeep.merge_spellings(ws.store).first().merged_names == []
+    assert ws.store.latest().version == version  # nothing was left to merge
+
+    seen = {(r.table_name, r.old_status, r.new_status, r._seq) for r in upkeep.update_statuses(ws.store, staging).collect()}
+    assert seen == {("orders", "Open", "Closed", 4), ("invoice", "Paid", "Held", 5)}
+    version = ws.store.latest().version
+    assert upkeep.update_statuses(ws.store, staging).isEmpty() and ws.store.latest().version == version
+
+    after = ws.migrate(staging.where("batch_no = 2"))
+    assert (after.rows_before["supplier"], after.rows_after["orders"]) == (1, 3)
+    tables = ws.store.tables()
+    assert {r.order_ref: r.status for r in tables["orders"].collect()} == {"PO1": "Closed", "PO2": "Open", "PO3": "Open"}
+    new = {r.name: r.supplier_id for r in tables["supplier"].collect()}
+    assert new["ACME"] == ids["ACME"] and not {new["Acme"], new["Bolt"]} & set(ids.values())  # no id is given twice
