@@ -53,6 +53,13 @@ def test_date_masks(spark):
     assert got == DATE_CASES
 
 
+def test_filter_on_dates_normalizes_each_text_once(spark):
+    df = C.with_normalized_dates(one_column(spark, list(DATE_CASES)), {"d": "v"}).where("d is null")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    filters = [step for step in plan.splitlines() if "Filter" in step]
+    assert sum(step.count("regexp_replace") for step in filters or [plan]) == 1
+
+
 def test_dates_match_record_by_record_parser(spark, data_dir):
     texts = set()
     for r in pq.read_table(data_dir / "sf0.01" / "po_extract.parquet", columns=["order_date", "invoice_date"]).to_pylist():
