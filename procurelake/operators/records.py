@@ -24,6 +24,12 @@ def distinct_records(staging: DataFrame, columns: tuple[str, ...] | list[str] |
     return staging.select("_seq", *cols).distinct()
 
 
+def first_deliveries(staging: DataFrame) -> DataFrame:
+    """Each record once, with the first delivery that brought it."""
+    sent = ("batch_no", "extracted_at")
+    return staging.groupBy(*[c for c in staging.columns if c not in sent]).agg(*[F.min(c).alias(c) for c in sent])
+
+
 def _scanned(df: DataFrame, columns: tuple[str, ...], also: tuple[str, ...] = ()) -> DataFrame:
     return df.select("_seq", *[C.empty_to_null(F.col(c)).alias(c) for c in columns], *also)
 

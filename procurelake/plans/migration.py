@@ -63,6 +63,21 @@ class StopRequested(RuntimeError):
     """Raised by a progress callback to stop a run midway."""
 
 
+@dataclass
+class EarlierRecords:
+    """What earlier runs read and the next run has to judge again, as typed records.
+
+    ``lines`` lacks those that no later run can load: loaded lines, and records that another one with the same values
+    precedes. ``headers`` and the counts are of all records read so far, ``lowest`` is their smallest ``_seq``.
+    """
+
+    headers: DataFrame
+    lines: DataFrame
+    header_count: int
+    line_count: int
+    lowest: int | None
+
+
 @dataclass
 class MigrationResult:
     """What one run did: per-table counts and outcomes, the log entry, and the published version."""
@@ -75,6 +90,7 @@ class MigrationResult:
     version: int
     failed_stage: str | None = None
     scratch: str = ""
+    read: EarlierRecords | None = None
 
 
 def open_store(
@@ -188,6 +204,7 @@ class Migration:
         hold_unresolved: bool = False,
         notes: dict[str, str] | None = None,
         floor: int | None = None,
+        earlier: EarlierRecords | None = None,
     ) -> MigrationResult:
         """Migrate ``staging``; ``until`` names the last stage to run (later ones are skipped).
 
@@ -196,6 +213,9 @@ class Migration:
         table for a later run instead of being reported. ``notes`` are published with the run. New ids
         count from ``floor``, by default the smallest ``_seq`` of the run; give the floor of an earlier run
         to get its ids again from fewer records.
+
+        With ``earlier``, from the result of the run before, this run gives what it would give with the staging of all
+        those runs, but reads only ``staging``, which must not repeat their records.
         """
         last = STAGES.index(until)
         strict = self.mode == "strict"
@@ -217,8 +237,15 @@ class Migration:
             lambda: self._materialize(typed_headers(header_rows(staging)), "headers", {"low": F.min("_seq"), "n": F.count("_seq")}),
             lambda: self._materialize(lines, "lines", {"low": F.min("_seq"), "n": F.count("_seq")}),
         )
+        lows = [h["low"], l["low"]]
+        if earlier is not None:
+            headers, lines = headers.unionByName(earlier.headers), lines.unionByName(earlier.lines)
+            h["n"], l["n"] = h["n"] + earlier.header_count, l["n"] + earlier.line_count
+            lows.append(earlier.lowest)
+        lowest = min([v for v in lows if v is not None], default=None)
         if floor is None:
-            floor = min([v for v in (h["low"], l["low"]) if v is not None], default=0)
+            floor = lowest or 0
+        read = EarlierRecords(headers, lines, h["n"], l["n"], lowest)
         self.on_progress("records")
         records = {"supplier": h["n"], "orders": h["n"], "lines": l["n"]}
         done = {stage: dict.fromkeys(COUNTS, 0) for stage in STAGES}
@@ -307,6 +334,9 @@ class Migration:
                 exception = _describe(first)
             else:
                 loadable = inserts if strict else inserts.where(is_valid())
+                read.lines = M.left_out_lines(resolved).select(*lines.columns).unionByName(
+                    inserts.where(~is_valid()).select(*lines.columns)
+                )
                 loadable, m = self._materialize(
                     loadable.drop(VIOLATIONS),
                     "lines_loaded",
@@ -366,7 +396,7 @@ class Migration:
         version = self.store.publish(parts, notes)
         self.on_progress("log")
         append_migration_log(self.spark, self.log_path, message, exception, log_id=version)
-        return MigrationResult(outcomes, before, after, message, exception, version, failed, scratch=self.scratch)
+        return MigrationResult(outcomes, before, after, message, exception, version, failed, self.scratch, read)
 
 
 def _together(*actions: Callable[[], object]) -> list:

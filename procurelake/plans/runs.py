@@ -8,18 +8,20 @@ returns a small DataFrame describing what it did.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.operators import migrate as M
+from procurelake.operators.records import first_deliveries
 from procurelake.plans import exports as X
 from procurelake.plans.full_plan import FullPlan
 from procurelake.plans.inputs import Inputs
 from procurelake.plans.migration import (
     STAGES,
     STORE_SCHEMAS,
+    EarlierRecords,
     Migration,
     MigrationResult,
     StopRequested,
@@ -30,7 +32,7 @@ from procurelake.plans.migration import (
 )
 from procurelake.schemas import BUSINESS_TABLES
 from procurelake.session import materialize, run_folder, shared_folder
-from procurelake.sources.extract import delivery_numbers
+from procurelake.sources.extract import delivery_numbers, read_staging_store, staging_load
 from procurelake.sources.logs import append_error_log, read_error_log, read_migration_log
 from procurelake.sources.warehouse import WarehouseStore
 
@@ -57,10 +59,27 @@ class Workspace:
         on_progress: Callable[[str], None] | None = None,
         floor: int | None = None,
         notes: dict[str, str] | None = None,
+        earlier: EarlierRecords | None = None,
     ) -> MigrationResult:
         staging = self.inputs.extract_raw() if staging is None else staging
         scratch = f"{self.root}/scratch/{uuid.uuid4().hex}"
-        return Migration(self.spark, self.store, scratch, mode, on_progress).run(staging, until, floor=floor, notes=notes)
+        return Migration(self.spark, self.store, scratch, mode, on_progress).run(
+            staging, until, floor=floor, notes=notes, earlier=earlier
+        )
+
+    def migrate_in_turn(self, mode: str = "strict") -> Iterator[tuple[int, MigrationResult]]:
+        """Migrate staging up to each delivery in turn, each run continuing from the last.
+
+        A record is read with the first delivery that brings it, and again for as long as a run may still load it.
+        """
+        staged = f"{self.root}/staging"
+        staging_load(first_deliveries(self.inputs.extract_raw()), staged)
+        earlier = None
+        for batch in delivery_numbers(self.inputs.extract_raw()):
+            new = read_staging_store(self.spark, staged).where(F.col("batch_no") == batch)
+            result = self.migrate(new, mode, notes={f"{RUN}batch_no": str(batch)}, earlier=earlier)
+            earlier = result.read
+            yield batch, result
 
     @property
     def migration_log(self) -> str:
@@ -124,10 +143,8 @@ def resume_after_stop(spark: SparkSession, folder: str, stop_at: str = "supplier
 def incremental_batch_migration(spark: SparkSession, folder: str) -> DataFrame:
     """Migrate staging up to each delivery in turn, each run continuing from the last."""
     ws = Workspace(spark, folder, "incremental_batch_migration")
-    staging = ws.inputs.extract_raw()
     rows = []
-    for batch in delivery_numbers(staging):
-        result = ws.migrate(staging.where(F.col("batch_no") <= batch))
+    for batch, result in ws.migrate_in_turn():
         after = result.rows_after
         rows.append(
             (batch, after["supplier"], after["orders"], after["order_line"], after["invoice"], result.failed_stage or "succeeded")
@@ -140,13 +157,12 @@ def incremental_batch_migration(spark: SparkSession, folder: str) -> DataFrame:
 def migration_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """What became of the records that each run read, when deliveries are migrated one after another.
 
-    Every run reads all deliveries up to its own and sets invalid records aside. It leaves its counts with the version
+    Every run judges all deliveries up to its own and sets invalid records aside. It leaves its counts with the version
     that it publishes; the report reads them back and migrates nothing.
     """
     ws = Workspace(spark, folder, "migration_run_report")
-    staging = ws.inputs.extract_raw()
-    for batch in delivery_numbers(staging):
-        ws.migrate(staging.where(F.col("batch_no") <= batch), mode="quarantine", notes={f"{RUN}batch_no": str(batch)})
+    for _ in ws.migrate_in_turn("quarantine"):
+        pass
     return run_counts(ws.store, "batch_no").withColumn("batch_no", F.col("batch_no").cast("int"))
 
 

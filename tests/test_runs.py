@@ -148,6 +148,17 @@ def test_incremental_runs_grow_monotonically(spark, tmp_path):
     ]
 
 
+def test_runs_in_turn_judge_again_only_what_can_still_load(spark, tmp_path):
+    folder = three_deliveries(spark, tmp_path / "in")
+    in_turn, whole = runs.Workspace(spark, folder, "test"), runs.Workspace(spark, folder, "test")
+    again = [sorted(r._seq for r in result.read.lines.collect()) for _, result in in_turn.migrate_in_turn("quarantine")]
+    assert again == [[3], [6], [6]]
+    for batch in (1, 2, 3):
+        whole.migrate(whole.inputs.extract_raw().where(f"batch_no <= {batch}"), mode="quarantine")
+    for table, rows in whole.store.tables().items():
+        assert sorted(map(str, in_turn.store.tables()[table].collect())) == sorted(map(str, rows.collect()))
+
+
 def test_run_all_logs_an_empty_second_highest_report(spark, tmp_path):
     # Invented rows: two orders with the same total, so there is no second-highest total.
     folder = I.write_folder(
