@@ -60,6 +60,17 @@ class Landings:
         """Add rows of one delivery to staging, then announce them with a one-row notice file."""
         landing = uuid.uuid4().hex
         staging_load(delivery, f"{self.staging}/landing={landing}")
+        self._announce(landing, batch_no)
+
+    def land_all(self, extract: DataFrame) -> None:
+        """Add the rows of all deliveries to staging in one pass, then announce them one by one, in order."""
+        landing = uuid.uuid4().hex
+        named = extract.withColumn("landing", F.concat(F.lit(f"{landing}-"), "batch_no"))
+        named.write.mode("append").partitionBy("landing", "batch_no").parquet(self.staging)
+        for batch_no in delivery_numbers(extract):
+            self._announce(f"{landing}-{batch_no}", batch_no)
+
+    def _announce(self, landing: str, batch_no: int) -> None:
         self.spark.createDataFrame([(batch_no, landing)], NOTICE_SCHEMA).coalesce(1).write.mode("append").json(self.notices)
 
     def take(self, each: Callable[[DataFrame, int], None]) -> None:
@@ -135,9 +146,7 @@ class DeliveryStream(Landings):
 def _start(spark: SparkSession, folder: str, purpose: str) -> DeliveryStream:
     inputs = Inputs(spark, folder)
     stream = DeliveryStream(spark, run_folder(spark, purpose), inputs)
-    raw = inputs.extract_raw()
-    for k in delivery_numbers(raw):
-        stream.land(raw.where(F.col("batch_no") == k), k)
+    stream.land_all(inputs.extract_raw())
     return stream
 
 

@@ -12,6 +12,7 @@ from procurelake.plans.inputs import Inputs
 from procurelake.plans.migration import StopRequested, run_counts
 from procurelake.schemas import BUSINESS_TABLES
 from procurelake.sources.logs import read_error_log, read_migration_log
+from procurelake.sources.extract import read_staging_store
 from procurelake.streaming import extract_stream
 from tests import invented as I
 from tests.conftest import as_multiset
@@ -319,3 +320,17 @@ def test_a_run_stopped_before_its_log_row_is_logged_by_the_next(spark, tmp_path)
     log = {r.m_log_id: (r.message, r.exception_message) for r in read_migration_log(spark, ws.migration_log).collect()}
     failed = (results[0].message, results[0].exception)
     assert log == {results[0].version - 1: failed, results[0].version: failed, results[1].version: ("Migration Succeeded", None)}
+
+
+def test_deliveries_land_together_and_are_taken_one_by_one(spark, tmp_path):
+    extract = Inputs(spark, three_deliveries(spark, tmp_path / "in")).extract_raw()
+    landings, taken = extract_stream.Landings(spark, str(tmp_path / "root")), []
+
+    def each(notices, epoch):
+        for batch_no, landing in notices.collect():
+            rows = read_staging_store(spark, f"{landings.staging}/landing={landing}").collect()
+            taken.append((batch_no, sorted(r._seq for r in rows)))
+
+    landings.land_all(extract)
+    landings.take(each)
+    assert taken == [(1, [1, 2, 3]), (2, [4, 5, 5, 6]), (3, [7, 8])]
