@@ -211,6 +211,8 @@ LINE_FIELDS = (
     "invoice_amount",
     "invoice_description",
 )
+# The arrival number of lines that are loaded already: before any record's.
+LOADED = -(1 << 63)
 
 
 def resolve_lines(lines: DataFrame, orders_next: DataFrame) -> DataFrame:
@@ -226,8 +228,8 @@ def resolve_lines(lines: DataFrame, orders_next: DataFrame) -> DataFrame:
 
 
 def left_out_lines(resolved: DataFrame) -> DataFrame:
-    """Records the line stage cannot place: unresolved order or non-numeric line number."""
-    return resolved.where(F.col("order_id").isNull() | F.col("order_line_number").isNull())
+    """Each record the line stage cannot place, once: unresolved order or non-numeric line number."""
+    return resolved.where(F.col("order_id").isNull() | F.col("order_line_number").isNull()).distinct()
 
 
 def line_firsts(resolved: DataFrame) -> DataFrame:
@@ -285,22 +287,36 @@ def loaded_invoiced_keys(
 
 
 def new_lines(
-    firsts: DataFrame, order_line: DataFrame, invoice_line: DataFrame, invoice: DataFrame
+    resolved: DataFrame, order_line: DataFrame, invoice_line: DataFrame, invoice: DataFrame
 ) -> DataFrame:
-    """Candidate records whose line (and reference, if invoiced) is not loaded yet.
+    """The records that the source's two match rules add to the loaded lines.
 
-    ``firsts`` is read three times and should be stored.
+    Taking records by ``_seq``, an invoiced record is added unless a line with its four-part key
+    and reference was added before, and an uninvoiced one unless any line with its key was. So an
+    invoiced record is added when it is first for (key, reference), and an uninvoiced one
+    when it is first among *all* records with its key. Loaded lines count as records that came before
+    all others. NULL key parts never match, so such a record forms a group of its own.
+
+    ``resolved`` may hold copies of a record, of which one is added. It is read twice and should be stored. Both rules
+    are windows over one key's rows in one order, so records and loaded lines are shuffled and sorted once.
     """
-    orders_touched = firsts.select("order_id").distinct()
-    uninvoiced = firsts.where(F.col("invoice_reference").isNull()).join(
-        loaded_line_keys(order_line, orders_touched), list(LINE_KEY), "left_anti"
-    )
-    invoiced = firsts.where(F.col("invoice_reference").isNotNull()).join(
-        loaded_invoiced_keys(order_line, invoice_line, invoice, orders_touched),
-        list(LINE_KEY) + ["invoice_reference"],
-        "left_anti",
+    placeable = resolved.where(F.col("order_id").isNotNull() & F.col("order_line_number").isNotNull()).select(*LINE_FIELDS)
+    touched = placeable.select("order_id").distinct()
+    loaded = loaded_line_keys(order_line, touched).withColumn("invoice_reference", F.lit(None).cast("string")).unionByName(
+        loaded_invoiced_keys(order_line, invoice_line, invoice, touched)
     )
-    return uninvoiced.unionByName(invoiced)
+    rows = placeable.unionByName(loaded.withColumn("_seq", F.lit(LOADED)), allowMissingColumns=True)
+    has_null = F.lit(False)
+    for c in LINE_KEY:
+        has_null = has_null | F.col(c).isNull()
+    rows = rows.withColumn("_solo", F.when(has_null, F.col("_seq")))
+    of_key = Window.partitionBy(*LINE_KEY, "_solo").orderBy("invoice_reference", "_seq")
+    of_reference = Window.partitionBy(*LINE_KEY, "_solo", "invoice_reference").orderBy("_seq")
+    ranked = rows.withColumn(
+        "_key_first", F.min("_seq").over(of_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ).withColumn("_place", F.row_number().over(of_reference))
+    first = (F.col("_place") == 1) & (F.col("invoice_reference").isNotNull() | (F.col("_seq") == F.col("_key_first")))
+    return ranked.where(first & (F.col("_seq") != LOADED)).select(*LINE_FIELDS)
 
 
 def line_inserts(added: DataFrame, bases: dict[str, int], floor: int) -> DataFrame:

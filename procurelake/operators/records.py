@@ -43,15 +43,24 @@ def header_rows(extract: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
     reference (present, not empty, no '-') so that it reaches the Parquet scan, and empty texts
     become NULL afterwards.
     """
+    return distinct_records(header_copies(extract, also), HEADER_COLUMNS + also)
+
+
+def header_copies(extract: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """As ``header_rows``, with every copy of a record. No row is shuffled."""
     ref = F.col("order_ref")
     headers = extract.where(ref.isNotNull() & (ref != F.lit("")) & ~ref.contains("-"))
-    return distinct_records(_scanned(headers, HEADER_COLUMNS, also), HEADER_COLUMNS + also)
+    return _scanned(headers, HEADER_COLUMNS, also)
 
 
 def line_rows(extract: DataFrame) -> DataFrame:
     """Line records: a reference containing '-', with their raw line and invoice fields."""
-    lines = extract.where(F.col("order_ref").contains("-"))
-    return distinct_records(_scanned(lines, LINE_COLUMNS), LINE_COLUMNS)
+    return distinct_records(line_copies(extract), LINE_COLUMNS)
+
+
+def line_copies(extract: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """As ``line_rows``, with every copy of a record. No row is shuffled."""
+    return _scanned(extract.where(F.col("order_ref").contains("-")), LINE_COLUMNS, also)
 
 
 def split_invoiced(lines: DataFrame) -> DataFrame:
@@ -65,8 +74,8 @@ def split_order_ref(lines: DataFrame) -> DataFrame:
     return lines.select("_seq", C.parent_ref(ref).alias("parent_ref"), C.line_number(ref).alias("line_number"))
 
 
-def typed_headers(headers: DataFrame) -> DataFrame:
-    """Header records with the cleaned fields the supplier and order stages use."""
+def typed_headers(headers: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Header records with the cleaned fields the supplier and order stages use, and the columns ``also``."""
     return headers.select(
         "_seq",
         "order_ref",
@@ -80,11 +89,12 @@ def typed_headers(headers: DataFrame) -> DataFrame:
         C.clean_amount(F.col("order_total_amount")).alias("order_total_amount"),
         "order_description",
         F.col("order_status").alias("status"),
+        *also,
     ).transform(lambda df: C.with_normalized_dates(df, {"order_date": "order_date"}))
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
-    """Line records with the cleaned fields the line and invoice stages use."""
+def typed_lines(lines: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Line records with the cleaned fields the line and invoice stages use, and the columns ``also``."""
     ref = F.col("order_ref")
     return lines.select(
         "_seq",
@@ -99,4 +109,5 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         "invoice_hold_reason",
         C.clean_amount(F.col("invoice_amount")).alias("invoice_amount"),
         "invoice_description",
+        *also,
     ).transform(lambda df: C.with_normalized_dates(df, {"invoice_date": "invoice_date"}))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from procurelake.operators import migrate as M
 from procurelake.operators.constraints import explode_violations
-from procurelake.operators.records import header_rows, line_rows, typed_headers, typed_lines
+from procurelake.operators.records import header_rows, line_copies, typed_headers, typed_lines
 from procurelake.schemas import BUSINESS_TABLES
 from procurelake.session import materialize
 
@@ -38,9 +38,10 @@ class FullPlan:
     def headers(self) -> DataFrame:
         return materialize(typed_headers(header_rows(self.staging)), "plan-headers")
 
-    @cached_property
+    @property
     def lines(self) -> DataFrame:
-        return materialize(typed_lines(line_rows(self.staging)), "plan-lines")
+        """Typed line records, with their copies. They are stored only once their orders are resolved."""
+        return typed_lines(line_copies(self.staging))
 
     @cached_property
     def floor(self) -> int:
@@ -97,8 +98,7 @@ class FullPlan:
     @cached_property
     def _line_inserts(self) -> DataFrame:
         t = self.tables
-        firsts = materialize(M.line_firsts(self._resolved), "plan-line-firsts")
-        added = M.new_lines(firsts, t["order_line"], t["invoice_line"], t["invoice"])
+        added = M.new_lines(self._resolved, t["order_line"], t["invoice_line"], t["invoice"])
         bases = {name: self._largest_id(name) for name in ("order_line", "invoice", "invoice_line")}
         return materialize(M.line_inserts(added, bases, self.floor), "plan-line-inserts")
 

@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal
+
 import pytest
+from pyspark.sql import functions as F
 
 from procurelake import jobs
 from procurelake.operators import migrate
@@ -65,3 +69,22 @@ def test_loaded_lines_are_restricted_before_their_invoices(spark, data_dir):
     assert depth["Join Inner"] < depth["LeftSemi"]
     inner = [line for line in text.splitlines() if "Join Inner" in line]
     assert "invoice_id" in inner[0] and "order_line_id" in inner[1]
+
+
+def test_new_lines_shuffles_records_once_and_adds_one_of_their_copies(spark):
+    # Made-up records: a line already loaded under INV_1, sent again, billed twice more, and a line without a number.
+    amount = Decimal("5.00")
+    record = lambda seq, number, reference: (seq, 1, number, "Pens", amount, reference)
+    rows = [record(1, 1, "INV_1"), record(2, 1, "INV_2"), record(2, 1, "INV_2"), record(3, 1, "INV_2"), record(4, 1, None),
+            record(5, 2, None), record(5, 2, None), record(6, 2, "INV_3"), record(7, None, None)]
+    names = "_seq bigint, order_id bigint, order_line_number bigint, order_line_description string, order_line_amount decimal(18,2), invoice_reference string"
+    resolved = spark.createDataFrame(rows, names)
+    for column in set(migrate.LINE_FIELDS) - set(resolved.columns):
+        resolved = resolved.withColumn(column, F.lit(None).cast("string"))
+    loaded = spark.createDataFrame([(9, *rows[0][1:5])], names.replace("_seq", "order_line_id").rsplit(",", 1)[0])
+    billed = spark.createDataFrame([(9, 8)], "order_line_id bigint, invoice_id bigint")
+    invoice = spark.createDataFrame([(8, "INV_1")], "invoice_id bigint, invoice_reference string")
+    added = migrate.new_lines(resolved, loaded, billed, invoice)
+    assert sorted(r._seq for r in added.collect()) == [2, 5, 6]
+    plan = migrate.new_lines(resolved, loaded, billed, invoice)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+L, order_line_number", plan)) == 1
