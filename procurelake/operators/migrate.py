@@ -232,34 +232,6 @@ def left_out_lines(resolved: DataFrame) -> DataFrame:
     return resolved.where(F.col("order_id").isNull() | F.col("order_line_number").isNull()).distinct()
 
 
-def line_firsts(resolved: DataFrame) -> DataFrame:
-    """The records the source's two match rules would add, before looking at loaded lines.
-
-    Taking records by ``_seq``, an invoiced record is added unless a line with its four-part key
-    and reference was added before, and an uninvoiced one unless any line with its key was. So an
-    invoiced record is a candidate when it is first for (key, reference), and an uninvoiced one
-    when it is first among *all* records with its key. NULL key parts never match, so such a
-    record forms a group of its own.
-
-    Records are aggregated to one per (key, reference) first — a partial aggregate, so large
-    groups of copies collapse map-side — and the window then runs over those few rows per key.
-    """
-    placeable = resolved.where(F.col("order_id").isNotNull() & F.col("order_line_number").isNotNull())
-    has_null = F.lit(False)
-    for c in LINE_KEY:
-        has_null = has_null | F.col(c).isNull()
-    solo = F.when(has_null, F.col("_seq")).alias("_solo")
-    grouped = placeable.groupBy(*LINE_KEY, solo, "invoice_reference").agg(
-        F.min_by(F.struct(*[c for c in LINE_FIELDS if c not in LINE_KEY and c != "invoice_reference"]), "_seq").alias("r")
-    )
-    w = Window.partitionBy(*LINE_KEY, "_solo")
-    ranked = grouped.withColumn("_key_first", F.min("r._seq").over(w))
-    keep = F.col("invoice_reference").isNotNull() | (F.col("r._seq") == F.col("_key_first"))
-    return ranked.where(keep).select(
-        *LINE_KEY, "invoice_reference", *[F.col("r." + c).alias(c) for c in LINE_FIELDS if c not in LINE_KEY and c != "invoice_reference"]
-    ).select(*LINE_FIELDS)
-
-
 def loaded_line_keys(order_line: DataFrame, for_orders: DataFrame | None = None) -> DataFrame:
     """Four-part keys of loaded lines, restricted to the given orders when they are known."""
     ol = order_line

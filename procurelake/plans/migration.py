@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from procurelake.operators import migrate as M
 from procurelake.operators.constraints import VIOLATIONS, explode_violations, is_valid
-from procurelake.operators.records import header_rows, line_rows, typed_headers, typed_lines
+from procurelake.operators.records import header_copies, line_copies, typed_headers, typed_lines
 from procurelake.schemas import BUSINESS_TABLES, HELD_LINE_SCHEMA, QUARANTINE_SCHEMA
 from procurelake.sources.logs import append_migration_log, read_migration_log
 from procurelake.sources.warehouse import Snapshot, WarehouseStore, observe
@@ -55,6 +55,11 @@ def _sizes() -> dict:
     return {"rows": F.count(F.lit(1)), "invalid": F.count(F.when(F.size(VIOLATIONS) > 0, 1))}
 
 
+def _records(df: DataFrame) -> tuple[int, int | None]:
+    """How many records ``df`` has, copies not counted, and their smallest ``_seq``."""
+    return tuple(df.agg(F.countDistinct("_seq"), F.min("_seq")).first())
+
+
 def _count_and_max(pk: str) -> dict:
     return {"n": F.count(F.lit(1)), "top": F.max(pk)}
 
@@ -68,7 +73,8 @@ class EarlierRecords:
     """What earlier runs read and the next run has to judge again, as typed records.
 
     ``lines`` lacks those that no later run can load: loaded lines, and records that another one with the same values
-    precedes. ``headers`` and the counts are of all records read so far, ``lowest`` is their smallest ``_seq``.
+    precedes. ``headers`` and the counts are of all records read so far, ``lowest`` is their smallest ``_seq``. Frames
+    may hold copies of a record; counts are without them.
     """
 
     headers: DataFrame
@@ -198,7 +204,7 @@ class Migration:
     # -- the run -----------------------------------------------------------------------------
     def run(
         self,
-        staging: DataFrame,
+        staging: DataFrame | tuple[DataFrame, DataFrame],
         until: str = "lines",
         extra_lines: DataFrame | None = None,
         hold_unresolved: bool = False,
@@ -208,6 +214,8 @@ class Migration:
     ) -> MigrationResult:
         """Migrate ``staging``; ``until`` names the last stage to run (later ones are skipped).
 
+        ``staging`` is an extract, or its typed header and line records if they are stored already.
+
         ``extra_lines`` are typed line records carried over from earlier runs (held lines). With
         ``hold_unresolved``, line records whose order cannot be resolved are kept in the ``held``
         table for a later run instead of being reported. ``notes`` are published with the run. New ids
@@ -229,25 +237,25 @@ class Migration:
         outcomes = {t: "skipped" for t in BUSINESS_TABLES}
         token = self.store.new_token()
 
-        lines = typed_lines(line_rows(staging))
+        stored = isinstance(staging, tuple)
+        headers, lines = staging if stored else (typed_headers(header_copies(staging)), typed_lines(line_copies(staging)))
         if extra_lines is not None:
-            lines = lines.unionByName(extra_lines.select(*lines.columns)).distinct()
-        # Headers and lines are independent: write both at once so their jobs share the executors.
-        (headers, h), (lines, l) = _together(
-            lambda: self._materialize(typed_headers(header_rows(staging)), "headers", {"low": F.min("_seq"), "n": F.count("_seq")}),
-            lambda: self._materialize(lines, "lines", {"low": F.min("_seq"), "n": F.count("_seq")}),
+            lines = lines.unionByName(extra_lines.select(*lines.columns))
+        # Independent of each other, so their jobs share the executors. Lines are stored with their orders, later.
+        headers, (header_count, *lows), (line_count, low) = _together(
+            lambda: headers if stored else self._materialize(headers, "headers"), lambda: _records(headers), lambda: _records(lines)
         )
-        lows = [h["low"], l["low"]]
+        lows.append(low)
         if earlier is not None:
             headers, lines = headers.unionByName(earlier.headers), lines.unionByName(earlier.lines)
-            h["n"], l["n"] = h["n"] + earlier.header_count, l["n"] + earlier.line_count
+            header_count, line_count = header_count + earlier.header_count, line_count + earlier.line_count
             lows.append(earlier.lowest)
         lowest = min([v for v in lows if v is not None], default=None)
         if floor is None:
             floor = lowest or 0
-        read = EarlierRecords(headers, lines, h["n"], l["n"], lowest)
+        read = EarlierRecords(headers, lines, header_count, line_count, lowest)
         self.on_progress("records")
-        records = {"supplier": h["n"], "orders": h["n"], "lines": l["n"]}
+        records = {"supplier": header_count, "orders": header_count, "lines": line_count}
         done = {stage: dict.fromkeys(COUNTS, 0) for stage in STAGES}
 
         quarantine: list[DataFrame] = []
@@ -310,21 +318,20 @@ class Migration:
 
         # Lines and invoices ---------------------------------------------------------------
         if failed is None and last >= 2:
-            no_place = F.col("order_line_number").isNull() | F.col("order_id").isNull()
-            if hold_unresolved:
-                no_place = no_place & F.col("order_id").isNotNull()
-            resolved, placed = self._materialize(
-                M.resolve_lines(lines, orders_next), "lines_resolved", {"no_place": F.count(F.when(no_place, 1))}
-            )
+            resolved = self._materialize(M.resolve_lines(lines, orders_next), "lines_resolved")
             left_out = M.left_out_lines(resolved)
             if hold_unresolved:
-                unresolved = resolved.where(F.col("order_id").isNull()).select(*HELD_LINE_SCHEMA.fieldNames())
+                unresolved = left_out.where(F.col("order_id").isNull()).select(*HELD_LINE_SCHEMA.fieldNames())
                 parts["held"] = [self.store.write_part("held", unresolved, token)]
                 left_out = left_out.where(F.col("order_id").isNotNull())
-            left_out = M.left_out_checks(left_out)
-            firsts = self._materialize(M.line_firsts(resolved), "line_firsts")
-            added = M.new_lines(firsts, tables["order_line"], tables["invoice_line"], tables["invoice"])
-            inserts, sizes = self._materialize(M.line_inserts(added, bases, floor), "line_inserts", _sizes())
+            added = M.new_lines(resolved, tables["order_line"], tables["invoice_line"], tables["invoice"])
+            valid = lambda column: F.when(is_valid(), column)
+            loaded = {"lines": F.count(valid(F.lit(1))), "invoices": F.count(valid(F.col("invoice_id")))}
+            tops = {t: F.max(valid(F.col(f"{t}_id"))) for t in STAGE_TABLES["lines"]}
+            (left_out, placed), (inserts, m) = _together(
+                lambda: self._materialize(M.left_out_checks(left_out), "lines_left_out", {"no_place": F.count(F.lit(1))}),
+                lambda: self._materialize(M.line_inserts(added, bases, floor), "line_inserts", _sizes() | loaded | tops),
+            )
             violations = explode_violations(inserts, F.col("v.table_name"), key="parent_ref").unionByName(
                 explode_violations(left_out, F.col("v.table_name"), key="parent_ref")
             )
@@ -334,23 +341,11 @@ class Migration:
                 exception = _describe(first)
             else:
                 loadable = inserts if strict else inserts.where(is_valid())
-                read.lines = M.left_out_lines(resolved).select(*lines.columns).unionByName(
+                read.lines = left_out.select(*lines.columns).unionByName(
                     inserts.where(~is_valid()).select(*lines.columns)
                 )
-                loadable, m = self._materialize(
-                    loadable.drop(VIOLATIONS),
-                    "lines_loaded",
-                    {
-                        "lines": F.count(F.lit(1)),
-                        "invoices": F.count("invoice_id"),
-                        "order_line": F.max("order_line_id"),
-                        "invoice": F.max("invoice_id"),
-                        "invoice_line": F.max("invoice_line_id"),
-                    },
-                )
-                done["lines"] |= {"added": m["lines"], "quarantined": placed["no_place"] + sizes["invalid"]}
+                done["lines"] |= {"added": m["lines"], "quarantined": placed["no_place"] + m["invalid"]}
                 added_rows = {"order_line": m["lines"], "invoice": m["invoices"], "invoice_line": m["invoices"]}
-                tops = {t: m[t] for t in ("order_line", "invoice", "invoice_line")}
                 pending = [
                     (table, rows)
                     for table, rows in (
@@ -366,7 +361,7 @@ class Migration:
                 for table in ("order_line", "invoice", "invoice_line"):
                     self.on_progress(table)
                     after[table] = before[table] + added_rows[table]
-                    bases[table] = max(bases[table], tops[table] or 0)
+                    bases[table] = max(bases[table], m[table] or 0)
                     outcomes[table] = "loaded"
 
         if failed is not None:

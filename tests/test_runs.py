@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -334,3 +336,13 @@ def test_deliveries_land_together_and_are_taken_one_by_one(spark, tmp_path):
     landings.land_all(extract)
     landings.take(each)
     assert taken == [(1, [1, 2, 3]), (2, [4, 5, 5, 6]), (3, [7, 8])]
+
+
+def test_a_run_stores_each_loaded_line_record_twice(spark, tmp_path):
+    """With its order, and with its ids; tables are written from the latter."""
+    rows = [I.header(1, "PO1", "2022-01-01", "Acme", "5"), I.line(2, "PO1-1", "Pens", "5", "INV_1"), I.line(2, "PO1-1", "Pens", "5", "INV_1")]
+    ws = runs.Workspace(spark, I.write_folder(spark, tmp_path / "in", rows), "test")
+    scratch = Path(ws.migrate().scratch)
+    stored = [spark.read.parquet(str(path)) for path in scratch.iterdir()]
+    assert len([df for df in stored if "invoice_description" in df.columns and not df.isEmpty()]) == 2
+    assert ws.store.tables()["order_line"].count() == 1
