@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from procurelake.functions import cleaning as C
 from procurelake.schemas import HEADER_COLUMNS, LINE_COLUMNS
+from procurelake.session import materialize
 
 
 def distinct_records(staging: DataFrame, columns: tuple[str, ...] | list[str] | None = None) -> DataFrame:
@@ -25,9 +26,14 @@ def distinct_records(staging: DataFrame, columns: tuple[str, ...] | list[str] |
 
 
 def first_deliveries(staging: DataFrame) -> DataFrame:
-    """Each record once, with the first delivery that brought it."""
-    sent = ("batch_no", "extracted_at")
-    return staging.groupBy(*[c for c in staging.columns if c not in sent]).agg(*[F.min(c).alias(c) for c in sent])
+    """The rows of ``staging`` without those that repeat a record of an earlier delivery.
+
+    Only record and delivery numbers are shuffled to find the repeated records, which are stored; whole rows only meet
+    them in a join.
+    """
+    sent = staging.groupBy("_seq").agg(F.min("batch_no").alias("_first"), F.max("batch_no").alias("_last"))
+    again = materialize(sent.where("_first < _last").select("_seq", "_first"), "records-sent-again")
+    return staging.join(again, "_seq", "left").where("_first is null or batch_no = _first").select(*staging.columns)
 
 
 def _scanned(df: DataFrame, columns: tuple[str, ...], also: tuple[str, ...] = ()) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from procurelake.operators import migrate as M
-from procurelake.operators.records import first_deliveries
+from procurelake.operators.records import first_deliveries, header_copies, line_copies, typed_headers, typed_lines
 from procurelake.plans import exports as X
 from procurelake.plans.full_plan import FullPlan
 from procurelake.plans.inputs import Inputs
@@ -32,7 +32,7 @@ from procurelake.plans.migration import (
 )
 from procurelake.schemas import BUSINESS_TABLES
 from procurelake.session import materialize, run_folder, shared_folder
-from procurelake.sources.extract import delivery_numbers, read_staging_store, staging_load
+from procurelake.sources.extract import delivery_numbers
 from procurelake.sources.logs import append_error_log, read_error_log, read_migration_log
 from procurelake.sources.warehouse import WarehouseStore
 
@@ -53,7 +53,7 @@ class Workspace:
 
     def migrate(
         self,
-        staging: DataFrame | None = None,
+        staging: DataFrame | tuple[DataFrame, DataFrame] | None = None,
         mode: str = "strict",
         until: str = "lines",
         on_progress: Callable[[str], None] | None = None,
@@ -70,17 +70,26 @@ class Workspace:
     def migrate_in_turn(self, mode: str = "strict") -> Iterator[tuple[int, MigrationResult]]:
         """Migrate staging up to each delivery in turn, each run continuing from the last.
 
-        A record is read with the first delivery that brings it, and again for as long as a run may still load it.
+        All records are typed and stored once, by the first delivery that brings them. A run reads those of its own
+        delivery, and earlier ones for as long as a run may still load them.
         """
-        staged = f"{self.root}/staging"
-        staging_load(first_deliveries(self.inputs.extract_raw()), staged)
+        staging, sent = first_deliveries(self.inputs.extract_raw()), ("batch_no",)
+        records = [
+            self._by_delivery(typed_headers(header_copies(staging, sent), sent), "headers"),
+            self._by_delivery(typed_lines(line_copies(staging, sent), sent), "lines"),
+        ]
         earlier = None
         for batch in delivery_numbers(self.inputs.extract_raw()):
-            new = read_staging_store(self.spark, staged).where(F.col("batch_no") == batch)
+            new = tuple(rows.where(F.col("batch_no") == batch).drop("batch_no") for rows in records)
             result = self.migrate(new, mode, notes={f"{RUN}batch_no": str(batch)}, earlier=earlier)
             earlier = result.read
             yield batch, result
 
+    def _by_delivery(self, records: DataFrame, name: str) -> DataFrame:
+        path = f"{self.root}/records/{name}"
+        records.write.partitionBy("batch_no").parquet(path)
+        return self.spark.read.schema(records.schema).parquet(path)
+
     @property
     def migration_log(self) -> str:
         return f"{self.store.root}/migration_log"

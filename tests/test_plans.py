@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from procurelake import jobs
 from procurelake.operators import migrate
+from procurelake.operators.records import first_deliveries
 from procurelake.plans.inputs import Inputs
+from tests import invented as I
 
 LAZY_JOBS = [
     "header_rows", "line_rows", "split_invoiced", "split_order_ref", "clean_amounts", "normalize_dates",
@@ -88,3 +90,10 @@ def test_new_lines_shuffles_records_once_and_adds_one_of_their_copies(spark):
     assert sorted(r._seq for r in added.collect()) == [2, 5, 6]
     plan = migrate.new_lines(resolved, loaded, billed, invoice)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+L, order_line_number", plan)) == 1
+
+
+def test_deliveries_are_told_apart_without_shuffling_texts(spark, tmp_path):
+    rows = [I.header(1, "PO1", None, "Acme", "1", batch=1), I.header(1, "PO1", None, "Acme", "1", batch=2), I.header(2, "PO2", None, "Acme", "1", batch=2)]
+    found = first_deliveries(Inputs(spark, I.write_folder(spark, tmp_path / "in", rows)).extract_raw())
+    assert sorted((r._seq, r.batch_no) for r in found.collect()) == [(1, 1), (2, 2)]
+    assert not re.search(r"Exchange hashpartitioning\([^)]*order_ref", found._jdf.queryExecution().executedPlan().toString())
