@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from procurelake.functions import cleaning as C
 from procurelake.operators.constraints import VIOLATIONS, rule_checks
+from procurelake.session import materialize
 
 SUPPLIER_VALUES = ("address", "contact_number_1", "contact_number_2", "contact_person", "email_address")
 LINE_KEY = ("order_id", "order_line_number", "order_line_description", "order_line_amount")
@@ -215,14 +216,23 @@ LINE_FIELDS = (
 LOADED = -(1 << 63)
 
 
-def resolve_lines(lines: DataFrame, orders_next: DataFrame) -> DataFrame:
+def named_orders(orders: DataFrame, lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
+    """The ``orders`` whose reference some line record, or header record if given, names."""
+    wanted = lines.select(F.col("parent_ref").alias("order_ref"))
+    if headers is not None:
+        wanted = wanted.unionByName(headers.select("order_ref"))
+    return orders.join(wanted.where(F.col("order_ref").isNotNull()).distinct(), "order_ref", "left_semi")
+
+
+def resolve_lines(lines: DataFrame, orders_next: DataFrame, named: bool = False) -> DataFrame:
     """Typed line records with ``order_id`` of the one next-state order of their parent reference.
 
     Only orders whose reference some line record names are counted, so the work follows the
-    size of the delivery rather than of the whole orders table.
+    size of the delivery rather than of the whole orders table. ``named`` says that ``orders_next`` is
+    limited to the delivery's orders already.
     """
-    wanted = lines.select(F.col("parent_ref").alias("order_ref")).where(F.col("order_ref").isNotNull()).distinct()
-    keys = key_matches(orders_next.join(wanted, "order_ref", "left_semi"), "order_ref", "order_id", "o")
+    orders = orders_next if named else named_orders(orders_next, lines)
+    keys = key_matches(orders, "order_ref", "order_id", "o")
     j = lines.join(keys, F.col("parent_ref") == F.col("o_key"), "left")
     return j.select(*[c for c in lines.columns], F.col("o_id").alias("order_id"))
 
@@ -258,8 +268,32 @@ def loaded_invoiced_keys(
     )
 
 
+def loaded_matches(
+    order_line: DataFrame, invoice_line: DataFrame, invoice: DataFrame, for_orders: DataFrame
+) -> DataFrame:
+    """Four-part keys of the loaded lines of ``for_orders``: each once alone, and with every reference billed against it.
+
+    The lines found are stored before their invoices are looked up. So where a delivery has few orders that were
+    loaded before it, Spark knows that and sends those to the loaded tables, which are scanned and never shuffled.
+    """
+    lines = materialize(
+        order_line.join(for_orders, "order_id", "left_semi").select("order_line_id", *LINE_KEY), "loaded-lines"
+    )
+    billed = materialize(
+        lines.join(invoice_line.select("order_line_id", "invoice_id"), "order_line_id").select(*LINE_KEY, "invoice_id"),
+        "billed-lines",
+    )
+    return lines.select(*LINE_KEY, F.lit(None).cast("string").alias("invoice_reference")).unionByName(
+        billed.join(invoice.select("invoice_id", "invoice_reference"), "invoice_id").select(*LINE_KEY, "invoice_reference")
+    )
+
+
 def new_lines(
-    resolved: DataFrame, order_line: DataFrame, invoice_line: DataFrame, invoice: DataFrame
+    resolved: DataFrame,
+    order_line: DataFrame,
+    invoice_line: DataFrame,
+    invoice: DataFrame,
+    last_order: int | None = None,
 ) -> DataFrame:
     """The records that the source's two match rules add to the loaded lines.
 
@@ -271,12 +305,19 @@ def new_lines(
 
     ``resolved`` may hold copies of a record, of which one is added. It is read twice and should be stored. Both rules
     are windows over one key's rows in one order, so records and loaded lines are shuffled and sorted once.
+
+    ``last_order`` is the largest order id from before the run. Later orders are new and have no loaded lines, so only
+    the others are looked up, at once.
     """
     placeable = resolved.where(F.col("order_id").isNotNull() & F.col("order_line_number").isNotNull()).select(*LINE_FIELDS)
     touched = placeable.select("order_id").distinct()
-    loaded = loaded_line_keys(order_line, touched).withColumn("invoice_reference", F.lit(None).cast("string")).unionByName(
-        loaded_invoiced_keys(order_line, invoice_line, invoice, touched)
-    )
+    if last_order is None:
+        loaded = loaded_line_keys(order_line, touched).withColumn("invoice_reference", F.lit(None).cast("string")).unionByName(
+            loaded_invoiced_keys(order_line, invoice_line, invoice, touched)
+        )
+    else:
+        known = materialize(touched.where(F.col("order_id") <= last_order), "orders-known")
+        loaded = loaded_matches(order_line, invoice_line, invoice, known)
     rows = placeable.unionByName(loaded.withColumn("_seq", F.lit(LOADED)), allowMissingColumns=True)
     has_null = F.lit(False)
     for c in LINE_KEY:

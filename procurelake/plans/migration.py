@@ -292,7 +292,11 @@ class Migration:
 
         # Orders ---------------------------------------------------------------------------
         if failed is None and last >= 1:
-            new = M.new_orders(M.order_firsts(headers), tables["orders"])
+            last_order = bases["orders"]
+            # Loaded orders that the delivery names: the only ones that its orders and lines can meet.
+            met = tables["orders"].select("order_id", "order_ref")
+            met = self._materialize(M.named_orders(met, lines, headers), "orders_met")
+            new = M.new_orders(M.order_firsts(headers), met)
             inserts, sizes = self._materialize(
                 M.order_checks(M.order_inserts(new, supplier_next, bases["orders"], floor)),
                 "order_inserts",
@@ -307,24 +311,25 @@ class Migration:
             else:
                 loadable = inserts if strict else inserts.where(is_valid())
                 done["orders"] |= {"added": sizes["rows"] - sizes["invalid"], "quarantined": sizes["invalid"]}
+                orders_next = met
                 if sizes["rows"] > sizes["invalid"]:
                     loc, m = self.store.write_part_observed("orders", loadable, token, _count_and_max("order_id"))
                     parts["orders"].append(loc)
                     after["orders"] = before["orders"] + m["n"]
                     bases["orders"] = max(bases["orders"], m["top"] or 0)
+                    orders_next = met.unionByName(self.store.read_parts("orders", [loc]).select("order_id", "order_ref"))
                 self.on_progress("orders")
                 outcomes["orders"] = "loaded"
-                orders_next = self.store.read_parts("orders", parts["orders"])
 
         # Lines and invoices ---------------------------------------------------------------
         if failed is None and last >= 2:
-            resolved = self._materialize(M.resolve_lines(lines, orders_next), "lines_resolved")
+            resolved = self._materialize(M.resolve_lines(lines, orders_next, named=True), "lines_resolved")
             left_out = M.left_out_lines(resolved)
             if hold_unresolved:
                 unresolved = left_out.where(F.col("order_id").isNull()).select(*HELD_LINE_SCHEMA.fieldNames())
                 parts["held"] = [self.store.write_part("held", unresolved, token)]
                 left_out = left_out.where(F.col("order_id").isNotNull())
-            added = M.new_lines(resolved, tables["order_line"], tables["invoice_line"], tables["invoice"])
+            added = M.new_lines(resolved, tables["order_line"], tables["invoice_line"], tables["invoice"], last_order)
             valid = lambda column: F.when(is_valid(), column)
             loaded = {"lines": F.count(valid(F.lit(1))), "invoices": F.count(valid(F.col("invoice_id")))}
             tops = {t: F.max(valid(F.col(f"{t}_id"))) for t in STAGE_TABLES["lines"]}

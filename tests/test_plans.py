@@ -90,6 +90,12 @@ def test_new_lines_shuffles_records_once_and_adds_one_of_their_copies(spark):
     assert sorted(r._seq for r in added.collect()) == [2, 5, 6]
     plan = migrate.new_lines(resolved, loaded, billed, invoice)._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(order_id#\d+L, order_line_number", plan)) == 1
+    # Order 1 is known; an order that the run adds has no loaded lines to look up.
+    new = resolved.where("_seq = 5").selectExpr("* except(order_id)", "2L as order_id")
+    added = migrate.new_lines(resolved.unionByName(new), loaded, billed, invoice, last_order=1)
+    assert sorted(r._seq for r in added.collect()) == [2, 5, 5, 6]
+    plan = added._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\((order_line_id|invoice_id|order_id)#\d+L, \d+\)", plan)
 
 
 def test_deliveries_are_told_apart_without_shuffling_texts(spark, tmp_path):
