@@ -37,3 +37,24 @@ def test_files_are_loaded_by_their_column_names(spark, tmp_path):
     found = spark.read.parquet(aside).collect()
     assert {r.file for r in found} == {"one.csv"}
     assert sorted(r.line for r in found)[1:] == sorted(bad)[1:] and len(found) == len(bad)
+
+
+def test_many_tasks_read_a_file_whose_values_hold_line_breaks(spark, tmp_path):
+    # Made-up texts: quotes and line breaks at every place, stray quotes, and one value longer than several blocks.
+    texts = [("a\n" * (n % 7) + '"' * (n % 3) + ",\r\n" * (n % 2) + f"{n}", "\n,\"x\"\n" * 400 if n == 50 else str(n)) for n in range(200)]
+    lines = [f"{n},3,{TIME},{quoted(a)},{quoted(b)}" for n, (a, b) in enumerate(texts)]
+    lines += [f'200,3,{TIME},5" pipe,"6" pipe', f"201,3,{TIME}"]
+    path = tmp_path / "large.csv"
+    path.write_bytes("\n".join(["_seq,batch_no,extracted_at,order_ref,supp_email", *lines]).encode())
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "700")
+    try:
+        found = delivery_files.read_delivery_files(spark, [str(path)])
+    finally:
+        spark.conf.set(name, before)
+    assert len(found.inputFiles()) > 5  # one for each task that read records
+    good = {r["_seq"]: (r.order_ref, r.supp_email) for r in found.where("unreadable is null").collect()}
+    assert good == dict(enumerate([*texts, ('5" pipe', '"6" pipe')]))
+    assert [r.unreadable for r in found.where("unreadable is not null").collect()] == [lines[-1]]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
